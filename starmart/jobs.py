@@ -14,13 +14,17 @@ always performs a fresh load.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans import reports
+from starmart.operators import cleanse, integrity
+from starmart.plans import dimensions, reports
 from starmart.plans.star import ReceiptSources, Star, key_lines, load_receipt_star, star_rows
 from starmart.session import job_dir, source_tag
+from starmart.sources.sinks import publish, write_table
+from starmart.sources.tables import read_source
 
 _LOADED_STARS: dict[tuple[str, str], str] = {}
 
@@ -145,3 +149,168 @@ def reconcile_report_totals_job(spark: SparkSession, source_dir: str) -> DataFra
     keyed = key_lines(staging, star.dim_seller, star.dim_article, star.dim_group, star.dim_date, star.dim_customer)
     accepted = keyed.where(F.col("reject_reason").isNull())
     return reports.reconcile_report_totals(star, accepted)
+
+
+# Staging and cleansing steps on the raw receipt lines.
+
+
+def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_source(spark, source_dir, "receipt_lines")
+
+
+def read_receipt_file_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw receipt lines with branch and seller name trimmed (empty text is NULL)."""
+    return cleanse.trim_text(_lines(spark, source_dir), cleanse.RECEIPT_TEXT_COLUMNS)
+
+
+def drop_branchless_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines with a (trimmed) branch; every other column unchanged."""
+    trimmed = cleanse.trim_text(_lines(spark, source_dir), ["branch"])
+    return cleanse.drop_null_rows(trimmed, ["branch"])
+
+
+def replace_price_outliers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleanse.replace_outliers(
+        _lines(spark, source_dir), "price", cleanse.PRICE_LIMIT, cleanse.OUTLIER_REPLACEMENT
+    )
+
+
+def impute_price_outliers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleanse.impute_outliers(_lines(spark, source_dir), "price", cleanse.PRICE_LIMIT, "article_no")
+
+
+def remap_article_numbers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    recodes = read_source(spark, source_dir, "article_recodes")
+    return cleanse.remap_codes(_lines(spark, source_dir), "article_no", recodes, "bad_article_no", "good_article_no")
+
+
+def resolve_recode_chains_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleanse.resolve_chains(read_source(spark, source_dir, "article_recodes"))
+
+
+def nullify_unknown_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    customers = read_source(spark, source_dir, "customer_file")
+    return cleanse.nullify_unknown_keys(_lines(spark, source_dir), "customer_no", customers, "customer_no")
+
+
+def repair_sale_years_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleanse.repair_years(_lines(spark, source_dir), "sale_date")
+
+
+def cleanse_receipts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleanse.cleanse_receipts(
+        _lines(spark, source_dir),
+        read_source(spark, source_dir, "article_recodes"),
+        read_source(spark, source_dir, "customer_file"),
+    )
+
+
+def article_price_list_job(spark: SparkSession, source_dir: str, article_no: int | None = None) -> DataFrame:
+    """Every price one article sold at, with line count and units (default: the most frequent article)."""
+    lines = _lines(spark, source_dir)
+    if article_no is None:
+        top = (
+            lines.where(F.col("article_no").isNotNull())
+            .groupBy("article_no")
+            .agg(F.count(F.lit(1)).alias("lines"))
+            .orderBy(F.col("lines").desc(), F.col("article_no").asc())
+            .first()
+        )
+        article_no = None if top is None else int(top["article_no"])
+    picked = lines.where(F.col("article_no") == F.lit(article_no))
+    return picked.groupBy("price").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("long").alias("quantity")
+    )
+
+
+# Key, domain and hierarchy checks before a load.
+
+
+def orphan_receipt_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return integrity.orphan_receipt_lines(
+        _lines(spark, source_dir),
+        read_source(spark, source_dir, "seller_file"),
+        read_source(spark, source_dir, "article_master"),
+    )
+
+
+def orphan_customer_numbers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return integrity.orphan_customer_numbers(_lines(spark, source_dir), read_source(spark, source_dir, "customer_file"))
+
+
+def duplicate_natural_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return integrity.duplicate_natural_keys(
+        read_source(spark, source_dir, "article_master"),
+        read_source(spark, source_dir, "seller_file"),
+        read_source(spark, source_dir, "customer_file"),
+    )
+
+
+def check_text_domains_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    tables = {name: read_source(spark, source_dir, name) for name in integrity.TEXT_WIDTHS}
+    return integrity.check_text_domains(tables)
+
+
+def check_hierarchies_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return integrity.check_hierarchies(
+        read_source(spark, source_dir, "article_master"), read_source(spark, source_dir, "seller_file")
+    )
+
+
+def validate_dimension_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return integrity.validate_dimension_sources(
+        _lines(spark, source_dir),
+        read_source(spark, source_dir, "article_master"),
+        read_source(spark, source_dir, "customer_file"),
+        read_source(spark, source_dir, "seller_file"),
+    )
+
+
+def check_fact_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = receipt_star(spark, source_dir)
+    return integrity.check_foreign_keys(
+        star.fact_sales,
+        [
+            ("customer", "customer_key", star.dim_customer, "customer_key"),
+            ("seller", "seller_key", star.dim_seller, "seller_key"),
+            ("article", "article_key", star.dim_article, "article_key"),
+            ("group", "group_key", star.dim_group, "group_key"),
+            ("date", "date_key", star.dim_date, "date_key"),
+        ],
+    )
+
+
+# Dimension builds, each written to its own published folder.
+
+
+def _publish_table(spark: SparkSession, df: DataFrame, name: str, source_dir: str) -> DataFrame:
+    root = job_dir(spark, name, source_tag(source_dir))
+    path = f"{root}/runs/{uuid.uuid4().hex}"
+    write_table(df, path)
+    publish(spark, root, path, name)
+    return spark.read.parquet(path)
+
+
+def load_customer_dimension_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    dim = dimensions.load_customer_dimension(read_source(spark, source_dir, "customer_file"))
+    return _publish_table(spark, dim, "dim_customer", source_dir)
+
+
+def load_seller_dimension_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    dim = dimensions.load_seller_dimension(read_source(spark, source_dir, "seller_file"))
+    return _publish_table(spark, dim, "dim_seller", source_dir)
+
+
+def load_article_dimension_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    dim = dimensions.load_article_dimension(read_source(spark, source_dir, "article_master"))
+    return _publish_table(spark, dim, "dim_article", source_dir)
+
+
+def load_group_dimension_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    dim = dimensions.load_group_dimension(read_source(spark, source_dir, "article_master"))
+    return _publish_table(spark, dim, "dim_group", source_dir)
+
+
+def build_date_dimension_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    clean = cleanse_receipts_job(spark, source_dir)
+    return _publish_table(spark, dimensions.build_date_dimension(clean), "dim_date", source_dir)
