@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import cleanse, integrity
-from starmart.plans import dimensions, reports
+from starmart.plans import aggregates, clustered, dimensions, estimates, receipt_cube, reports
 from starmart.plans.star import ReceiptSources, Star, key_lines, load_receipt_star, star_rows
 from starmart.session import job_dir, source_tag
-from starmart.sources.sinks import publish, write_table
+from starmart.sources.sinks import create_view, materialize, publish, write_table
 from starmart.sources.tables import read_source
 
 _LOADED_STARS: dict[tuple[str, str], str] = {}
@@ -314,3 +314,81 @@ def load_group_dimension_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_date_dimension_job(spark: SparkSession, source_dir: str) -> DataFrame:
     clean = cleanse_receipts_job(spark, source_dir)
     return _publish_table(spark, dimensions.build_date_dimension(clean), "dim_date", source_dir)
+
+
+# Receipt cube queries.
+
+
+def receipt_cube_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return receipt_cube.totals(receipt_star(spark, source_dir))
+
+
+def receipt_cube_by_levels_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return receipt_cube.by_month_and_branch(receipt_star(spark, source_dir))
+
+
+def receipt_cube_rollup_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return receipt_cube.date_rollup(receipt_star(spark, source_dir))
+
+
+def receipt_cube_drill_down_job(spark: SparkSession, source_dir: str, branch: str | None = None) -> DataFrame:
+    star = receipt_star(spark, source_dir)
+    return receipt_cube.drill_down_branch(star, branch if branch is not None else receipt_cube.busiest_branch(star))
+
+
+def receipt_cube_slice_job(spark: SparkSession, source_dir: str, branch: str | None = None) -> DataFrame:
+    star = receipt_star(spark, source_dir)
+    return receipt_cube.slice_branch(star, branch if branch is not None else receipt_cube.first_branch(star))
+
+
+def customer_members_quantity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return receipt_cube.customer_members_quantity(receipt_star(spark, source_dir))
+
+
+def unknown_customer_member_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return receipt_cube.by_city_with_unknown(receipt_star(spark, source_dir))
+
+
+def receipt_cube_by_attribute_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return receipt_cube.by_month_of_year(receipt_star(spark, source_dir))
+
+
+def receipt_cube_article_hierarchy_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return receipt_cube.article_hierarchy(receipt_star(spark, source_dir))
+
+
+def preaggregate_receipt_cube_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the pre-aggregated receipt fact (partitioned by sale day) and return it as stored."""
+    root = job_dir(spark, "receipt_aggregate", source_tag(source_dir))
+    path = f"{root}/runs/{uuid.uuid4().hex}"
+    return aggregates.write_aggregate(receipt_cube.preaggregate(receipt_star(spark, source_dir)), path)
+
+
+def approx_distinct_customers_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.distinct_customers_by_month(receipt_star(spark, source_dir))
+
+
+def approx_price_quantiles_by_article_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.price_quantiles_by_article(_lines(spark, source_dir))
+
+
+# Views, snapshots and the clustered fact.
+
+
+def publish_sales_detail_view_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Register sales_detail_view over the current star; every read re-evaluates it."""
+    return create_view(reports.sales_detail(receipt_star(spark, source_dir), ordered=False), "sales_detail_view")
+
+
+def materialize_sales_detail_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the sales detail as snapshot sales_detail_snapshot and return it as read back."""
+    root = job_dir(spark, "sales_detail_snapshot", source_tag(source_dir))
+    detail = reports.sales_detail(receipt_star(spark, source_dir), ordered=False)
+    return materialize(detail, root, "sales_detail_snapshot")
+
+
+def write_clustered_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rewrite the fact partitioned by sale month and clustered by keys; return it as stored."""
+    star = receipt_star(spark, source_dir)
+    root = job_dir(spark, "fact_sales_clustered", source_tag(source_dir))
+    return clustered.write_clustered_fact(star, f"{root}/runs/{uuid.uuid4().hex}")
