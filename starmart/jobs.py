@@ -24,6 +24,7 @@ from starmart.plans import aggregates, clustered, dimensions, estimates, receipt
 from starmart.plans.star import ReceiptSources, Star, key_lines, load_receipt_star, star_rows
 from starmart.session import job_dir, source_tag
 from starmart.sources.sinks import create_view, materialize, publish, write_table
+from starmart.sources import insert_dump
 from starmart.sources.tables import read_source
 
 _LOADED_STARS: dict[tuple[str, str], str] = {}
@@ -392,3 +393,23 @@ def write_clustered_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:
     star = receipt_star(spark, source_dir)
     root = job_dir(spark, "fact_sales_clustered", source_tag(source_dir))
     return clustered.write_clustered_fact(star, f"{root}/runs/{uuid.uuid4().hex}")
+
+
+# Import of a fact exported as INSERT statements.
+
+
+def import_fact_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parse the INSERT dump; write the fact rows, the quarantine and a NOT NULL check.
+
+    Returns the parsed fact rows as stored.
+    """
+    lines = read_source(spark, source_dir, "fact_export_lines")
+    rows, quarantine = insert_dump.read_insert_dump(lines)
+    root = job_dir(spark, "fact_export_import", source_tag(source_dir))
+    path = f"{root}/runs/{uuid.uuid4().hex}"
+    write_table(rows, f"{path}/fact")
+    stored = spark.read.parquet(f"{path}/fact")
+    write_table(quarantine, f"{path}/quarantine")
+    write_table(integrity.check_not_null(stored, insert_dump.MANDATORY_KEYS), f"{path}/not_null_check")
+    publish(spark, root, path, "fact_export_import")
+    return stored
