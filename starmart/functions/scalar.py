@@ -74,7 +74,7 @@ def date_parts(c: ColumnOrName) -> dict[str, Column]:
 
 def parse_date(c: ColumnOrName, pattern: str) -> Column:
     """text to date with a Spark datetime pattern (``MM/dd/yyyy``, ``dd.MM.yyyy``); NULL if invalid."""
-    return F.try_to_date(_col(c), F.lit(pattern))
+    return F.try_to_date(_col(c), pattern)
 
 
 def month_label(c: ColumnOrName) -> Column:
@@ -96,7 +96,7 @@ def key_to_date(c: ColumnOrName) -> Column:
     """A yyyymmdd integer date key as a date; NULL if it is not a real calendar date."""
     k = _col(c)
     text = F.lpad(k.cast("string"), 8, "0")
-    parsed = F.try_to_date(text, F.lit("yyyyMMdd"))
+    parsed = F.try_to_date(text, "yyyyMMdd")
     valid = (k >= 10000101) & (k <= 99991231) & (F.date_format(parsed, "yyyyMMdd") == text)
     return F.when(valid, parsed)
 

@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import cleanse, integrity
-from starmart.plans import aggregates, clustered, dimensions, estimates, receipt_cube, reports
+from starmart.plans import aggregates, clustered, dimensions, estimates, receipt_cube, reports, web_sales
 from starmart.plans.star import ReceiptSources, Star, key_lines, load_receipt_star, star_rows
 from starmart.session import job_dir, source_tag
-from starmart.sources.sinks import create_view, materialize, publish, write_table
+from starmart.sources.sinks import create_view, current_version, materialize, publish, write_table
 from starmart.sources import insert_dump
 from starmart.sources.tables import read_source
 
@@ -413,3 +413,86 @@ def import_fact_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
     write_table(integrity.check_not_null(stored, insert_dump.MANDATORY_KEYS), f"{path}/not_null_check")
     publish(spark, root, path, "fact_export_import")
     return stored
+
+
+# The online-sales cube.
+
+_LOADED_WEB: dict[tuple[str, str], str] = {}
+
+
+def _web_root(spark: SparkSession, source_dir: str) -> str:
+    return job_dir(spark, "web_sales", source_tag(source_dir))
+
+
+def load_web_sales_cube_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validate order lines, collapse redeliveries, attach dates and write the online-sales fact."""
+    fact = web_sales.load_web_sales_cube(spark, web_sales.WebSources.read(spark, source_dir), _web_root(spark, source_dir))
+    _LOADED_WEB[(spark.sparkContext.applicationId, source_dir)] = current_version(spark, _web_root(spark, source_dir), "web_sales")
+    return fact
+
+
+def _web(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, web_sales.WebSources]:
+    """(fact, calendar, sources) of the online-sales cube loaded in this application."""
+    key = (spark.sparkContext.applicationId, source_dir)
+    if key not in _LOADED_WEB:
+        load_web_sales_cube_job(spark, source_dir)
+    run = _LOADED_WEB[key]
+    return (
+        spark.read.parquet(f"{run}/fact_internet_sales"),
+        spark.read.parquet(f"{run}/dim_calendar"),
+        web_sales.WebSources.read(spark, source_dir),
+    )
+
+
+def flatten_product_snowflake_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = web_sales.WebSources.read(spark, source_dir)
+    return web_sales.flatten_product_snowflake(src.products, src.subcategories, src.categories)
+
+
+def check_snowflake_parents_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = web_sales.WebSources.read(spark, source_dir)
+    return web_sales.snowflake_problems(src.products, src.subcategories, src.categories)
+
+
+def check_web_order_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = web_sales.WebSources.read(spark, source_dir)
+    return web_sales.order_key_checks(src.order_lines, src.products, src.customers)
+
+
+def build_calendar_dimension_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write dim_calendar covering all order, due and ship dates; return it as stored."""
+    calendar = web_sales.calendar_for_order_lines(read_source(spark, source_dir, "web_order_lines"))
+    return _publish_table(spark, calendar, "dim_calendar", source_dir)
+
+
+def web_sales_role_playing_dates_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    fact, calendar, _ = _web(spark, source_dir)
+    return web_sales.role_playing_years(fact, calendar)
+
+
+def web_sales_calendar_rollup_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    fact, calendar, src = _web(spark, source_dir)
+    flat = web_sales.flatten_product_snowflake(src.products, src.subcategories, src.categories)
+    return web_sales.calendar_rollup(web_sales.web_cube(fact, calendar, src.customers, flat))
+
+
+def web_sales_by_order_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    fact, _, _ = _web(spark, source_dir)
+    return web_sales.by_order(fact)
+
+
+def web_sales_by_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    fact, _, src = _web(spark, source_dir)
+    flat = web_sales.flatten_product_snowflake(src.products, src.subcategories, src.categories)
+    return web_sales.by_category(fact, flat)
+
+
+def web_sales_cube_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    fact, calendar, src = _web(spark, source_dir)
+    flat = web_sales.flatten_product_snowflake(src.products, src.subcategories, src.categories)
+    return web_sales.totals(web_sales.web_cube(fact, calendar, src.customers, flat))
+
+
+def web_sales_by_last_name_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    fact, _, src = _web(spark, source_dir)
+    return web_sales.by_last_name(fact, src.customers)

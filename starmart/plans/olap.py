@@ -137,10 +137,9 @@ def _fks(cube: Cube, attrs: Sequence[Attr]) -> list[str]:
 def cube_totals(cube: Cube, measures: Sequence[str]) -> DataFrame:
     """C1: every dimension at All; one row, also over an empty fact."""
     ms = cube.pick(measures)
-    parts = [p for m in ms for p in m.partials()]
-    return cube.fact.agg(*parts).select(*[m.final() for m in ms]) if parts else cube.fact.agg(
-        *[F.count_distinct(m.column).alias(f"{m.name}__d") for m in ms]
-    ).select(*[m.final() for m in ms])
+    aggs = [p for m in ms for p in m.partials()]
+    aggs += [F.count_distinct(m.column).alias(f"{m.name}__d") for m in ms if m.kind == "count_distinct"]
+    return cube.fact.agg(*aggs).select(*[m.final() for m in ms])
 
 
 def cube_by_levels(cube: Cube, attrs: Sequence[Attr], measures: Sequence[str]) -> DataFrame:
