@@ -166,7 +166,9 @@ def repair_years(df: DataFrame, col: str, after: dt.date = LAST_VALID_DATE, year
     return df.withColumn(col, shift_years_back(col, after, years))
 
 
-def cleanse_receipts(lines: DataFrame, recodes: DataFrame, customers: DataFrame) -> DataFrame:
+def cleanse_receipts(
+    lines: DataFrame, recodes: DataFrame | None, customers: DataFrame, resolved: DataFrame | None = None
+) -> DataFrame:
     """Raw receipt lines to clean staging lines, in the order of the receipt load.
 
     1. branch and seller_name trimmed, empty text NULL;
@@ -176,11 +178,13 @@ def cleanse_receipts(lines: DataFrame, recodes: DataFrame, customers: DataFrame)
     5. customer numbers unknown to the customer file set to NULL;
     6. dates with a shifted century moved back 100 years.
 
-    Repeated identical lines are separate sales and stay repeated.
+    Repeated identical lines are separate sales and stay repeated. ``resolved``
+    may carry the recode chains already collapsed by ``resolve_chains``.
     """
     out = trim_text(lines, RECEIPT_TEXT_COLUMNS)
     out = drop_null_rows(out, ["branch"])
     out = replace_outliers(out, "price", PRICE_LIMIT, OUTLIER_REPLACEMENT)
-    out = apply_chains(out, "article_no", resolve_chains(recodes), "bad_article_no", "final_article_no")
+    chains = resolved if resolved is not None else resolve_chains(recodes)
+    out = apply_chains(out, "article_no", chains, "bad_article_no", "final_article_no")
     out = nullify_unknown_keys(out, "customer_no", customers, "customer_no")
     return repair_years(out, "sale_date")

@@ -8,11 +8,15 @@ result never depends on which duplicate row came first.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.scalar import blank_to_null, date_parts
 from starmart.operators.keys import assign_surrogate_keys, extend_surrogate_keys
+from starmart.sources.schemas import DIM_CUSTOMER
+from starmart.sources.sinks import current_version, publish, write_table
 
 CUSTOMER_ATTRIBUTES = ("first_name", "last_name", "address", "postcode", "city")
 
@@ -99,3 +103,23 @@ def upsert_customer_dimension(existing: DataFrame, delivery: DataFrame) -> DataF
     added = extend_surrogate_keys(existing.select("customer_no", "customer_key"), delivered, ["customer_no"], "customer_key")
     cols = ["customer_key", "customer_no", *CUSTOMER_ATTRIBUTES]
     return kept_old.select(*cols).unionByName(updated.select(*cols)).unionByName(added.select(*cols))
+
+
+def merge_customer_delivery(root: str, delivery: DataFrame) -> DataFrame:
+    """Upsert a customer delivery into the dim_customer published under ``root``.
+
+    The merged dimension is written to a new folder and published only when
+    complete, so the dimension is replaced atomically. Without a published
+    dimension the delivery becomes the first one. Returns the merged
+    dimension as stored.
+    """
+    spark = delivery.sparkSession
+    current = current_version(spark, root, "dim_customer")
+    if current is None:
+        merged = load_customer_dimension(delivery)
+    else:
+        merged = upsert_customer_dimension(spark.read.schema(DIM_CUSTOMER).parquet(current), delivery)
+    path = f"{root}/versions/{uuid.uuid4().hex}"
+    write_table(merged.select(*DIM_CUSTOMER.fieldNames()), path)
+    publish(spark, root, path, "dim_customer")
+    return spark.read.schema(DIM_CUSTOMER).parquet(path)
