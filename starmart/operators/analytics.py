@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.scalar import round_half_up_ratio
-from starmart.operators.joins import broadcast_if_small
 
 
 def share_of_total(
@@ -85,8 +84,10 @@ def rank_by(
         .drop("__bn")
     )
     before = Window.partitionBy(*parts, "__b").orderBy(v.desc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    # Without partitions the offsets table has at most one row per bucket: a
+    # proven bound, so it is broadcast; per partition it is left to the planner.
     ranks = (
-        tagged.join(broadcast_if_small(offsets), [*parts, "__b"], "inner")
+        tagged.join(offsets if parts else F.broadcast(offsets), [*parts, "__b"], "inner")
         .withColumn(rank_col, (F.lit(1) + F.col("__off") + F.coalesce(F.sum("__n").over(before), F.lit(0))).cast("int"))
         .select(*[F.col(c).alias(f"__r_{c}") for c in [*parts, value]], rank_col)
     )

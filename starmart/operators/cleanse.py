@@ -2,8 +2,9 @@
 
 Parquet tables take no UPDATE or DELETE, so every step is a transformation
 returning a new DataFrame with the same columns. All steps are row-local or
-joins against small, fixed lookup tables; none of them moves the lines through
-a shuffle except the customer lookup, which spreads anonymous (NULL) lines.
+joins against small, fixed lookup tables, which Spark's planner broadcasts by
+their size statistics; only the customer lookup may shuffle the lines, and it
+spreads anonymous (NULL) lines instead of sending them to one task.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.scalar import blank_to_null, shift_years_back
-from starmart.operators.joins import broadcast_if_small, lookup
+from starmart.operators.joins import lookup
 
 # Cleansing rules of the receipt load: prices above this limit are typing errors.
 PRICE_LIMIT = Decimal("1000.00")
@@ -75,7 +76,7 @@ def impute_outliers(df: DataFrame, col: str, limit: Decimal, by: str) -> DataFra
 
 def remap_codes(df: DataFrame, col: str, mapping: DataFrame, bad: str, good: str) -> DataFrame:
     """P8: replace ``col`` values found in ``mapping[bad]`` by ``mapping[good]``, once (no chains)."""
-    pairs = broadcast_if_small(
+    pairs = (
         mapping.select(F.col(bad).alias(col), F.col(good).alias("__good"), F.lit(True).alias("__hit"))
         .where(F.col(col).isNotNull())
         .dropDuplicates([col])
@@ -100,7 +101,7 @@ def resolve_chains(mapping: DataFrame, bad: str = "bad_article_no", good: str =
     size = edges.count()
     bads = edges.select(F.col("node").alias("target"), F.lit(True).alias("__is_bad"))
     state = (
-        edges.join(F.broadcast(bads) if size <= 2_000_000 else bads, "target", "left")
+        edges.join(bads, "target", "left")
         .select(
             "node",
             "target",
@@ -111,6 +112,8 @@ def resolve_chains(mapping: DataFrame, bad: str = "bad_article_no", good: str =
     state = _materialize(state)
     rounds = math.ceil(math.log2(size + 1)) + 1 if size else 0
     for _ in range(rounds):
+        if state.where(F.col("open")).limit(1).count() == 0:
+            break
         nxt = state.select(
             F.col("node").alias("target"),
             F.col("target").alias("__t"),
@@ -141,9 +144,7 @@ def _materialize(df: DataFrame) -> DataFrame:
 
 def apply_chains(df: DataFrame, col: str, resolved: DataFrame, bad: str, final: str) -> DataFrame:
     """Replace ``col`` values that are bad numbers by their final correction (NULL on a cycle)."""
-    pairs = broadcast_if_small(
-        resolved.select(F.col(bad).alias(col), F.col(final).alias("__final"), F.lit(True).alias("__hit"))
-    )
+    pairs = resolved.select(F.col(bad).alias(col), F.col(final).alias("__final"), F.lit(True).alias("__hit"))
     joined = lookup(df, pairs, [col], "left")
     return joined.withColumn(
         col, F.when(F.col("__hit"), F.col("__final")).otherwise(F.col(col))

@@ -3,8 +3,8 @@
 Each check returns a DataFrame of violations rather than raising, so a person
 can read and repair them; ``validate_dimension_sources`` condenses them into a
 go/no-go table that a strict load acts on. Lookups against master data are
-broadcast behind a size check; checks over the growing tables aggregate
-map-side before anything is shuffled.
+left to Spark's size-based broadcast planning; checks over the growing tables
+aggregate map-side before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators.cleanse import RECEIPT_TEXT_COLUMNS, drop_null_rows, trim_text
-from starmart.operators.joins import broadcast_if_small, lookup
+from starmart.operators.joins import lookup
 
 
 class LoadRejected(RuntimeError):
@@ -49,10 +49,10 @@ def orphan_receipt_lines(receipt_lines: DataFrame, seller_file: DataFrame, artic
     """
     lines = drop_null_rows(trim_text(receipt_lines, RECEIPT_TEXT_COLUMNS), ["branch"])
     sellers = trim_text(seller_file, ["seller_name", "branch"])
-    x = lookup(lines, broadcast_if_small(_marker(sellers, ["branch"], "__b")), ["branch"])
-    x = lookup(x, broadcast_if_small(_marker(sellers, ["seller_name"], "__n")), ["seller_name"])
-    x = lookup(x, broadcast_if_small(_marker(sellers, ["seller_name", "branch"], "__p")), ["seller_name", "branch"])
-    x = lookup(x, broadcast_if_small(_marker(article_master, ["article_no"], "__a")), ["article_no"])
+    x = lookup(lines, _marker(sellers, ["branch"], "__b"), ["branch"])
+    x = lookup(x, _marker(sellers, ["seller_name"], "__n"), ["seller_name"])
+    x = lookup(x, _marker(sellers, ["seller_name", "branch"], "__p"), ["seller_name", "branch"])
+    x = lookup(x, _marker(article_master, ["article_no"], "__a"), ["article_no"])
 
     def failure(cond: Column, check: str, value: Column) -> Column:
         return F.when(cond, F.struct(F.lit(check).alias("check"), value.alias("value")))

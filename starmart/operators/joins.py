@@ -1,7 +1,9 @@
 """Join helpers (J1-J9) that keep the written join semantics and scale.
 
-* Lookups of a large table into a dimension broadcast the dimension only
-  behind a row-count check; beyond the bound the join shuffles.
+* A stored dimension is broadcast only behind a row-count check (cheap on
+  Parquet); beyond the bound the join shuffles. Derived lookup tables are left
+  to Spark's planner, which broadcasts by size statistics under
+  ``spark.sql.autoBroadcastJoinThreshold``.
 * Left rows whose lookup key is NULL can never match, yet a hash shuffle sends
   all of them to one partition. Anonymous sales are a third of all lines, so
   such rows get a salt that spreads them instead.

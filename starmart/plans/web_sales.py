@@ -68,8 +68,8 @@ class WebSources:
 
 def flatten_product_snowflake(products: DataFrame, subcategories: DataFrame, categories: DataFrame) -> DataFrame:
     """J9: one row per product with its subcategory and category; missing parents give NULLs."""
-    subs = broadcast_if_small(subcategories.select("subcategory_key", "subcategory_name", "category_key"))
-    cats = broadcast_if_small(categories.select("category_key", "category_name"))
+    subs = subcategories.select("subcategory_key", "subcategory_name", "category_key")
+    cats = categories.select("category_key", "category_name")
     flat = products.join(subs, "subcategory_key", "left").join(cats, "category_key", "left")
     return flat.select(
         "product_key",
@@ -87,7 +87,7 @@ def snowflake_problems(products: DataFrame, subcategories: DataFrame, categories
 
     def problems(child: DataFrame, level: str, child_key: str, parent_key: str, parents: DataFrame, key: str) -> DataFrame:
         known = parents.select(F.col(key).alias(parent_key)).distinct().withColumn("__known", F.lit(True))
-        joined = lookup(child.select(child_key, parent_key), broadcast_if_small(known), [parent_key], "left")
+        joined = lookup(child.select(child_key, parent_key), known, [parent_key], "left")
         problem = F.when(F.col(parent_key).isNull(), F.lit("null_parent")).when(
             F.col("__known").isNull(), F.lit("missing_parent")
         )
@@ -155,8 +155,8 @@ def prepare_order_lines(order_lines: DataFrame, products: DataFrame, customers:
     )
     known_products = products.select("product_key").distinct().withColumn("__p", F.lit(True))
     known_customers = customers.select("customer_key").distinct().withColumn("__c", F.lit(True))
-    checked = lookup(distinct, broadcast_if_small(known_products), ["product_key"])
-    checked = lookup(checked, broadcast_if_small(known_customers), ["customer_key"])
+    checked = lookup(distinct, known_products, ["product_key"])
+    checked = lookup(checked, known_customers, ["customer_key"])
     reason = F.when(F.col("__p").isNull(), F.lit("unknown_product")).when(F.col("__c").isNull(), F.lit("unknown_customer"))
     return checked.select(
         *ORDER_LINE_KEY,
@@ -252,7 +252,7 @@ def by_category(fact: DataFrame, products_flat: DataFrame) -> DataFrame:
         F.when(F.col("subcategory_name").isNotNull(), F.col("subcategory_key")).alias("subcategory_key"),
         F.when(F.col("category_name").isNotNull(), F.col("category_key")).alias("category_key"),
     )
-    joined = partial.join(broadcast_if_small(parents), "product_key", "left")
+    joined = partial.join(parents, "product_key", "left")
     path = ["category_key", "subcategory_key", "product_key"]
     measures = [
         F.sum("q").cast("bigint").alias("order_quantity"),
@@ -301,8 +301,8 @@ def order_key_checks(order_lines: DataFrame, products: DataFrame, customers: Dat
     )
     known_products = products.select("product_key").distinct().withColumn("__p", F.lit(True))
     known_customers = customers.select("customer_key").distinct().withColumn("__c", F.lit(True))
-    x = lookup(per_line, broadcast_if_small(known_products), ["product_key"])
-    x = lookup(x, broadcast_if_small(known_customers), ["customer_key"])
+    x = lookup(per_line, known_products, ["product_key"])
+    x = lookup(x, known_customers, ["customer_key"])
     keys = [f"{role}_date_key" for role, _ in DATE_ROLES]
     invalid = F.lit(False)
     for k in keys:
