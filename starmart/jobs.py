@@ -404,12 +404,14 @@ def import_fact_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
     Returns the parsed fact rows as stored.
     """
     lines = read_source(spark, source_dir, "fact_export_lines")
-    rows, quarantine = insert_dump.read_insert_dump(lines)
     root = job_dir(spark, "fact_export_import", source_tag(source_dir))
     path = f"{root}/runs/{uuid.uuid4().hex}"
-    write_table(rows, f"{path}/fact")
+    parsed = insert_dump.parse_insert_lines(lines).where(F.col("is_insert"))
+    write_table(parsed, f"{path}/parsed_lines")
+    parsed = spark.read.parquet(f"{path}/parsed_lines")
+    write_table(insert_dump.parsed_rows(parsed), f"{path}/fact")
     stored = spark.read.parquet(f"{path}/fact")
-    write_table(quarantine, f"{path}/quarantine")
+    write_table(insert_dump.quarantined_lines(parsed), f"{path}/quarantine")
     write_table(integrity.check_not_null(stored, insert_dump.MANDATORY_KEYS), f"{path}/not_null_check")
     publish(spark, root, path, "fact_export_import")
     return stored
