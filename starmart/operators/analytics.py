@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.scalar import round_half_up_ratio
+from starmart.session import new_run_dir
+from starmart.sources.sinks import stored_copy
 
 
 def share_of_total(
@@ -54,7 +56,7 @@ def rank_by(
     Equal values share a rank and leave gaps (1, 2, 2, 4). A row's rank is 1
     plus the number of rows of its partition that come strictly before it, so
     only distinct values need ordering: the rows are first counted per value
-    map-side, the distinct values are cut into ranges at approximate
+    map-side and the counts stored, the distinct values are cut into ranges at approximate
     quantiles, each range is ordered on its own, and the row count of all
     earlier ranges is added. No task ever holds more than one range of
     distinct values, however skewed the value counts are.
@@ -63,7 +65,11 @@ def rank_by(
     spark = df.sparkSession
     n = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     v = F.col(value)
-    counted = df.groupBy(*parts, value).agg(F.count(F.lit(1)).alias("__n"))
+    # The per-value counts feed the quantile probe, the range offsets and the
+    # ranks; storing them once keeps the input from being computed three times.
+    counted = stored_copy(
+        df.groupBy(*parts, value).agg(F.count(F.lit(1)).alias("__n")), new_run_dir(spark, "scratch", "rank_counts")
+    )
     bounds: list[float] = []
     if n > 1:
         probe = counted.where(v.isNotNull()).select(v.cast("double").alias("__d"))

@@ -24,6 +24,8 @@ from starmart.functions.scalar import fill_null, line_total, month_label
 from starmart.operators.analytics import rank_by, share_of_total
 from starmart.operators.joins import JoinStep, broadcast_if_small, join_chain, lookup
 from starmart.plans.star import Star
+from starmart.session import new_run_dir
+from starmart.sources.sinks import stored_copy
 
 REVENUE_TYPE = "decimal(27,2)"
 # Default date range of the article reports (both ends included).
@@ -238,7 +240,9 @@ def _customer_month_rows(star: Star) -> DataFrame:
     grouped = joined.groupBy(month_label("sale_date").alias("month_label"), "customer_no").agg(
         _resum("revenue", REVENUE_TYPE)
     )
-    return share_of_total(grouped, "revenue", ["month_label"], "share", digits=3, scale=2)
+    # Shares and ranks read the customer-month revenues several times; store them once.
+    stored = stored_copy(grouped, new_run_dir(grouped.sparkSession, "scratch", "customer_month_revenue"))
+    return share_of_total(stored, "revenue", ["month_label"], "share", digits=3, scale=2)
 
 
 def customer_month_ranking(star: Star) -> DataFrame:

@@ -42,6 +42,18 @@ def write_table(
     writer.parquet(path)
 
 
+def stored_copy(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to ``path`` and return it as read back.
+
+    An intermediate result that a plan reads several times (a quantile probe,
+    both sides of a join) is computed once instead of once per read, and the
+    lineage of what follows is cut at the stored table. ``path`` should be a
+    fresh folder below the shared checkpoint folder.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def publish(spark: SparkSession, root: str, path: str, label: str = "star") -> None:
     """Make the fully written folder ``path`` the current version under ``root``."""
     row = [(label, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), uuid.uuid4().hex)]
