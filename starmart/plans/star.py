@@ -28,7 +28,7 @@ from starmart.plans.dimensions import (
 )
 from starmart.sources.schemas import STAR_TABLES
 from starmart.sources.sinks import current_version, publish, write_table
-from starmart.sources.tables import read_source, read_star_table
+from starmart.sources.tables import KEYED_LINES, LINE_STATUS, read_source, read_star_table
 
 FACT_COLUMNS = ("quantity", "price", "customer_key", "seller_key", "article_key", "group_key", "date_key")
 
@@ -121,6 +121,33 @@ def key_lines(
     return keyed.withColumn("reject_reason", reason)
 
 
+def write_keyed_lines(keyed: DataFrame, staging_columns: list[str], run: str) -> None:
+    """Write fact rows and rejected lines in one pass over the keyed lines.
+
+    The lines are partitioned by status: ``line_status=fact`` holds the fact
+    columns of accepted lines (their staging-only columns are left NULL, which
+    Parquet stores almost for free), ``line_status=quarantine`` holds rejected
+    lines with their staging columns, the keys that were found, and the
+    reason. Staging is scanned and looked up once instead of once per output.
+    """
+    accepted = F.col("reject_reason").isNull()
+    staging_only = [c for c in staging_columns if c not in FACT_COLUMNS]
+    routed = keyed.select(
+        *FACT_COLUMNS,
+        *[F.when(~accepted, F.col(c)).alias(c) for c in staging_only],
+        "reject_reason",
+        F.when(accepted, F.lit("fact")).otherwise(F.lit("quarantine")).alias(LINE_STATUS),
+    )
+    write_table(routed, f"{run}/{KEYED_LINES}", partition_by=[LINE_STATUS])
+
+
+def read_quarantine(spark: SparkSession, run: str, staging_columns: list[str]) -> DataFrame:
+    """Rejected lines of a load: their staging columns and the reject reason."""
+    return spark.read.parquet(f"{run}/{KEYED_LINES}").where(F.col(LINE_STATUS) == "quarantine").select(
+        *staging_columns, "reject_reason"
+    )
+
+
 def star_rows(star: Star) -> DataFrame:
     """The fact with the member values each row points to (one row per fact row)."""
     seller = broadcast_if_small(star.dim_seller.select("seller_key", "branch", "seller_name"))
@@ -157,9 +184,9 @@ def load_receipt_star(
 ) -> Star:
     """Full batch load of the receipt star into a new folder below ``target_root``.
 
-    Writes staging, the five dimensions, fact_sales, the quarantine of
-    rejected lines (with a reason) and the key-check report, then publishes
-    the folder. With ``strict`` the load stops before writing anything when a
+    Writes staging, the five dimensions, the keyed lines (fact_sales and the
+    quarantine of rejected lines with a reason, see ``write_keyed_lines``) and
+    the key-check report, then publishes the folder. With ``strict`` the load stops before writing anything when a
     blocking key check (duplicate or NULL natural keys) fails.
     """
     report = validate_dimension_sources(
@@ -189,10 +216,7 @@ def load_receipt_star(
     keyed = key_lines(
         staging, dims["dim_seller"], dims["dim_article"], dims["dim_group"], dims["dim_date"], dims["dim_customer"]
     )
-    write_table(keyed.where(F.col("reject_reason").isNull()).select(*FACT_COLUMNS), f"{run}/fact_sales")
-    write_table(
-        keyed.where(F.col("reject_reason").isNotNull()).select(*clean.columns, "reject_reason"), f"{run}/quarantine"
-    )
+    write_keyed_lines(keyed, clean.columns, run)
     write_table(report, f"{run}/key_checks")
     publish(spark, target_root, run, "star")
     return Star.read(spark, run)

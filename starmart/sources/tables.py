@@ -7,10 +7,18 @@ schema, so column pruning and filter pushdown reach the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.sources.schemas import SOURCES, STAR_TABLES
 
+# Star tables stored somewhere other than the folder of their own name. The
+# load writes fact rows and rejected lines in one pass, partitioned by line
+# status, so the fact is the accepted partition of the keyed lines.
+KEYED_LINES = "keyed_lines"
+LINE_STATUS = "line_status"
+STAR_TABLE_FOLDERS = {"fact_sales": f"{KEYED_LINES}/{LINE_STATUS}=fact"}
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -23,8 +31,18 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_star_table(spark: SparkSession, star_dir: str, name: str) -> DataFrame:
-    """Read one table of a published star folder with its declared schema."""
-    return spark.read.schema(STAR_TABLES[name]).parquet(f"{star_dir.rstrip('/')}/{name}")
+    """Read one table of a published star folder with its declared schema.
+
+    A partition folder that was never written (a load whose lines were all
+    rejected) reads as an empty table.
+    """
+    schema = STAR_TABLES[name]
+    try:
+        return spark.read.schema(schema).parquet(f"{star_dir.rstrip('/')}/{STAR_TABLE_FOLDERS.get(name, name)}")
+    except AnalysisException as err:
+        if name not in STAR_TABLE_FOLDERS or "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
