@@ -365,6 +365,12 @@ def preaggregate_receipt_cube_job(spark: SparkSession, source_dir: str) -> DataF
     return aggregates.write_aggregate(receipt_cube.preaggregate(receipt_star(spark, source_dir)), path)
 
 
+def receipt_cube_from_aggregate_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month x branch cube cells read from a freshly stored pre-aggregate instead of the detail fact."""
+    stored = preaggregate_receipt_cube_job(spark, source_dir)
+    return receipt_cube.by_month_and_branch_from_aggregate(stored)
+
+
 def approx_distinct_customers_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return estimates.distinct_customers_by_month(receipt_star(spark, source_dir))
 

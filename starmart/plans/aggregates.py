@@ -61,14 +61,24 @@ _LOG = T.StructType(
 def write_aggregate(agg: DataFrame, path: str) -> DataFrame:
     """Store an aggregate partitioned by sale day and return it as read back.
 
-    Rows are clustered by day first, so every day partition is written by one
-    task as one file instead of one small file per task.
+    See ``_laid_out`` for how rows are spread over tasks and files.
     """
-    laid_out = agg.select(*AGGREGATE_COLUMNS).repartition("sale_date")
-    laid_out.write.mode("overwrite").partitionBy("sale_date").parquet(f"{path}/data")
+    _laid_out(agg.select(*AGGREGATE_COLUMNS)).write.mode("overwrite").partitionBy("sale_date").parquet(f"{path}/data")
     return read_aggregate(agg.sparkSession, path)
 
 
+def _laid_out(rows: DataFrame) -> DataFrame:
+    """Range-partition rows on the whole grain, day first.
+
+    Consecutive days share a task, so a day partition gets a few files rather
+    than one small file per task; a day too big for one task (a sales peak
+    holding a large share of all rows) is split over several tasks by the
+    finer grain columns instead of landing in a single one.
+    """
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return rows.repartitionByRange(n, *AGGREGATE_COLUMNS[:5])
+
+
 def read_aggregate(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(AGGREGATE_SCHEMA).parquet(f"{path}/data").select(*AGGREGATE_COLUMNS)
 
@@ -114,7 +124,7 @@ def refresh_aggregate(spark: SparkSession, path: str, batch: DataFrame, batch_id
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        rows.repartition("sale_date").write.mode("overwrite").partitionBy("sale_date").parquet(f"{path}/data")
+        _laid_out(rows).write.mode("overwrite").partitionBy("sale_date").parquet(f"{path}/data")
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     _log(spark, path, batch_id, "done")

@@ -82,6 +82,35 @@ def date_rollup(star: Star) -> DataFrame:
     )
 
 
+def by_month_and_branch_from_aggregate(agg: DataFrame) -> DataFrame:
+    """The cells of ``by_month_and_branch`` answered from the stored aggregate.
+
+    The aggregate's grain (sale day, branch, seller, article, customer) is
+    finer than month x branch, so its partial measures simply re-sum: units,
+    summed price and counts exactly, the average as summed price over counted
+    prices, the same division the detail fact's cube performs. The query
+    reads the aggregate's few columns instead of joining the detail fact.
+    """
+    cells = agg.groupBy(F.year("sale_date").alias("year"), F.month("sale_date").alias("month"), "branch").agg(
+        F.sum("quantity").alias("quantity"),
+        F.sum("price_sum").alias("price_sum"),
+        F.sum("price_count").alias("price_count"),
+        F.sum("fact_rows").alias("fact_rows"),
+    )
+    measures = MEASURES
+    return cells.select(
+        "year",
+        "month",
+        "branch",
+        F.col("quantity").cast(measures["quantity"].dtype).alias("quantity"),
+        F.col("price_sum").cast(measures["sum_price"].dtype).alias("sum_price"),
+        F.try_divide(F.col("price_sum").cast("double"), F.col("price_count").cast("double"))
+        .cast(measures["avg_price"].dtype)
+        .alias("avg_price"),
+        F.col("fact_rows").cast(measures["fact_rows"].dtype).alias("fact_rows"),
+    )
+
+
 def busiest_branch(star: Star) -> str | None:
     """The branch on the most fact rows (ties to the least name)."""
     counts = star.fact_sales.groupBy("seller_key").agg(F.count(F.lit(1)).alias("rows"))

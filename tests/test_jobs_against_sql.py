@@ -65,6 +65,7 @@ CASES = {
         receipt_cube_sql.RECEIPT_CUBE_ARTICLE_HIERARCHY_SQL,
     ),
     "preaggregate_receipt_cube": (jobs.preaggregate_receipt_cube_job, receipt_cube_sql.PREAGGREGATE_RECEIPT_CUBE_SQL),
+    "receipt_cube_from_aggregate": (jobs.receipt_cube_from_aggregate_job, receipt_cube_sql.RECEIPT_CUBE_BY_LEVELS_SQL),
     "publish_sales_detail_view": (jobs.publish_sales_detail_view_job, reports_sql.SALES_DETAIL_SQL),
     "materialize_sales_detail": (jobs.materialize_sales_detail_job, reports_sql.SALES_DETAIL_SQL),
     "import_fact_export": (jobs.import_fact_export_job, insert_dump_sql.IMPORT_FACT_EXPORT_SQL),
