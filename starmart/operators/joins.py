@@ -50,14 +50,18 @@ def lookup(
     """``left`` joined to ``right`` on equal ``keys`` (same names on both sides).
 
     Rows of ``left`` with a NULL key part never match; they are given a salt so
-    they spread over the shuffle instead of landing in one task. ``how`` is
-    'left' or 'inner'. The key columns come from ``left``.
+    they spread over the shuffle instead of landing in one task. The salt
+    hashes the row together with the index of the task that holds it: a
+    retried task holds the same rows under the same index, so the salt is
+    stable, and identical copies held by different tasks still spread.
+    ``how`` is 'left' or 'inner'. The key columns come from ``left``.
     """
-    salt = F.when(
-        _any_null(keys), F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salt_buckets)) + 1
-    ).otherwise(F.lit(0))
+    spread = F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in left.columns])
+    salt = F.when(_any_null(keys), F.pmod(spread, F.lit(salt_buckets)) + 1).otherwise(F.lit(0))
     salted = left.withColumn(_SALT, salt)
-    keyed = right.withColumn(_SALT, F.lit(0).cast("long"))
+    # Always 0, but computed from the row: a literal 0 would be folded into a
+    # join filter and the shuffle would then partition on the key alone.
+    keyed = right.withColumn(_SALT, F.pmod(F.xxhash64(*[F.col(c) for c in keys]), F.lit(1)))
     return salted.join(keyed, [*keys, _SALT], how).drop(_SALT)
 
 

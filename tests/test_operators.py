@@ -161,3 +161,23 @@ def test_check_hierarchy_lists_sorted_parents(spark):
     df = spark.createDataFrame([("x", "B"), ("x", "A"), ("x", "A"), ("y", "A"), ("z", None)], "c string, p string")
     out = [tuple(r) for r in integrity.check_hierarchy(df, "c->p", F.col("c"), F.col("p")).collect()]
     assert out == [("c->p", "x", 2, ["A", "B"])]
+
+
+def test_lookup_spreads_copies_with_null_keys_over_join_tasks(spark):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        # One anonymous line delivered 4000 times over eight input tasks, plus one keyed line.
+        copies = spark.range(4000).repartition(8).select(F.lit(None).cast("long").alias("customer_no"), F.lit(3).alias("quantity"))
+        left = copies.unionByName(spark.createDataFrame([(7, 1)], "customer_no long, quantity int"))
+        right = spark.createDataFrame([(7, 70)], "customer_no long, customer_key long")
+        joined = joins.lookup(left, right, ["customer_no"])
+        tasks = joined.where(F.col("customer_no").isNull()).select(F.spark_partition_id().alias("task")).distinct().count()
+        assert tasks > 1
+        assert joined.count() == 4001
+        assert joined.where(F.col("customer_key") == 70).count() == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
