@@ -121,7 +121,7 @@ def key_lines(
     return keyed.withColumn("reject_reason", reason)
 
 
-def write_keyed_lines(keyed: DataFrame, staging_columns: list[str], run: str) -> None:
+def write_keyed_lines(keyed: DataFrame, staging_columns: list[str], path: str) -> None:
     """Write fact rows and rejected lines in one pass over the keyed lines.
 
     The lines are partitioned by status: ``line_status=fact`` holds the fact
@@ -138,7 +138,7 @@ def write_keyed_lines(keyed: DataFrame, staging_columns: list[str], run: str) ->
         "reject_reason",
         F.when(accepted, F.lit("fact")).otherwise(F.lit("quarantine")).alias(LINE_STATUS),
     )
-    write_table(routed, f"{run}/{KEYED_LINES}", partition_by=[LINE_STATUS])
+    write_table(routed, path, partition_by=[LINE_STATUS])
 
 
 def read_quarantine(spark: SparkSession, run: str, staging_columns: list[str]) -> DataFrame:
@@ -216,7 +216,7 @@ def load_receipt_star(
     keyed = key_lines(
         staging, dims["dim_seller"], dims["dim_article"], dims["dim_group"], dims["dim_date"], dims["dim_customer"]
     )
-    write_keyed_lines(keyed, clean.columns, run)
+    write_keyed_lines(keyed, clean.columns, f"{run}/{KEYED_LINES}")
     write_table(report, f"{run}/key_checks")
     publish(spark, target_root, run, "star")
     return Star.read(spark, run)

@@ -11,7 +11,8 @@ micro-batch overwrites only its own partition. Spark's checkpoint replays an
 unfinished batch with the same id after a restart, so a replay replaces what
 the interrupted attempt wrote instead of adding to it: no line is lost or
 counted twice. Key assignment for a batch reads only earlier batches, so a
-replay assigns the same keys.
+replay assigns the same keys. A batch's fact rows and rejected lines are
+written in one pass below ``keyed_lines/batch_id=N``, split by line status.
 """
 
 from __future__ import annotations
@@ -33,9 +34,10 @@ from starmart.plans.dimensions import (
     load_group_dimension,
     load_seller_dimension,
 )
-from starmart.plans.star import FACT_COLUMNS, ReceiptSources, Star, key_lines
-from starmart.sources.schemas import DIM_DATE, STAR_TABLES
+from starmart.plans.star import ReceiptSources, Star, key_lines, write_keyed_lines
+from starmart.sources.schemas import DIM_DATE, FACT_SALES, STAR_TABLES
 from starmart.sources.sinks import current_version, publish, write_table
+from starmart.sources.tables import KEYED_LINES, LINE_STATUS
 
 
 @dataclass(frozen=True)
@@ -116,11 +118,21 @@ def load_receipt_batch(
         dates,
         _static(spark, star, "dim_customer"),
     )
-    write_table(keyed.where(F.col("reject_reason").isNull()).select(*FACT_COLUMNS), star.batch("fact_sales", batch_id))
-    write_table(
-        keyed.where(F.col("reject_reason").isNotNull()).select(*clean.columns, "reject_reason"),
-        star.batch("quarantine", batch_id),
+    write_keyed_lines(keyed, clean.columns, star.batch(KEYED_LINES, batch_id))
+
+
+def _keyed_fact(spark: SparkSession, star: StreamStar) -> DataFrame:
+    """Fact rows of all finished batches, with their batch_id."""
+    schema = T.StructType(
+        [*_with_batch(FACT_SALES).fields, T.StructField(LINE_STATUS, T.StringType(), True)]
     )
+    lines = spark.read.schema(schema).parquet(star.table(KEYED_LINES))
+    return lines.where(F.col(LINE_STATUS) == "fact").drop(LINE_STATUS)
+
+
+def batch_fact(spark: SparkSession, star: StreamStar, batch_id: int) -> DataFrame:
+    """The fact rows one batch appended."""
+    return _keyed_fact(spark, star).where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
 
 
 def start_receipt_stream(
@@ -161,6 +173,6 @@ def read_stream_star(spark: SparkSession, star: StreamStar) -> Star:
         dim_article=_static(spark, star, "dim_article"),
         dim_group=_static(spark, star, "dim_group"),
         dim_date=batched("dim_date"),
-        fact_sales=batched("fact_sales"),
+        fact_sales=_keyed_fact(spark, star).drop("batch_id"),
         path=star.root,
     )
