@@ -358,16 +358,34 @@ def receipt_cube_article_hierarchy_job(spark: SparkSession, source_dir: str) ->
     return receipt_cube.article_hierarchy(receipt_star(spark, source_dir))
 
 
+def _aggregate_root(spark: SparkSession, source_dir: str) -> str:
+    return job_dir(spark, "receipt_aggregate", source_tag(source_dir))
+
+
+def _aggregate_label(star: Star) -> str:
+    """Publish label of the aggregate built from one loaded star, so a reader never mixes loads."""
+    return f"aggregate:{star.path}"
+
+
 def preaggregate_receipt_cube_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the pre-aggregated receipt fact (partitioned by sale day) and return it as stored."""
-    root = job_dir(spark, "receipt_aggregate", source_tag(source_dir))
+    """Write and publish the pre-aggregated receipt fact (partitioned by sale day); return it as stored."""
+    star = receipt_star(spark, source_dir)
+    root = _aggregate_root(spark, source_dir)
     path = f"{root}/runs/{uuid.uuid4().hex}"
-    return aggregates.write_aggregate(receipt_cube.preaggregate(receipt_star(spark, source_dir)), path)
+    stored = aggregates.write_aggregate(receipt_cube.preaggregate(star), path)
+    publish(spark, root, path, _aggregate_label(star))
+    return stored
 
 
 def receipt_cube_from_aggregate_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Month x branch cube cells read from a freshly stored pre-aggregate instead of the detail fact."""
-    stored = preaggregate_receipt_cube_job(spark, source_dir)
+    """Month x branch cube cells read from the stored pre-aggregate instead of the detail fact.
+
+    Uses the aggregate published for the current star; only when none exists
+    yet is it built first.
+    """
+    star = receipt_star(spark, source_dir)
+    path = current_version(spark, _aggregate_root(spark, source_dir), _aggregate_label(star))
+    stored = aggregates.read_aggregate(spark, path) if path else preaggregate_receipt_cube_job(spark, source_dir)
     return receipt_cube.by_month_and_branch_from_aggregate(stored)
 
 
