@@ -22,7 +22,7 @@ from starmart.operators.joins import lookup
 
 # Cleansing rules of the receipt load: prices above this limit are typing errors.
 PRICE_LIMIT = Decimal("1000.00")
-# The fixed price the reference cleansing puts in place of an outlier.
+# The fixed price the replace rule puts in place of every outlier.
 OUTLIER_REPLACEMENT = Decimal("1.49")
 # Dates after this day carry a wrong century and move back CENTURY_SHIFT years.
 LAST_VALID_DATE = dt.date(2100, 12, 31)
