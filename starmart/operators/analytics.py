@@ -26,6 +26,7 @@ def share_of_total(
     out: str = "share",
     digits: int = 3,
     scale: int = 0,
+    salt_buckets: int = 32,
 ) -> DataFrame:
     """W1: ``value`` divided by the sum of ``value`` over rows with equal ``partition_by``.
 
@@ -33,14 +34,28 @@ def share_of_total(
     at most ``scale`` fractional digits). NULL when the value or the total is
     NULL or the total is 0. NULL partition values form their own partition,
     as in ``sum(...) over (partition by ...)``.
+
+    Rows meet their partition's total in a salted join: each row hashes to
+    one of ``salt_buckets`` salts and the totals (one row per partition value)
+    are repeated once per salt, so a partition value holding a large share of
+    the rows is spread over that many tasks instead of one.
     """
     parts = list(partition_by)
     base = df if parts else df.withColumn("__all", F.lit(0))
     parts = parts or ["__all"]
+    n = max(1, salt_buckets)
+    salted = base.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in base.columns]), F.lit(n)))
     totals = base.groupBy(*parts).agg(F.sum(value).alias("__total"))
-    totals = totals.select(*[F.col(c).alias(f"__p_{c}") for c in parts], "__total")
-    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__p_{c}")) for c in parts])
-    joined = base.join(totals, cond, "left")
+    totals = totals.select(
+        *[F.col(c).alias(f"__p_{c}") for c in parts],
+        "__total",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))).alias("__p_salt"),
+    )
+    cond = reduce(
+        lambda a, b: a & b,
+        [F.col(c).eqNullSafe(F.col(f"__p_{c}")) for c in parts] + [F.col("__salt") == F.col("__p_salt")],
+    )
+    joined = salted.join(totals, cond, "left")
     return joined.withColumn(out, round_half_up_ratio(value, "__total", digits, scale)).select(*df.columns, out)
 
 

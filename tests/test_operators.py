@@ -181,3 +181,22 @@ def test_lookup_spreads_copies_with_null_keys_over_join_tasks(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_share_of_total_spreads_a_hot_partition_over_join_tasks(spark):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        hot = spark.range(4000).select(F.lit("01-2020").alias("month"), F.col("id").alias("customer"), F.lit(2).alias("units"))
+        df = hot.unionByName(spark.createDataFrame([("02-2020", 1, 5), (None, 2, 3)], "month string, customer long, units int"))
+        shares = share_of_total(df, "units", ["month"])
+        tasks = shares.where(F.col("month") == "01-2020").select(F.spark_partition_id()).distinct().count()
+        assert tasks > 1
+        got = {(r["month"], r["share"]) for r in shares.select("month", "share").distinct().collect()}
+        assert got == {("01-2020", 0.0), ("02-2020", 1.0), (None, 1.0)}
+        assert shares.count() == 4002
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
