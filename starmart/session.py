@@ -9,22 +9,16 @@ finished one is expected.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured for the session."""
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder "
-            "(HDFS, object store or network mount) for warehouse outputs"
-        )
-    return folder.rstrip("/")
+    """The cluster's shared checkpoint folder, or the session's warehouse folder where none is set."""
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return (folder or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
@@ -38,6 +32,5 @@ def new_run_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def source_tag(folder: str) -> str:
-    """A folder-name-safe tag for a source folder, to keep outputs of different inputs apart."""
-    keep = [c if c.isalnum() else "_" for c in folder.strip("/")]
-    return "".join(keep)[-80:] or "root"
+    """A folder-name-safe tag of a source folder's full path, so outputs of different inputs never mix."""
+    return hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:32]
