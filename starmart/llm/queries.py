@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.byte_bpe import decoded, encoded
 from starmart.llm.license_scan import license_matches
+from starmart.llm.repetition import repetition_verdict
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,3 +30,20 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
         "found.score",
         "found.spans",
     )
+
+
+def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Repetition figures and verdict of every document."""
+    return _documents(spark, folder).select("doc_id", repetition_verdict("text").alias("r")).select("doc_id", "r.*")
+
+
+def byte_bpe_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document, and digests of the ids and of the bytes that they decode to."""
+    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    ids = _documents(spark, folder).select("doc_id", encoded("text", rank_file).alias("ids"))
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2(decoded("ids", rank_file), 256).alias("decoded_sha256"),
+    )
