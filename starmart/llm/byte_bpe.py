@@ -11,9 +11,10 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.llm.texts import arrow_function, chunks
+
 #: Splits a text into the pieces that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -51,23 +52,21 @@ def encoded(text: Column | str, rank_file: str) -> Column:
     ``rank_file`` is a path that every executor can open.
     """
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            ids = [encode(value.as_py() or "", rank_file) for value in batch]
+    def apply(batches):
+        for texts in chunks(batches, 1_000_000):
+            ids = [encode(value, rank_file) for value in texts]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             yield pa.ListArray.from_arrays(ends, np.concatenate([*ids, np.empty(0, dtype=np.int32)]))
 
-    apply.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(apply, returnType=T.ArrayType(T.IntegerType()))(text)
+    return arrow_function(apply, T.ArrayType(T.IntegerType()))(text)
 
 
 def decoded(ids: Column | str, rank_file: str) -> Column:
     """The bytes (binary) that token ids stand for; cut-off characters stay as they are. NULL gives no bytes."""
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def apply(batches):
         core = encoding(rank_file)
-        for batch in batches:
-            yield pa.array([core.decode_bytes(value.as_py() or []) for value in batch], type=pa.binary())
+        for values in chunks(batches, 500_000):
+            yield pa.array([core.decode_bytes(value) for value in values], type=pa.binary())
 
-    apply.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(apply, returnType=T.BinaryType())(ids)
+    return arrow_function(apply, T.BinaryType())(ids)

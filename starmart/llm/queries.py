@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starmart.llm.byte_bpe import decoded, encoded
 from starmart.llm.license_scan import license_matches
 from starmart.llm.repetition import repetition_verdict
+from starmart.llm.simhash import near_duplicates
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,3 +48,9 @@ def byte_bpe_tokens(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
         F.sha2(decoded("ids", rank_file), 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates of every document: 3-word shingles, fingerprints at 2 or fewer differing bits."""
+    groups = near_duplicates(_documents(spark, folder), shingle_words=3, max_distance=2)
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")

@@ -27,7 +27,28 @@ def spaced_words(text: str) -> list[bytes]:
     return text.encode().lower().split()
 
 
-def text_function(start: Callable[[], TextFunction], returns: str, chunk_chars: int = 4_000_000):
+def chunks(batches: Iterator[pa.Array], size: int) -> Iterator[list]:
+    """The values of text or list columns in lists of about ``size`` characters or elements; NULL becomes empty."""
+    for batch in batches:
+        nothing = "" if pa.types.is_string(batch.type) or pa.types.is_large_string(batch.type) else []
+        chunk, held = [], 0
+        for scalar in batch:
+            value = scalar.as_py() or nothing
+            if chunk and held + len(value) > size:
+                yield chunk
+                chunk, held = [], 0
+            chunk.append(value)
+            held += len(value)
+        yield chunk
+
+
+def arrow_function(apply: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], returns: T.DataType):
+    """A column function from one that maps the Arrow arrays of a column, in order, to as many values."""
+    apply.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(apply, returnType=returns)
+
+
+def text_function(start: Callable[[], TextFunction], returns: str, chunk_chars: int = 2_000_000):
     """A column function that maps a text column to a struct of the DDL type ``returns``.
 
     ``start`` runs once per task and gives the function that takes a list of
@@ -39,21 +60,9 @@ def text_function(start: Callable[[], TextFunction], returns: str, chunk_chars:
     struct = T.StructType.fromDDL(returns)
     arrow = to_arrow_type(struct)
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def apply(batches):
         rows_of = start()
-        for batch in batches:
-            done: list[pa.Array] = []
-            chunk: list[str] = []
-            chars = 0
-            for value in batch:
-                text = value.as_py() or ""
-                if chunk and chars + len(text) > chunk_chars:
-                    done.append(pa.array(rows_of(chunk), type=arrow))
-                    chunk, chars = [], 0
-                chunk.append(text)
-                chars += len(text)
-            done.append(pa.array(rows_of(chunk) if chunk else [], type=arrow))
-            yield pa.concat_arrays(done)
+        for texts in chunks(batches, chunk_chars):
+            yield pa.array(rows_of(texts), type=arrow)
 
-    apply.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(apply, returnType=struct)
+    return arrow_function(apply, struct)
