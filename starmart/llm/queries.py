@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.byte_bpe import decoded, encoded
+from starmart.llm.language_id import fit_languages, language
 from starmart.llm.license_scan import license_matches
 from starmart.llm.repetition import repetition_verdict
+from starmart.llm.secret_scan import fit_secret_scanner, secret_spans
 from starmart.llm.simhash import near_duplicates
 
 
@@ -54,3 +56,35 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of every document: 3-word shingles, fingerprints at 2 or fewer differing bits."""
     groups = near_duplicates(_documents(spark, folder), shingle_words=3, max_distance=2)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learned from the labels of four fifths of them."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+    docs = _documents(spark, folder)
+    model = fit_languages(docs.where(~held_out).select("doc_id", "text", "lang"))
+    predicted = docs.select("doc_id", held_out.alias("held_out"), language("text", model).alias("p"))
+    return predicted.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score", "p.rejected")
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: known forms, and runs of characters that look random."""
+    docs = _documents(spark, folder)
+    scanner = fit_secret_scanner(docs)
+    found = docs.select("doc_id", secret_spans("text", scanner).alias("found"))
+    known = F.filter("found", lambda s: s["kind"] != "random")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(listed(known), 256).alias("base_sha256"),
+        listed("found").alias("spans"),
+    )
