@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.byte_bpe import decoded, encoded
+from starmart.llm.decontaminate import contamination, is_contaminated
 from starmart.llm.language_id import fit_languages, language
 from starmart.llm.license_scan import license_matches
 from starmart.llm.repetition import repetition_verdict
@@ -88,3 +89,16 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(known), 256).alias("base_sha256"),
         listed("found").alias("spans"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 13 words of benchmark items in every document."""
+    found = contamination(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), window=13)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
+    )
