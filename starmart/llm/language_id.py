@@ -95,8 +95,11 @@ class LanguageModel:
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
     """At most ``per_language`` rows of each language, picked by a hash of the row."""
     place = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in labelled.columns]), F.lit(1 << 30)) / (1 << 30)
-    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
-    likely = labelled.withColumn("place", place).join(sizes, "lang").where(F.col("place") * F.col("rows") < 1.5 * per_language)
+    sizes = labelled.groupBy("lang").count().collect()  # one row per language, as in the model
+    if not sizes:
+        return labelled.select("lang", "text")
+    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, 1.5 * per_language / r["count"]))])
+    likely = labelled.withColumn("place", place).where(F.col("place") < share[F.col("lang")])
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
     return likely.withColumn("rank", rank).where(F.col("rank") <= per_language).select("lang", "text")
 
