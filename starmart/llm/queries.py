@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.byte_bpe import decoded, encoded
 from starmart.llm.decontaminate import contamination, is_contaminated
+from starmart.llm.hidden_markov import language_model_scores
 from starmart.llm.language_id import fit_languages, language
 from starmart.llm.license_scan import license_matches
 from starmart.llm.repetition import repetition_verdict
@@ -102,3 +103,18 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
     )
+
+
+def hidden_markov_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document, learned from six sevenths of them."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
+    docs = _documents(spark, folder).select("doc_id", "text", (~held_out).alias("learn"))
+    return language_model_scores(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
