@@ -78,7 +78,8 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFr
 
     rows = docs.select(*key, "text")
     same = rows["doc_id"].eqNullSafe(found["id"]) & (rows["text_hash"] == found["hash"])
-    rows = rows.join(found, same, "left").select("doc_id", "text_hash", words(F.col("text")).alias("words"), "begins")
+    # Places found grow with the documents, so they aren't sent to every task even where they happen to be few.
+    rows = rows.join(found.hint("merge"), same, "left").select("doc_id", "text_hash", words(F.col("text")).alias("words"), "begins")
     hits = F.transform("begins", lambda b: F.struct(b["item_id"], _hit_positions(b, window).alias("hit")))
     rows = rows.select("doc_id", "text_hash", F.size("words").cast("long").alias("n_words"), hits.alias("hits"))
     hits = F.filter(F.coalesce("hits", F.array()), lambda h: F.size(h["hit"]) > 0)
