@@ -15,6 +15,8 @@ from starmart.llm.license_scan import license_matches
 from starmart.llm.repetition import repetition_verdict
 from starmart.llm.secret_scan import fit_secret_scanner, secret_spans
 from starmart.llm.simhash import near_duplicates
+from starmart.llm.token_totals import commit_batch, token_totals
+from starmart.session import new_run_dir
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,3 +120,20 @@ def hidden_markov_scores(spark: SparkSession, folder: str) -> DataFrame:
         F.col("unigram_score").alias("base_score"),
         "score",
     )
+
+
+def document_token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals by source, language and tokenizer after all documents are committed as one batch of inserts."""
+    tokenizer = "byte_bpe_50k"
+    ids = encoded("text", os.path.join(os.environ["TOKENIZER_DIR"], f"{tokenizer}.tiktoken"))
+    changes = _documents(spark, folder).select(
+        F.lit("insert").alias("change"),
+        "source",
+        "lang",
+        F.lit(tokenizer).alias("tokenizer"),
+        F.size(ids).alias("n_tokens"),
+        F.lit(0).alias("old_tokens"),
+    )
+    totals = new_run_dir(spark, "token_totals")
+    commit_batch(changes, totals, "documents")
+    return token_totals(spark, totals)
