@@ -89,7 +89,7 @@ def year_month_label(c: ColumnOrName) -> Column:
 
 def format_measure(c: ColumnOrName, mask: str) -> Column:
     """F8: a measure as display text with a decimal mask such as '#.###' or '####'."""
-    return F.format_number(_col(c), mask)
+    return F.call_function("format_number", _col(c), F.lit(mask))
 
 
 def key_to_date(c: ColumnOrName) -> Column:

@@ -5,10 +5,11 @@ their declared schemas, run one plan, and return the result as a DataFrame.
 Jobs that write (the star load, snapshots, clustered facts, aggregates) put
 their output below the session's shared checkpoint folder.
 
-Reports run on the published receipt star. Within one Spark application the
-star of a source folder is loaded once and then reused by every report, the
-way a warehouse loads first and reports afterwards; ``load_receipt_star_job``
-always performs a fresh load.
+Reports run on the published receipt star, the way a warehouse loads first and
+reports afterwards: every report, in any application, reads the newest star
+that was loaded from the source files as they are now. Only where there is
+none yet, or where the files have changed since, is the star loaded first;
+``load_receipt_star_job`` always performs a fresh load.
 """
 
 from __future__ import annotations
@@ -21,13 +22,13 @@ from pyspark.sql import functions as F
 
 from starmart.operators import cleanse, integrity
 from starmart.plans import aggregates, clustered, dimensions, estimates, receipt_cube, reports, web_sales
-from starmart.plans.star import ReceiptSources, Star, key_lines, load_receipt_star, star_rows
+from starmart.plans.star import ReceiptSources, Star, key_lines, load_receipt_star, name_star_tables, star_rows
 from starmart.session import job_dir, source_tag
 from starmart.sources.sinks import create_view, current_version, materialize, publish, write_table
 from starmart.sources import insert_dump
-from starmart.sources.tables import read_source
+from starmart.sources.tables import read_source, source_version
 
-_LOADED_STARS: dict[tuple[str, str], str] = {}
+RECEIPT_SOURCES = ("receipt_lines", "article_master", "article_recodes", "customer_file", "seller_file")
 
 
 def star_root(spark: SparkSession, source_dir: str) -> str:
@@ -35,18 +36,19 @@ def star_root(spark: SparkSession, source_dir: str) -> str:
 
 
 def load_star(spark: SparkSession, source_dir: str) -> Star:
-    """Run a full receipt load of ``source_dir`` and publish it."""
-    star = load_receipt_star(spark, ReceiptSources.read(spark, source_dir), star_root(spark, source_dir))
-    _LOADED_STARS[(spark.sparkContext.applicationId, source_dir)] = star.path
+    """Run a full receipt load of ``source_dir`` and publish it, for readers of these source files too."""
+    root, version = star_root(spark, source_dir), source_version(spark, source_dir, RECEIPT_SOURCES)
+    star = load_receipt_star(spark, ReceiptSources.read(spark, source_dir), root)
+    publish(spark, root, star.path, version)
+    name_star_tables(star, source_tag(source_dir))
     return star
 
 
 def receipt_star(spark: SparkSession, source_dir: str) -> Star:
-    """The star loaded from ``source_dir`` in this application, loading it on first use."""
-    path = _LOADED_STARS.get((spark.sparkContext.applicationId, source_dir))
-    if path is not None:
-        return Star.read(spark, path)
-    return load_star(spark, source_dir)
+    """The newest star loaded from the files in ``source_dir`` as they are now, loading it where there is none."""
+    version = source_version(spark, source_dir, RECEIPT_SOURCES)
+    path = current_version(spark, star_root(spark, source_dir), version)
+    return load_star(spark, source_dir) if path is None else Star.read(spark, path)
 
 
 # Full load and reports on the receipt star.
@@ -103,6 +105,10 @@ def one_group_share_by_branch_job(spark: SparkSession, source_dir: str, group_na
     return reports.one_group_share_by_branch(star, name)
 
 
+def seller_share_of_branch_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.seller_share_of_branch(receipt_star(spark, source_dir))
+
+
 def revenue_by_customer_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.revenue_by_customer(receipt_star(spark, source_dir))
 
@@ -401,8 +407,10 @@ def approx_price_quantiles_by_article_job(spark: SparkSession, source_dir: str)
 
 
 def publish_sales_detail_view_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Register sales_detail_view over the current star; every read re-evaluates it."""
-    return create_view(reports.sales_detail(receipt_star(spark, source_dir), ordered=False), "sales_detail_view")
+    """Register sales_detail_view over the current star; every read re-evaluates it, on the star as it is by then."""
+    tag = source_tag(source_dir)
+    name_star_tables(receipt_star(spark, source_dir), tag)
+    return create_view(spark, "sales_detail_view", reports.sales_detail_view_sql(tag))
 
 
 def materialize_sales_detail_job(spark: SparkSession, source_dir: str) -> DataFrame:

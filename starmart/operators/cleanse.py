@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.scalar import blank_to_null, shift_years_back
 from starmart.operators.joins import lookup
+from starmart.session import new_run_dir
+from starmart.sources.sinks import stored_copy
 
 # Cleansing rules of the receipt load: prices above this limit are typing errors.
 PRICE_LIMIT = Decimal("1000.00")
@@ -135,11 +137,8 @@ def resolve_chains(mapping: DataFrame, bad: str = "bad_article_no", good: str =
 
 
 def _materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of an iteration with a reliable checkpoint in the shared folder."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    """Cut the lineage of an iteration with a table in the shared folder."""
+    return stored_copy(df, new_run_dir(df.sparkSession, "scratch", "recode_chains"))
 
 
 def apply_chains(df: DataFrame, col: str, resolved: DataFrame, bad: str, final: str) -> DataFrame:

@@ -98,14 +98,16 @@ def _key_groups(source: str, df: DataFrame, key_cols: Sequence[str], key_text: C
     null_key = F.lit(False)
     for c in key_cols:
         null_key = null_key | F.col(c).isNull()
-    keyed = trimmed.select(
-        F.when(~null_key, key_text).alias("key_value"),
-        F.struct(*[F.col(c) for c in trimmed.columns]).alias("__row"),
+    # Keys are grouped as they are and made text at the end, since different keys can have the same text.
+    per_row = trimmed.groupBy(*trimmed.columns).agg(F.count(F.lit(1)).alias("__n"))
+    key = F.when(~null_key, F.struct(*key_cols))
+    groups = per_row.groupBy(key.alias("__key")).agg(F.sum("__n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+    return groups.select("*", *[F.col("__key")[c].alias(c) for c in key_cols]).select(
+        F.lit(source).alias("source"),
+        F.when(F.col("__key").isNotNull(), key_text).alias("key_value"),
+        "rows",
+        "distinct_rows",
     )
-    per_row = keyed.groupBy("key_value", "__row").agg(F.count(F.lit(1)).alias("__n"))
-    return per_row.groupBy("key_value").agg(
-        F.sum("__n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
-    ).select(F.lit(source).alias("source"), "key_value", "rows", "distinct_rows")
 
 
 def natural_key_groups(article_master: DataFrame, seller_file: DataFrame, customer_file: DataFrame) -> DataFrame:
@@ -202,7 +204,7 @@ TEXT_WIDTHS = {
     "seller_file": {"seller_name": 50, "branch": 50, "home_town": 50},
 }
 # Declared code forms: a postcode is exactly five ASCII digits.
-TEXT_PATTERNS = {"customer_file": {"postcode": "^[0-9]{5}$"}}
+TEXT_PATTERNS = {"customer_file": {"postcode": r"\A[0-9]{5}\z"}}
 
 
 def text_domain_violations(

@@ -19,20 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when it has at most this many rows.
-BROADCAST_ROW_LIMIT = 2_000_000
 _SALT = "__null_salt"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when a row count proves it small; otherwise leave it to shuffle.
-
-    Meant for dimension tables read back from storage, where the count comes
-    from Parquet metadata and costs almost nothing.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def _any_null(cols: Sequence[str]) -> Column:
     cond = F.lit(False)
     for c in cols:

@@ -10,9 +10,10 @@ exactly once through a small log under the table:
 2. the affected day partitions are overwritten from that staging folder;
 3. the batch is logged as *done*.
 
-A refresh that stops after step 1 is completed by the next call with the same
-batch id (step 2 is a plain overwrite and can be repeated); a batch that is
-already done is skipped, so it can never count twice.
+A refresh that stops after step 1 is completed by the next call, whatever batch
+that call brings (step 2 is a plain overwrite and can be repeated), so a later
+batch always merges into days that hold all earlier ones. A batch that is
+already done is skipped and can never count twice.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.plans.receipt_cube import merge_aggregates
+from starmart.sources.sinks import stored_copy
+from starmart.sources.tables import read_if_there
 
 AGGREGATE_SCHEMA = T.StructType(
     [
@@ -63,7 +66,9 @@ def write_aggregate(agg: DataFrame, path: str) -> DataFrame:
 
     See ``_laid_out`` for how rows are spread over tasks and files.
     """
-    _laid_out(agg.select(*AGGREGATE_COLUMNS)).write.mode("overwrite").partitionBy("sale_date").parquet(f"{path}/data")
+    # Ranges are found by sampling, which would compute the aggregate a second time.
+    rows = stored_copy(agg.select(*AGGREGATE_COLUMNS), f"{path}/_rows")
+    _laid_out(rows).write.mode("overwrite").partitionBy("sale_date").parquet(f"{path}/data")
     return read_aggregate(agg.sparkSession, path)
 
 
@@ -88,44 +93,39 @@ def _log(spark: SparkSession, path: str, batch_id: str, status: str) -> None:
     spark.createDataFrame(row, _LOG).coalesce(1).write.mode("append").parquet(f"{path}/_batches")
 
 
-def batch_status(spark: SparkSession, path: str, batch_id: str) -> set[str]:
-    try:
-        log = spark.read.schema(_LOG).parquet(f"{path}/_batches")
-    except Exception:  # no batch applied yet
-        return set()
-    return {r["status"] for r in log.where(F.col("batch_id") == batch_id).select("status").distinct().collect()}
+def batch_log(spark: SparkSession, path: str) -> DataFrame:
+    """The batches of a stored aggregate: batch_id, done, and since when each is known."""
+    log = read_if_there(spark, _LOG, f"{path}/_batches")
+    return log.groupBy("batch_id").agg(F.max(F.col("status") == "done").alias("done"), F.min("logged_at").alias("since"))
 
 
-def applied_batches(spark: SparkSession, path: str) -> DataFrame:
-    """The batches recorded in the refresh log, with their latest status."""
-    log = spark.read.schema(_LOG).parquet(f"{path}/_batches")
-    return log.groupBy("batch_id").agg(F.max_by("status", "logged_at").alias("status"), F.max("logged_at").alias("logged_at"))
+def _finish(spark: SparkSession, path: str, batch_id: str) -> None:
+    """Put the staged days of a pending batch in place of the stored ones."""
+    rows = spark.read.schema(AGGREGATE_SCHEMA).parquet(f"{path}/_staged/{batch_id}").select(*AGGREGATE_COLUMNS)
+    days = _laid_out(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    days.partitionBy("sale_date").parquet(f"{path}/data")
+    _log(spark, path, batch_id, "done")
+
+
+def stored_days(spark: SparkSession, path: str, days: list[dt.date]) -> DataFrame:
+    """The stored aggregate's rows of the given days; no other day's folder is read."""
+    return read_aggregate(spark, path).where(F.col("sale_date").isin(days))
 
 
 def refresh_aggregate(spark: SparkSession, path: str, batch: DataFrame, batch_id: str) -> DataFrame:
     """Merge ``batch`` (rows at the aggregate's grain) into the stored aggregate at ``path``.
 
-    Only the sale days present in the batch are rewritten. Returns the
-    aggregate as stored afterwards.
+    Only the sale days present in the batch are read and rewritten. Returns
+    the aggregate as stored afterwards. One refresh runs at a time.
     """
-    status = batch_status(spark, path, batch_id)
-    staged = f"{path}/_staged/{batch_id}"
-    if "done" in status:
-        return read_aggregate(spark, path)
-    if "pending" not in status:
-        fresh = merge_aggregates(batch.select(*AGGREGATE_COLUMNS))
-        # One row per calendar day the batch touches: bounded by the calendar, safe to broadcast.
-        days = fresh.select("sale_date").distinct()
-        current = read_aggregate(spark, path).join(F.broadcast(days), "sale_date", "left_semi")
-        merged = merge_aggregates(current.unionByName(fresh))
-        merged.select(*AGGREGATE_COLUMNS).write.mode("overwrite").parquet(staged)
+    pending = batch_log(spark, path).where("NOT done").orderBy("since").collect()  # what a stopped refresh left: one at most
+    for row in pending:
+        _finish(spark, path, row["batch_id"])
+    if batch_log(spark, path).where(F.col("batch_id") == batch_id).isEmpty():
+        fresh = stored_copy(merge_aggregates(batch.select(*AGGREGATE_COLUMNS)), f"{path}/_fresh/{batch_id}")
+        days = [r[0] for r in fresh.select("sale_date").distinct().collect()]  # bounded by the calendar
+        merged = merge_aggregates(stored_days(spark, path, days).unionByName(fresh))
+        merged.select(*AGGREGATE_COLUMNS).write.mode("overwrite").parquet(f"{path}/_staged/{batch_id}")
         _log(spark, path, batch_id, "pending")
-    rows = spark.read.schema(AGGREGATE_SCHEMA).parquet(staged).select(*AGGREGATE_COLUMNS)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        _laid_out(rows).write.mode("overwrite").partitionBy("sale_date").parquet(f"{path}/data")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    _log(spark, path, batch_id, "done")
+        _finish(spark, path, batch_id)
     return read_aggregate(spark, path)

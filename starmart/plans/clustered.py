@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.scalar import year_month_label
-from starmart.operators.joins import broadcast_if_small
 from starmart.plans.star import FACT_COLUMNS, Star
 from starmart.sources.schemas import FACT_SALES
 from starmart.sources.sinks import file_key_statistics, write_clustered
@@ -31,7 +30,7 @@ def write_clustered_fact(star: Star, path: str) -> DataFrame:
 
     Returns the rewritten fact as read back: the same rows plus sale_month.
     """
-    months = broadcast_if_small(star.dim_date.select("date_key", year_month_label("sale_date").alias("sale_month")))
+    months = star.dim_date.select("date_key", year_month_label("sale_date").alias("sale_month"))
     fact = star.fact_sales.join(months, "date_key", "left").select("sale_month", *FACT_COLUMNS)
     write_clustered(fact, f"{path}/fact", "sale_month", CLUSTER_KEYS, bloom_filter_columns=BLOOM_KEYS)
     stored = read_clustered_fact(fact.sparkSession, path)

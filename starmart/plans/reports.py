@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.scalar import fill_null, line_total, month_label
 from starmart.operators.analytics import rank_by, share_of_total
-from starmart.operators.joins import JoinStep, broadcast_if_small, join_chain, lookup
-from starmart.plans.star import Star
+from starmart.operators.joins import JoinStep, join_chain, lookup
+from starmart.plans.star import Star, star_table_name
 from starmart.session import new_run_dir
 from starmart.sources.sinks import stored_copy
 
@@ -161,6 +161,22 @@ def most_sold_group_name(star: Star) -> str | None:
     return None if top is None else top[0]
 
 
+def seller_share_of_branch(star: Star) -> DataFrame:
+    """Units and revenue per seller and month, and their shares (0-1, three decimals) of the branch's in that month."""
+    partial = fact_by(star, ["seller_key", "date_key"], quantity=F.sum("quantity"), revenue=revenue_expr())
+    named = partial.join(star.dim_seller.select("seller_key", "branch", "seller_name"), "seller_key").join(
+        star.dim_date.select("date_key", "year", "month"), "date_key"
+    )
+    grouped = named.groupBy("branch", "seller_name", "year", "month").agg(
+        F.sum("quantity").alias("quantity"), _resum("revenue", REVENUE_TYPE)
+    )
+    # Each share reads the sums twice; store them once.
+    rows = stored_copy(grouped, new_run_dir(grouped.sparkSession, "scratch", "seller_month_sums"))
+    whole = ["branch", "year", "month"]
+    rows = share_of_total(rows, "quantity", whole, "quantity_share", digits=3, scale=0)
+    return share_of_total(rows, "revenue", whole, "revenue_share", digits=3, scale=2)
+
+
 def revenue_by_customer(star: Star) -> DataFrame:
     """R6: revenue per customer over fact FULL JOIN customer; anonymous sales form one NULL row."""
     partial = fact_by(star, ["customer_key"], revenue=revenue_expr())
@@ -198,7 +214,7 @@ def revenue_by_seller_day(star: Star) -> DataFrame:
 
 def sale_customer_numbers(star: Star) -> DataFrame:
     """R8 as written: the customer number of every fact row (no duplicate removal)."""
-    customers = broadcast_if_small(star.dim_customer.select("customer_key", "customer_no"))
+    customers = star.dim_customer.select("customer_key", "customer_no")
     return lookup(star.fact_sales.select("customer_key"), customers, ["customer_key"]).select("customer_no")
 
 
@@ -215,8 +231,8 @@ def sales_detail(star: Star, ordered: bool = True) -> DataFrame:
     fact LEFT JOIN article LEFT JOIN customer; the body of the sales view and
     the sales snapshot. Presented by article name, then customer number.
     """
-    articles = broadcast_if_small(star.dim_article.select("article_key", "article_name"))
-    customers = broadcast_if_small(star.dim_customer.select("customer_key", "customer_no"))
+    articles = star.dim_article.select("article_key", "article_name")
+    customers = star.dim_customer.select("customer_key", "customer_no")
     rows = star.fact_sales.select("article_key", "customer_key", "quantity", "price")
     rows = rows.join(articles, "article_key", "left")
     rows = lookup(rows, customers, ["customer_key"])
@@ -228,6 +244,17 @@ def sales_detail(star: Star, ordered: bool = True) -> DataFrame:
     return out
 
 
+def sales_detail_view_sql(tag: str) -> str:
+    """R9 unordered, as SQL over a star's table names, so that a view of it follows each later load."""
+    fact, articles, customers = (star_table_name(tag, t) for t in ("fact_sales", "dim_article", "dim_customer"))
+    return f"""
+        SELECT a.article_name, c.customer_no, f.quantity, f.price, f.quantity * f.price AS line_total
+        FROM {fact} f
+        LEFT JOIN {articles} a ON f.article_key = a.article_key
+        LEFT JOIN {customers} c ON f.customer_key = c.customer_key
+    """
+
+
 def _customer_month_rows(star: Star) -> DataFrame:
     partial = fact_by(star, ["date_key", "customer_key"], revenue=revenue_expr())
     joined = join_chain(

@@ -276,3 +276,20 @@ FULL JOIN dim_date d ON f.date_key = d.date_key
 LEFT JOIN dim_group g ON f.group_key = g.group_key
 GROUP BY g.group_name, strftime(d.sale_date, '%m-%Y')
 """
+
+SELLER_SHARE_OF_BRANCH_SQL = RECEIPT_STAR_CTES + """,
+seller_month AS (
+    SELECT s.branch, s.seller_name, d.year, d.month, CAST(sum(f.quantity) AS BIGINT) AS quantity,
+           CAST(sum(f.quantity * f.price) AS DECIMAL(27,2)) AS revenue
+    FROM fact_sales f JOIN dim_seller s ON f.seller_key = s.seller_key JOIN dim_date d ON f.date_key = d.date_key
+    GROUP BY s.branch, s.seller_name, d.year, d.month
+),
+whole AS (
+    SELECT *, sum(quantity) OVER w AS all_quantity, sum(revenue) OVER w AS all_revenue
+    FROM seller_month WINDOW w AS (PARTITION BY branch, year, month)
+)
+SELECT branch, seller_name, year, month, quantity, revenue,
+       round(CAST(quantity AS DOUBLE) / nullif(all_quantity, 0), 3) AS quantity_share,
+       round(CAST(revenue AS DOUBLE) / nullif(all_revenue, 0), 3) AS revenue_share
+FROM whole
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.cleanse import cleanse_receipts
 from starmart.operators.integrity import LoadRejected, validate_dimension_sources
-from starmart.operators.joins import broadcast_if_small, lookup
+from starmart.operators.joins import lookup
 from starmart.plans.dimensions import (
     build_date_dimension,
     load_article_dimension,
@@ -27,7 +27,7 @@ from starmart.plans.dimensions import (
     load_seller_dimension,
 )
 from starmart.sources.schemas import STAR_TABLES
-from starmart.sources.sinks import current_version, publish, write_table
+from starmart.sources.sinks import publish, write_table
 from starmart.sources.tables import KEYED_LINES, LINE_STATUS, read_source, read_star_table
 
 FACT_COLUMNS = ("quantity", "price", "customer_key", "seller_key", "article_key", "group_key", "date_key")
@@ -84,6 +84,16 @@ class Star:
         return Star(self.dim_customer, self.dim_seller, self.dim_article, self.dim_group, self.dim_date, fact, self.path)
 
 
+def star_table_name(tag: str, table: str) -> str:
+    return f"star_{tag}_{table}"
+
+
+def name_star_tables(star: Star, tag: str) -> None:
+    """Point the session's table names of a star (``star_table_name``) at this load, for SQL views over them."""
+    for table in STAR_TABLES:
+        getattr(star, table).createOrReplaceTempView(star_table_name(tag, table))
+
+
 def article_lookup(dim_article: DataFrame, dim_group: DataFrame) -> DataFrame:
     """article_no -> (article_key, group_code, group_key); the group comes from the article."""
     return dim_article.join(dim_group.select("group_code", "group_key"), "group_code", "left").select(
@@ -102,15 +112,15 @@ def key_lines(
     """L6: attach the five surrogate keys to cleansed lines and name the reject reason.
 
     The group lookup uses the group code the article lookup supplies, so the
-    article is resolved first. Fixed-size dimensions are broadcast after a row
-    count; the customer dimension grows with the data and may shuffle, with
-    anonymous lines spread rather than sent to one task. ``reject_reason`` is
+    article is resolved first. Spark broadcasts the dimensions that are small
+    by their stored size; the others are shuffled, with anonymous lines spread
+    rather than sent to one task. ``reject_reason`` is
     NULL for lines that become fact rows.
     """
-    sellers = broadcast_if_small(dim_seller.select("seller_name", "branch", "seller_key"))
-    articles = broadcast_if_small(article_lookup(dim_article, dim_group))
-    dates = broadcast_if_small(dim_date.select("sale_date", "date_key"))
-    customers = broadcast_if_small(dim_customer.select("customer_no", "customer_key"))
+    sellers = dim_seller.select("seller_name", "branch", "seller_key")
+    articles = article_lookup(dim_article, dim_group)
+    dates = dim_date.select("sale_date", "date_key")
+    customers = dim_customer.select("customer_no", "customer_key")
     keyed = lookup(clean_lines, sellers, ["seller_name", "branch"])
     keyed = lookup(keyed, articles, ["article_no"])
     keyed = lookup(keyed, dates, ["sale_date"])
@@ -150,11 +160,11 @@ def read_quarantine(spark: SparkSession, run: str, staging_columns: list[str]) -
 
 def star_rows(star: Star) -> DataFrame:
     """The fact with the member values each row points to (one row per fact row)."""
-    seller = broadcast_if_small(star.dim_seller.select("seller_key", "branch", "seller_name"))
-    article = broadcast_if_small(star.dim_article.select("article_key", "article_no"))
-    group = broadcast_if_small(star.dim_group.select("group_key", "group_code"))
-    date = broadcast_if_small(star.dim_date.select("date_key", "sale_date"))
-    customer = broadcast_if_small(star.dim_customer.select("customer_key", "customer_no"))
+    seller = star.dim_seller.select("seller_key", "branch", "seller_name")
+    article = star.dim_article.select("article_key", "article_no")
+    group = star.dim_group.select("group_key", "group_code")
+    date = star.dim_date.select("date_key", "sale_date")
+    customer = star.dim_customer.select("customer_key", "customer_no")
     rows = star.fact_sales
     for dim, key in ((seller, "seller_key"), (article, "article_key"), (group, "group_key"), (date, "date_key")):
         rows = rows.join(dim, key, "left")
@@ -220,9 +230,3 @@ def load_receipt_star(
     write_table(report, f"{run}/key_checks")
     publish(spark, target_root, run, "star")
     return Star.read(spark, run)
-
-
-def current_star(spark: SparkSession, target_root: str) -> Star | None:
-    """The newest published star under ``target_root``, if any."""
-    path = current_version(spark, target_root, "star")
-    return None if path is None else Star.read(spark, path)

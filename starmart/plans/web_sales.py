@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.scalar import date_to_key, key_to_date
-from starmart.operators.joins import broadcast_if_small, lookup
+from starmart.operators.joins import lookup
 from starmart.plans.olap import Cube, Dimension, Hierarchy, Measure, cube_rollup, cube_totals
 from starmart.sources.sinks import publish, write_table
 from starmart.sources.tables import read_source
@@ -68,9 +68,9 @@ class WebSources:
 
 def flatten_product_snowflake(products: DataFrame, subcategories: DataFrame, categories: DataFrame) -> DataFrame:
     """J9: one row per product with its subcategory and category; missing parents give NULLs."""
-    subs = subcategories.select("subcategory_key", "subcategory_name", "category_key")
+    subs = subcategories.select("subcategory_key", "subcategory_name", F.col("category_key").alias("parent_key"))
     cats = categories.select("category_key", "category_name")
-    flat = products.join(subs, "subcategory_key", "left").join(cats, "category_key", "left")
+    flat = products.join(subs, "subcategory_key", "left").join(cats, F.col("parent_key") == F.col("category_key"), "left")
     return flat.select(
         "product_key",
         "product_name",
@@ -207,7 +207,7 @@ def role_playing_years(fact: DataFrame, calendar: DataFrame) -> DataFrame:
         "p",
         "n",
     ).select("x.role", "x.d", "q", "p", "n")
-    years = broadcast_if_small(calendar.select(F.col("full_date").alias("d"), "year"))
+    years = calendar.select(F.col("full_date").alias("d"), "year")
     joined = lookup(roles, years, ["d"], "left")
     return joined.groupBy("role", "year").agg(
         F.sum("q").cast("bigint").alias("order_quantity"),

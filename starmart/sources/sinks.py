@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.sources.tables import read_if_there
+
 PUBLISH_LOG = "_published"
 
 _LOG_SCHEMA = T.StructType(
@@ -62,10 +64,7 @@ def publish(spark: SparkSession, root: str, path: str, label: str = "star") -> N
 
 def current_version(spark: SparkSession, root: str, label: str = "star") -> str | None:
     """Path of the newest published version under ``root``, or None if nothing is published."""
-    try:
-        log = spark.read.schema(_LOG_SCHEMA).parquet(f"{root}/{PUBLISH_LOG}")
-    except Exception:  # no log yet: nothing published
-        return None
+    log = read_if_there(spark, _LOG_SCHEMA, f"{root}/{PUBLISH_LOG}")
     top = log.where(F.col("label") == label).orderBy(F.col("published_at").desc(), F.col("run_id").desc()).first()
     return None if top is None else top["path"]
 
@@ -87,10 +86,10 @@ def append_rows(df: DataFrame, table: str) -> None:
     df.select(*target.columns).write.mode("append").saveAsTable(table)
 
 
-def create_view(df: DataFrame, name: str) -> DataFrame:
-    """S8: a named view, evaluated again on every read."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def create_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
+    """S8: a named view of an SQL query; each read looks up the tables that the query names anew."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {sql}")
+    return spark.table(name)
 
 
 def materialize(df: DataFrame, root: str, label: str) -> DataFrame:

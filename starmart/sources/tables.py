@@ -7,8 +7,12 @@ schema, so column pruning and filter pushdown reach the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.sources.schemas import SOURCES, STAR_TABLES
 
@@ -30,6 +34,28 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
+def source_version(spark: SparkSession, folder: str, names: Sequence[str]) -> str:
+    """A tag of the sources' files by name, size and time of change; their content isn't read."""
+    files = spark.read.format("binaryFile").load([table_path(folder, name) for name in names])
+    file = F.xxhash64("path", "length", "modificationTime")
+    row = files.agg(F.bit_xor(file).alias("a"), F.bit_xor(F.xxhash64(file)).alias("b"), F.count(file).alias("n")).first()
+    return f"source:{row['a']}:{row['b']}:{row['n']}"
+
+
+def read_if_there(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one where nothing was ever written.
+
+    Any other failure to read is raised: a table that can't be listed just
+    now must not pass for an empty one.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_star_table(spark: SparkSession, star_dir: str, name: str) -> DataFrame:
     """Read one table of a published star folder with its declared schema.
 
@@ -37,12 +63,8 @@ def read_star_table(spark: SparkSession, star_dir: str, name: str) -> DataFrame:
     rejected) reads as an empty table.
     """
     schema = STAR_TABLES[name]
-    try:
-        return spark.read.schema(schema).parquet(f"{star_dir.rstrip('/')}/{STAR_TABLE_FOLDERS.get(name, name)}")
-    except AnalysisException as err:
-        if name not in STAR_TABLE_FOLDERS or "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
+    path = f"{star_dir.rstrip('/')}/{STAR_TABLE_FOLDERS.get(name, name)}"
+    return read_if_there(spark, schema, path) if name in STAR_TABLE_FOLDERS else spark.read.schema(schema).parquet(path)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:

@@ -37,7 +37,7 @@ from starmart.plans.dimensions import (
 from starmart.plans.star import ReceiptSources, Star, key_lines, write_keyed_lines
 from starmart.sources.schemas import DIM_DATE, FACT_SALES, STAR_TABLES
 from starmart.sources.sinks import current_version, publish, write_table
-from starmart.sources.tables import KEYED_LINES, LINE_STATUS
+from starmart.sources.tables import KEYED_LINES, LINE_STATUS, read_if_there
 
 
 @dataclass(frozen=True)
@@ -78,10 +78,7 @@ def _with_batch(schema: T.StructType) -> T.StructType:
 
 def _earlier(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
     """Rows of a batch-partitioned table written by batches before ``batch_id``."""
-    try:
-        df = spark.read.schema(_with_batch(schema)).parquet(path)
-    except Exception:  # nothing written yet
-        return spark.createDataFrame([], schema)
+    df = read_if_there(spark, _with_batch(schema), path)
     return df.where(F.col("batch_id") < F.lit(batch_id)).drop("batch_id")
 
 

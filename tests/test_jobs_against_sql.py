@@ -26,6 +26,12 @@ CASES = {
     "revenue_by_group": (jobs.revenue_by_group_job, reports_sql.REVENUE_BY_GROUP_SQL),
     "group_share_by_branch": (jobs.group_share_by_branch_job, reports_sql.GROUP_SHARE_BY_BRANCH_SQL),
     "one_group_share_by_branch": (jobs.one_group_share_by_branch_job, reports_sql.ONE_GROUP_SHARE_BY_BRANCH_SQL),
+    "seller_share_of_branch": (jobs.seller_share_of_branch_job, reports_sql.SELLER_SHARE_OF_BRANCH_SQL),
+    "load_article_dimension": (jobs.load_article_dimension_job, reports_sql.LOAD_ARTICLE_DIMENSION_SQL),
+    "load_customer_dimension": (jobs.load_customer_dimension_job, reports_sql.LOAD_CUSTOMER_DIMENSION_SQL),
+    "load_seller_dimension": (jobs.load_seller_dimension_job, reports_sql.LOAD_SELLER_DIMENSION_SQL),
+    "load_group_dimension": (jobs.load_group_dimension_job, reports_sql.LOAD_GROUP_DIMENSION_SQL),
+    "build_date_dimension": (jobs.build_date_dimension_job, reports_sql.BUILD_DATE_DIMENSION_SQL),
     "revenue_by_customer": (jobs.revenue_by_customer_job, reports_sql.REVENUE_BY_CUSTOMER_SQL),
     "revenue_by_customer_day": (jobs.revenue_by_customer_day_job, reports_sql.REVENUE_BY_CUSTOMER_DAY_SQL),
     "revenue_by_seller_day": (jobs.revenue_by_seller_day_job, reports_sql.REVENUE_BY_SELLER_DAY_SQL),
@@ -112,8 +118,11 @@ def duck(folder):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql(spark, folder, duck, name):
     job, sql = CASES[name]
-    got = Counter(tuple(_norm(v) for v in r) for r in job(spark, folder).collect())
-    want = Counter(tuple(_norm(v) for v in r) for r in duck.execute(sql).fetchall())
+    first = 1 if name.endswith("_dimension") and name != "build_calendar_dimension" else 0  # surrogate keys are free
+    rows = job(spark, folder).collect()
+    assert first == 0 or len({r[0] for r in rows}) == len(rows)
+    got = Counter(tuple(_norm(v) for v in r[first:]) for r in rows)
+    want = Counter(tuple(_norm(v) for v in r[first:]) for r in duck.execute(sql).fetchall())
     assert got == want, f"spark-only {list((got - want).elements())[:5]} sql-only {list((want - got).elements())[:5]}"
 
 

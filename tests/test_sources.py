@@ -49,8 +49,11 @@ def test_snapshot_is_replaced_whole_and_view_follows_the_source(spark, out_dir):
     assert sorted(r[0] for r in snap.collect()) == [1, 2]
     sinks.materialize(spark.createDataFrame([(3,)], "x int"), f"{out_dir}/snap", "numbers")
     assert [r[0] for r in sinks.read_snapshot(spark, f"{out_dir}/snap", "numbers").collect()] == [3]
-    view = sinks.create_view(spark.createDataFrame([(5,)], "x int"), "numbers_view")
+    spark.createDataFrame([(5,)], "x int").createOrReplaceTempView("numbers_source")
+    view = sinks.create_view(spark, "numbers_view", "SELECT x FROM numbers_source")
     assert [r[0] for r in view.collect()] == [5]
+    spark.createDataFrame([(6,)], "x int").createOrReplaceTempView("numbers_source")
+    assert [r[0] for r in spark.table("numbers_view").collect()] == [6]
 
 
 def test_clustered_write_keeps_rows_and_partitions_by_month(spark, out_dir):
