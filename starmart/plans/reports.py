@@ -83,17 +83,17 @@ def revenue_cube_branch_month(star: Star) -> DataFrame:
 
 
 def _article_quantity_by_branch(star: Star, article_no: int, lo: dt.date, hi: dt.date) -> DataFrame:
-    partial = fact_by(star, ["seller_key", "date_key", "article_key"], quantity=F.sum("quantity"))
-    joined = join_chain(
-        partial,
-        [
-            JoinStep(star.dim_seller.select("seller_key", "branch"), ("seller_key",), "right"),
-            JoinStep(star.dim_date.select("date_key", "sale_date"), ("date_key",), "right"),
-            JoinStep(star.dim_article.select("article_key", "article_no"), ("article_key",), "right"),
-        ],
-    )
-    picked = joined.where((F.col("article_no") == F.lit(article_no)) & F.col("sale_date").between(lo, hi))
-    return picked.groupBy("branch").agg(F.sum("quantity").cast("long").alias("quantity"))
+    """Units of one article per branch in [lo, hi].
+
+    Only sales with a known seller, date and article can pass the filters, so
+    the fact is cut to the article and the dates before anything is summed.
+    """
+    article = star.dim_article.where(F.col("article_no") == F.lit(article_no)).select("article_key")
+    dates = star.dim_date.where(F.col("sale_date").between(lo, hi)).select("date_key")
+    sold = star.fact_sales.join(article, "article_key", "left_semi").join(dates, "date_key", "left_semi")
+    by_seller = sold.groupBy("seller_key").agg(F.sum("quantity").alias("quantity"))
+    named = by_seller.join(star.dim_seller.select("seller_key", "branch"), "seller_key")
+    return named.groupBy("branch").agg(F.sum("quantity").cast("long").alias("quantity"))
 
 
 def first_branch_for_article(

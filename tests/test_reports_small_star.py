@@ -126,3 +126,10 @@ def test_reconcile_totals_match(star):
     out = reports.reconcile_report_totals(star).collect()
     assert all(r["matches"] for r in out)
     assert {r["total"] for r in out} == {D("21.00")}
+
+
+def test_article_reports_filter_the_sales_before_summing(spark):
+    report = reports.top_branches_for_article(small_star(spark), 1)
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    first_sum = max(at for at in range(len(plan)) if plan.startswith("Aggregate [seller_key", at))
+    assert plan.count("LeftSemi", first_sum) == 2, "both filters are below the sum by seller"
