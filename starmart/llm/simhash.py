@@ -126,4 +126,5 @@ def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_col
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
     )
     one = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return rows.join(kept, "key", "left_semi").withColumn("copy", one).where("copy = 1").select("row.*")
+    # Kept keys grow with the documents; the copies of a row need a shuffle by key anyway.
+    return rows.join(kept.hint("merge"), "key", "left_semi").withColumn("copy", one).where("copy = 1").select("row.*")
