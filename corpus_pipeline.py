@@ -33,7 +33,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     found = contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     found = found.where(is_contaminated(F.col("n_hit"), F.col("n_words"))).select("doc_id", "text_hash").distinct()
     same = docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs["text"]) == found["text_hash"])
-    return docs.join(found, same, "left_anti")
+    # Contaminated documents grow with the corpus, so they are shuffled at every size, never broadcast.
+    return docs.join(found.hint("merge"), same, "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
