@@ -1,4 +1,4 @@
-"""Column expressions used across the warehouse (F1-F8 and text helpers).
+"""Column expressions used across the warehouse and text helpers.
 
 All are built-in Spark expressions, so they stay inside whole-stage codegen
 and never round-trip through Python.
@@ -25,7 +25,7 @@ def blank_to_null(c: ColumnOrName) -> Column:
 
 
 def line_total(quantity: ColumnOrName, price: ColumnOrName) -> Column:
-    """exact decimal product of an integer quantity and a decimal price.
+    """Exact decimal product of an integer quantity and a decimal price.
 
     int x decimal(6,2) is decimal(17,2); NULL if either side is NULL.
     """
@@ -33,12 +33,12 @@ def line_total(quantity: ColumnOrName, price: ColumnOrName) -> Column:
 
 
 def ratio(a: ColumnOrName, b: ColumnOrName) -> Column:
-    """a / b as a double; NULL for a zero or NULL divisor."""
+    """``a / b`` as a double; NULL for a zero or NULL divisor."""
     return F.try_divide(_col(a).cast("double"), _col(b).cast("double"))
 
 
 def round_half_up_ratio(a: ColumnOrName, b: ColumnOrName, digits: int = 3, scale: int = 0) -> Column:
-    """a / b rounded half away from zero to ``digits`` decimals, computed exactly.
+    """``a / b`` rounded half away from zero to ``digits`` decimals, computed exactly.
 
     ``a`` and ``b`` are integers or decimals with at most ``scale`` fractional
     digits. Both are lifted to whole units (times 10^scale), so the quotient is
@@ -62,23 +62,23 @@ def round_half_up_ratio(a: ColumnOrName, b: ColumnOrName, digits: int = 3, scale
 
 
 def fill_null(c: ColumnOrName, label: str) -> Column:
-    """replace NULL by a fixed label (``nvl``)."""
+    """Replace NULL by a fixed label (``nvl``)."""
     return F.coalesce(_col(c), F.lit(label))
 
 
 def date_parts(c: ColumnOrName) -> dict[str, Column]:
-    """day of month, month and year of a date."""
+    """Day of month, month and year of a date."""
     d = _col(c)
     return {"day": F.dayofmonth(d), "month": F.month(d), "year": F.year(d)}
 
 
 def parse_date(c: ColumnOrName, pattern: str) -> Column:
-    """text to date with a Spark datetime pattern (``MM/dd/yyyy``, ``dd.MM.yyyy``); NULL if invalid."""
+    """Text to date with a Spark datetime pattern (``MM/dd/yyyy``, ``dd.MM.yyyy``); NULL if invalid."""
     return F.try_to_date(_col(c), pattern)
 
 
 def month_label(c: ColumnOrName) -> Column:
-    """the month of a date as 'MM-yyyy' text (sorts as text, not by time)."""
+    """The month of a date as 'MM-yyyy' text (sorts as text, not by time)."""
     return F.date_format(_col(c), "MM-yyyy")
 
 
@@ -88,7 +88,7 @@ def year_month_label(c: ColumnOrName) -> Column:
 
 
 def format_measure(c: ColumnOrName, mask: str) -> Column:
-    """F8: a measure as display text with a decimal mask such as '#.###' or '####'."""
+    """A measure as display text with a decimal mask such as '#.###' or '####'."""
     return F.call_function("format_number", _col(c), F.lit(mask))
 
 

@@ -1,4 +1,4 @@
-"""Shares of a total and ranks over grouped rows (W1, W2).
+"""Shares of a total and ranks over grouped rows.
 
 Both are written so that no single task has to hold a whole partition of the
 window: shares join each row to its partition's total, computed by a map-side
@@ -28,7 +28,7 @@ def share_of_total(
     scale: int = 0,
     salt_buckets: int = 32,
 ) -> DataFrame:
-    """W1: ``value`` divided by the sum of ``value`` over rows with equal ``partition_by``.
+    """``value`` divided by the sum of ``value`` over rows with equal ``partition_by``.
 
     The result is rounded half up to ``digits`` decimals exactly (``value`` has
     at most ``scale`` fractional digits). NULL when the value or the total is
@@ -66,7 +66,7 @@ def rank_by(
     rank_col: str = "rank",
     buckets: int | None = None,
 ) -> DataFrame:
-    """W2: ``rank()`` by ``value`` descending with NULL first, optionally per partition.
+    """``rank()`` by ``value`` descending with NULL first, optionally per partition.
 
     Equal values share a rank and leave gaps (1, 2, 2, 4). A row's rank is 1
     plus the number of rows of its partition that come strictly before it, so

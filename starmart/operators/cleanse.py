@@ -1,4 +1,4 @@
-"""Cleansing of staged receipt lines (P5-P10).
+"""Cleansing of staged receipt lines.
 
 Parquet tables take no UPDATE or DELETE, so every step is a transformation
 returning a new DataFrame with the same columns. All steps are row-local or
@@ -39,12 +39,12 @@ def trim_text(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def drop_null_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """P5: drop rows where any of ``cols`` is NULL; other NULLs stay."""
+    """Drop rows where any of ``cols`` is NULL; other NULLs stay."""
     return df.dropna(how="any", subset=list(cols))
 
 
 def replace_outliers(df: DataFrame, col: str, limit: Decimal, value: Decimal) -> DataFrame:
-    """P6: every value strictly above ``limit`` becomes ``value``; the column type is kept."""
+    """Every value strictly above ``limit`` becomes ``value``; the column type is kept."""
     dtype = df.schema[col].dataType
     return df.withColumn(
         col, F.when(F.col(col) > F.lit(limit), F.lit(value).cast(dtype)).otherwise(F.col(col))
@@ -68,7 +68,7 @@ def usual_values(df: DataFrame, by: str, col: str, limit: Decimal) -> DataFrame:
 
 
 def impute_outliers(df: DataFrame, col: str, limit: Decimal, by: str) -> DataFrame:
-    """P7: values above ``limit`` take the usual value of their ``by`` group (NULL if it has none)."""
+    """Values above ``limit`` take the usual value of their ``by`` group (NULL if it has none)."""
     usual = usual_values(df, by, col, limit)
     dtype = df.schema[col].dataType
     joined = lookup(df, usual, [by], "left")
@@ -77,7 +77,7 @@ def impute_outliers(df: DataFrame, col: str, limit: Decimal, by: str) -> DataFra
 
 
 def remap_codes(df: DataFrame, col: str, mapping: DataFrame, bad: str, good: str) -> DataFrame:
-    """P8: replace ``col`` values found in ``mapping[bad]`` by ``mapping[good]``, once (no chains)."""
+    """Replace ``col`` values found in ``mapping[bad]`` by ``mapping[good]``, once (no chains)."""
     pairs = (
         mapping.select(F.col(bad).alias(col), F.col(good).alias("__good"), F.lit(True).alias("__hit"))
         .where(F.col(col).isNotNull())
@@ -151,7 +151,7 @@ def apply_chains(df: DataFrame, col: str, resolved: DataFrame, bad: str, final:
 
 
 def nullify_unknown_keys(df: DataFrame, col: str, known: DataFrame, known_col: str) -> DataFrame:
-    """P9: set ``col`` to NULL where it matches no non-NULL ``known[known_col]``; all rows stay.
+    """Set ``col`` to NULL where it matches no non-NULL ``known[known_col]``; all rows stay.
 
     NULL values in ``known`` match nothing and do not affect the result.
     """
@@ -162,7 +162,7 @@ def nullify_unknown_keys(df: DataFrame, col: str, known: DataFrame, known_col: s
 
 
 def repair_years(df: DataFrame, col: str, after: dt.date = LAST_VALID_DATE, years: int = CENTURY_SHIFT) -> DataFrame:
-    """P10: dates after ``after`` move back ``years`` years (same month and day)."""
+    """Dates after ``after`` move back ``years`` years (same month and day)."""
     return df.withColumn(col, shift_years_back(col, after, years))
 
 

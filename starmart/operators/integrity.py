@@ -1,4 +1,4 @@
-"""Key and domain checks of the receipt load (K1-K8).
+"""Key and domain checks of the receipt load.
 
 Each check returns a DataFrame of violations rather than raising, so a person
 can read and repair them; ``validate_dimension_sources`` condenses them into a
@@ -40,7 +40,7 @@ def _marker(df: DataFrame, cols: Sequence[str], name: str) -> DataFrame:
 
 
 def orphan_receipt_lines(receipt_lines: DataFrame, seller_file: DataFrame, article_master: DataFrame) -> DataFrame:
-    """K1: one row per (staged line, failed master-data check); repeated lines repeat.
+    """One row per (staged line, failed master-data check); repeated lines repeat.
 
     Checks: 'branch' (no seller works in that branch), 'seller' (no seller has
     that first name), 'seller_pair' (the (name, branch) pair is unknown) and
@@ -83,7 +83,7 @@ def orphan_receipt_lines(receipt_lines: DataFrame, seller_file: DataFrame, artic
 
 
 def orphan_customer_numbers(receipt_lines: DataFrame, customer_file: DataFrame) -> DataFrame:
-    """K2: distinct non-NULL customer numbers of the lines that the customer file lacks, with line counts."""
+    """Distinct non-NULL customer numbers of the lines that the customer file lacks, with line counts."""
     counts = (
         receipt_lines.where(F.col("customer_no").isNotNull())
         .groupBy("customer_no")
@@ -128,7 +128,7 @@ def natural_key_groups(article_master: DataFrame, seller_file: DataFrame, custom
 
 
 def duplicate_natural_keys(article_master: DataFrame, seller_file: DataFrame, customer_file: DataFrame) -> DataFrame:
-    """K3 on the master files: keys on more than one row, plus one row per source for NULL keys.
+    """Keys of the master files on more than one row, plus one row per source for NULL keys.
 
     ``distinct_rows`` counts distinct whole rows after trimming, so
     ``rows > distinct_rows == 1`` means the key only has exact repeats.
@@ -138,7 +138,7 @@ def duplicate_natural_keys(article_master: DataFrame, seller_file: DataFrame, cu
 
 
 def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """K3: key values that occur more than once or contain NULL, with their row counts."""
+    """Key values that occur more than once or contain NULL, with their row counts."""
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
@@ -147,7 +147,7 @@ def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def check_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """K5: number of NULLs per mandatory column, one row per column."""
+    """Number of NULLs per mandatory column, one row per column."""
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
     return counts.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("nulls")) for c in cols])).alias("x")
@@ -155,7 +155,7 @@ def check_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def check_foreign_keys(fact: DataFrame, relations: Sequence[tuple[str, str, DataFrame, str]]) -> DataFrame:
-    """K4 and K5 in one pass over the fact.
+    """Unmatched and missing keys in one pass over the fact.
 
     ``relations`` holds (relation name, fact key column, parent table, parent
     key column). Returns one row per relation: fact_rows, null_keys (fact rows
@@ -210,7 +210,7 @@ TEXT_PATTERNS = {"customer_file": {"postcode": r"\A[0-9]{5}\z"}}
 def text_domain_violations(
     df: DataFrame, table_name: str, widths: dict[str, int], patterns: dict[str, str] | None = None
 ) -> DataFrame:
-    """K6: trimmed text values longer than their width or not matching their form.
+    """Trimmed text values longer than their width or not matching their form.
 
     One row per (column, violating value) with its character length and the
     number of rows holding it. NULLs are skipped.
@@ -238,7 +238,7 @@ def text_domain_violations(
 
 
 def check_text_domains(tables: dict[str, DataFrame]) -> DataFrame:
-    """K6 over the staging and master files by their declared widths and forms."""
+    """Text domains of the staging and master files by their declared widths and forms."""
     out = None
     for name, widths in TEXT_WIDTHS.items():
         part = text_domain_violations(tables[name], name, widths, TEXT_PATTERNS.get(name))
@@ -247,7 +247,7 @@ def check_text_domains(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_hierarchy(df: DataFrame, check: str, child: Column, parent: Column) -> DataFrame:
-    """K7: child values that map to more than one distinct non-NULL parent value.
+    """Child values that map to more than one distinct non-NULL parent value.
 
     Returns (check, child, parents, sample_parents) with the parents sorted in
     code-point order. Distinct (child, parent) pairs are formed first, so the
@@ -264,7 +264,7 @@ def check_hierarchy(df: DataFrame, check: str, child: Column, parent: Column) ->
 
 
 def check_hierarchies(article_master: DataFrame, seller_file: DataFrame) -> DataFrame:
-    """K7 for the receipt cube's hierarchies (text trimmed, NULLs skipped)."""
+    """Child values with several parents in the receipt cube's hierarchies (text trimmed, NULLs skipped)."""
     articles = _trim_strings(article_master)
     sellers = _trim_strings(seller_file)
     return (
@@ -295,7 +295,7 @@ LOAD_CHECKS = (
 def validate_dimension_sources(
     receipt_lines: DataFrame, article_master: DataFrame, customer_file: DataFrame, seller_file: DataFrame
 ) -> DataFrame:
-    """K8: all key checks before a load as (check, violations, blocking, passed)."""
+    """All key checks before a load as (check, violations, blocking, passed)."""
     spark = receipt_lines.sparkSession
     source_key = {"article_master": "article_no", "seller_file": "seller_pair", "customer_file": "customer_no"}
     groups = natural_key_groups(article_master, seller_file, customer_file)

@@ -1,4 +1,4 @@
-"""Join helpers (J1-J9) that keep the written join semantics and scale.
+"""Join helpers that keep the written join semantics and scale.
 
 * A stored dimension is broadcast only behind a row-count check (cheap on
   Parquet); beyond the bound the join shuffles. Derived lookup tables are left
@@ -55,7 +55,7 @@ def lookup(
 
 
 def not_in(df: DataFrame, dim: DataFrame, key: str, dim_key: str | None = None) -> DataFrame:
-    """J7: rows of ``df`` whose ``key`` is NOT IN the distinct keys of ``dim``.
+    """Rows of ``df`` whose ``key`` is NOT IN the distinct keys of ``dim``.
 
     SQL semantics exactly: a NULL probe is never returned, a NULL in the
     dimension's keys empties the result, and an empty dimension returns every
@@ -88,7 +88,7 @@ class JoinStep:
 
 
 def join_chain(start: DataFrame, steps: Sequence[JoinStep]) -> DataFrame:
-    """J5/J6: fold joins in the written order; each step may be left, right, full or inner.
+    """Fold joins in the written order; each step may be left, right, full or inner.
 
     Key columns are kept from both sides under their own names: the step's
     table must carry its keys under the same names as the running result, and

@@ -1,4 +1,4 @@
-"""Surrogate keys for dimension members (L1).
+"""Surrogate keys for dimension members.
 
 A window without ``partitionBy`` numbers rows in a single task, which does not
 scale to a customer dimension. Instead members are spread over hash buckets of

@@ -1,4 +1,4 @@
-"""The stored receipt aggregate (C12) and its incremental refresh.
+"""The stored receipt aggregate and its incremental refresh.
 
 The aggregate is partitioned by sale day. A refresh merges a batch of new
 fact rows into the days the batch touches and overwrites only those day

@@ -1,4 +1,4 @@
-"""The sales fact rewritten for data skipping (S10).
+"""The sales fact rewritten for data skipping.
 
 Parquet has no indexes. What bitmap indexes on fact keys buy a row store,
 Parquet gets from layout: the fact is partitioned by sale month (whole

@@ -1,4 +1,4 @@
-"""Dimension builders of the receipt star (L2-L4) and the customer upsert.
+"""Dimension builders of the receipt star and the customer upsert.
 
 Each dimension holds one member per distinct non-NULL natural key. Master text
 is trimmed (empty text is NULL) and, where master rows of one key disagree,

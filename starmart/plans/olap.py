@@ -1,4 +1,4 @@
-"""Cubes over a star: descriptions and the operators that answer cube queries (C1-C12).
+"""Cubes over a star: descriptions and the operators that answer cube queries.
 
 A cube is a fact with measures plus dimensions that each join to the fact on
 a foreign key and expose attributes, some of them ordered into hierarchies.
@@ -115,7 +115,7 @@ def partial_fact(cube: Cube, foreign_keys: Sequence[str], measures: Sequence[Mea
 
 
 def _attach(cube: Cube, partial: DataFrame, attrs: Sequence[Attr], how: str = "inner") -> DataFrame:
-    """Join the partial fact to each dimension named in ``attrs`` (J8: only those dimensions)."""
+    """Join the partial fact to each dimension named in ``attrs`` (only those dimensions)."""
     out = partial
     by_dim: dict[str, list[str]] = {}
     for dim, col in attrs:
@@ -135,7 +135,7 @@ def _fks(cube: Cube, attrs: Sequence[Attr]) -> list[str]:
 
 
 def cube_totals(cube: Cube, measures: Sequence[str]) -> DataFrame:
-    """C1: every dimension at All; one row, also over an empty fact."""
+    """Every dimension at All; one row, also over an empty fact."""
     ms = cube.pick(measures)
     aggs = [p for m in ms for p in m.partials()]
     aggs += [F.count_distinct(m.column).alias(f"{m.name}__d") for m in ms if m.kind == "count_distinct"]
@@ -143,7 +143,7 @@ def cube_totals(cube: Cube, measures: Sequence[str]) -> DataFrame:
 
 
 def cube_by_levels(cube: Cube, attrs: Sequence[Attr], measures: Sequence[str]) -> DataFrame:
-    """C2/C8: cells at the given attributes (pass a level with its ancestors to identify it by path).
+    """Cells at the given attributes (pass a level with its ancestors to identify it by path).
 
     Only cells with fact rows appear.
     """
@@ -157,7 +157,7 @@ def cube_by_levels(cube: Cube, attrs: Sequence[Attr], measures: Sequence[str]) -
 def cube_rollup(
     cube: Cube, path: Sequence[Attr], measures: Sequence[str], level_names: Sequence[str], all_name: str = "all"
 ) -> DataFrame:
-    """C3: totals at every level of a hierarchy path, top first, plus the All member.
+    """Totals at every level of a hierarchy path, top first, plus the All member.
 
     ``level`` names the row's level; columns below it are NULL, so a rolled-up
     column is never mistaken for a real NULL value. The All row is always
@@ -188,7 +188,7 @@ def cube_rollup(
 def cube_drill_down(
     cube: Cube, dimension: str, path: dict[str, object], child: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
-    """C4: the children of one member: every dimension member under ``path``, with or without sales."""
+    """The children of one member: every dimension member under ``path``, with or without sales."""
     ms = cube.pick(measures)
     dim = cube.dimensions[dimension]
     cond = F.lit(True)
@@ -202,7 +202,7 @@ def cube_drill_down(
 
 
 def cube_slice(cube: Cube, members: dict[str, dict[str, object]], measures: Sequence[str]) -> DataFrame:
-    """C5: measures at one member tuple; unconstrained dimensions stay at All. Always one row."""
+    """Measures at one member tuple; unconstrained dimensions stay at All. Always one row."""
     ms = cube.pick(measures)
     fact = cube.fact
     for dim_name, values in members.items():
@@ -216,7 +216,7 @@ def cube_slice(cube: Cube, members: dict[str, dict[str, object]], measures: Sequ
 
 
 def cube_members(cube: Cube, dimension: str, attribute: str, measures: Sequence[str]) -> DataFrame:
-    """C6: the All member, every member of ``attribute`` (also without sales) and the Unknown member.
+    """The All member, every member of ``attribute`` (also without sales) and the Unknown member.
 
     member_type is 'all', 'member' values or 'unknown'; members without sales
     have empty (NULL) measures; the Unknown row collects fact rows whose key
@@ -245,7 +245,7 @@ def cube_members(cube: Cube, dimension: str, attribute: str, measures: Sequence[
 
 
 def cube_unknown_member(cube: Cube, dimension: str, attribute: str, measures: Sequence[str]) -> DataFrame:
-    """C7: cells by ``attribute`` with fact rows lacking the dimension booked to an Unknown member.
+    """Cells by ``attribute`` with fact rows lacking the dimension booked to an Unknown member.
 
     ``is_unknown`` separates the Unknown member from a member whose attribute
     is NULL. Only cells with fact rows appear.
@@ -263,7 +263,7 @@ def cube_unknown_member(cube: Cube, dimension: str, attribute: str, measures: Se
 
 
 def cube_preaggregate(cube: Cube, grain: Sequence[Attr], measures: Sequence[str]) -> DataFrame:
-    """C12: the fact summed to ``grain`` with partial measures kept as sums and counts.
+    """The fact summed to ``grain`` with partial measures kept as sums and counts.
 
     The result can replace the detail fact for queries at or above the grain.
     """

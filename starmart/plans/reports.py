@@ -1,4 +1,4 @@
-"""Sales reports over the receipt star (R1-R17).
+"""Sales reports over the receipt star.
 
 Each report keeps the outer-join chain of the original worksheet, because the
 join order decides which members without sales survive (an idle seller
@@ -47,7 +47,7 @@ def _resum(col: str, dtype: str) -> Column:
 
 
 def revenue_by_branch_month(star: Star) -> DataFrame:
-    """R1: branch, month (1-12, years merged), revenue over fact RIGHT JOIN seller RIGHT JOIN date."""
+    """Revenue per branch and month (1-12, years merged) over fact RIGHT JOIN seller RIGHT JOIN date."""
     partial = fact_by(star, ["seller_key", "date_key"], revenue=revenue_expr())
     joined = join_chain(
         partial,
@@ -60,7 +60,7 @@ def revenue_by_branch_month(star: Star) -> DataFrame:
 
 
 def revenue_cube_branch_month(star: Star) -> DataFrame:
-    """R2: R1 with branch subtotals, month subtotals and a grand total.
+    """Revenue per branch and month with branch subtotals, month subtotals and a grand total.
 
     grouping_id is 2*g(branch) + g(month). A NULL branch shows as one blank
     whether it is rolled up or a real NULL from a date without sales;
@@ -99,7 +99,7 @@ def _article_quantity_by_branch(star: Star, article_no: int, lo: dt.date, hi: dt
 def first_branch_for_article(
     star: Star, article_no: int, lo: dt.date = DEFAULT_RANGE[0], hi: dt.date = DEFAULT_RANGE[1]
 ) -> DataFrame:
-    """R3 as written: the article's quantity per branch in [lo, hi], first branch by name only."""
+    """The article's quantity per branch in [lo, hi], first branch by name only."""
     per_branch = _article_quantity_by_branch(star, article_no, lo, hi)
     return per_branch.orderBy(F.col("branch").asc_nulls_last()).limit(1)
 
@@ -107,7 +107,7 @@ def first_branch_for_article(
 def top_branches_for_article(
     star: Star, article_no: int, lo: dt.date = DEFAULT_RANGE[0], hi: dt.date = DEFAULT_RANGE[1]
 ) -> DataFrame:
-    """R13 as intended: every branch whose quantity of the article equals the largest one."""
+    """Every branch whose quantity of the article equals the largest one."""
     per_branch = _article_quantity_by_branch(star, article_no, lo, hi)
     top = per_branch.agg(F.max("quantity").alias("quantity"))
     return per_branch.join(top, "quantity", "left_semi").select("branch", "quantity")
@@ -122,7 +122,7 @@ def most_sold_article(star: Star) -> int | None:
 
 
 def revenue_by_group(star: Star) -> DataFrame:
-    """R4: group_code, revenue over fact RIGHT JOIN group; groups without sales get NULL."""
+    """Revenue per group code over fact RIGHT JOIN group; groups without sales get NULL."""
     partial = fact_by(star, ["group_key"], revenue=revenue_expr())
     joined = join_chain(partial, [JoinStep(star.dim_group.select("group_key", "group_code"), ("group_key",), "right")])
     out = joined.groupBy("group_code").agg(_resum("revenue", REVENUE_TYPE))
@@ -143,12 +143,12 @@ def _group_share_rows(star: Star) -> DataFrame:
 
 
 def group_share_by_branch(star: Star) -> DataFrame:
-    """R5: each group's share (0-1, three decimals, half up) of its branch's units."""
+    """Each group's share (0-1, three decimals, half up) of its branch's units."""
     return _group_share_rows(star).select("branch", "group_code", "share")
 
 
 def one_group_share_by_branch(star: Star, group_name: str) -> DataFrame:
-    """R14: R5's shares, kept only for the group named ``group_name`` (filter after the share)."""
+    """The shares of group_share_by_branch, kept only for the group named ``group_name`` (filter after the share)."""
     rows = _group_share_rows(star)
     return rows.where(F.col("group_name") == F.lit(group_name)).select("branch", "group_name", "share")
 
@@ -178,7 +178,7 @@ def seller_share_of_branch(star: Star) -> DataFrame:
 
 
 def revenue_by_customer(star: Star) -> DataFrame:
-    """R6: revenue per customer over fact FULL JOIN customer; anonymous sales form one NULL row."""
+    """Revenue per customer over fact FULL JOIN customer; anonymous sales form one NULL row."""
     partial = fact_by(star, ["customer_key"], revenue=revenue_expr())
     joined = join_chain(
         partial, [JoinStep(star.dim_customer.select("customer_key", "customer_no"), ("customer_key",), "full")]
@@ -187,7 +187,7 @@ def revenue_by_customer(star: Star) -> DataFrame:
 
 
 def revenue_by_customer_day(star: Star) -> DataFrame:
-    """R7 as written: revenue per (customer_no, sale_date), fact LEFT JOIN customer RIGHT JOIN date."""
+    """Revenue per (customer_no, sale_date), fact LEFT JOIN customer RIGHT JOIN date."""
     partial = fact_by(star, ["customer_key", "date_key"], revenue=revenue_expr())
     joined = join_chain(
         partial,
@@ -200,7 +200,7 @@ def revenue_by_customer_day(star: Star) -> DataFrame:
 
 
 def revenue_by_seller_day(star: Star) -> DataFrame:
-    """R15 as intended: revenue per (branch, seller_name, sale_date), fact LEFT JOIN seller RIGHT JOIN date."""
+    """Revenue per (branch, seller_name, sale_date), fact LEFT JOIN seller RIGHT JOIN date."""
     partial = fact_by(star, ["seller_key", "date_key"], revenue=revenue_expr())
     joined = join_chain(
         partial,
@@ -213,20 +213,20 @@ def revenue_by_seller_day(star: Star) -> DataFrame:
 
 
 def sale_customer_numbers(star: Star) -> DataFrame:
-    """R8 as written: the customer number of every fact row (no duplicate removal)."""
+    """The customer number of every fact row (no duplicate removal)."""
     customers = star.dim_customer.select("customer_key", "customer_no")
     return lookup(star.fact_sales.select("customer_key"), customers, ["customer_key"]).select("customer_no")
 
 
 def distinct_sale_customers(star: Star) -> DataFrame:
-    """R16 as intended: each customer number with at least one sale, once (NULL for anonymous sales)."""
+    """Each customer number with at least one sale, once (NULL for anonymous sales)."""
     keys = star.fact_sales.select("customer_key").distinct()
     customers = star.dim_customer.select("customer_key", "customer_no")
     return keys.join(customers, "customer_key", "left").select("customer_no").distinct()
 
 
 def sales_detail(star: Star, ordered: bool = True) -> DataFrame:
-    """R9: article_name, customer_no, quantity, price, line_total per fact row.
+    """article_name, customer_no, quantity, price, line_total per fact row.
 
     fact LEFT JOIN article LEFT JOIN customer; the body of the sales view and
     the sales snapshot. Presented by article name, then customer number.
@@ -245,7 +245,7 @@ def sales_detail(star: Star, ordered: bool = True) -> DataFrame:
 
 
 def sales_detail_view_sql(tag: str) -> str:
-    """R9 unordered, as SQL over a star's table names, so that a view of it follows each later load."""
+    """The sales detail unordered, as SQL over a star's table names, so that a view of it follows each later load."""
     fact, articles, customers = (star_table_name(tag, t) for t in ("fact_sales", "dim_article", "dim_customer"))
     return f"""
         SELECT a.article_name, c.customer_no, f.quantity, f.price, f.quantity * f.price AS line_total
@@ -273,19 +273,19 @@ def _customer_month_rows(star: Star) -> DataFrame:
 
 
 def customer_month_ranking(star: Star) -> DataFrame:
-    """R10 as written: one rank over all customer-months by revenue (NULL first), share per month."""
+    """One rank over all customer-months by revenue (NULL first), share per month."""
     ranked = rank_by(_customer_month_rows(star), "revenue", (), "rank")
     return ranked.select("rank", "month_label", "customer_no", "revenue", "share")
 
 
 def customer_rank_within_month(star: Star) -> DataFrame:
-    """R17 as intended: the rank restarts in every month."""
+    """The rank restarts in every month."""
     ranked = rank_by(_customer_month_rows(star), "revenue", ["month_label"], "rank")
     return ranked.select("rank", "month_label", "customer_no", "revenue", "share")
 
 
 def revenue_by_month_group(star: Star) -> DataFrame:
-    """R11: revenue per (month_label, group_name), fact FULL JOIN date LEFT JOIN group."""
+    """Revenue per (month_label, group_name), fact FULL JOIN date LEFT JOIN group."""
     partial = fact_by(star, ["date_key", "group_key"], revenue=revenue_expr())
     joined = join_chain(
         partial,
@@ -301,7 +301,7 @@ def revenue_by_month_group(star: Star) -> DataFrame:
 
 
 def revenue_by_group_month(star: Star) -> DataFrame:
-    """R12: R11's rows presented group first."""
+    """The rows of revenue_by_month_group presented group first."""
     out = revenue_by_month_group(star).select("group_name", "month_label", "revenue")
     return out.orderBy(F.col("group_name").asc_nulls_last(), F.col("month_label").asc_nulls_last())
 

@@ -1,7 +1,7 @@
 """The receipt star: sources, full batch load, and reading a published star.
 
 The load follows the warehouse's batch order: cleanse the staged receipt
-lines, build the five dimensions, swap natural keys for surrogate keys (L6),
+lines, build the five dimensions, swap natural keys for surrogate keys,
 quarantine lines that cannot be keyed, validate, and publish. Every table of
 one run is written to a fresh folder below the target root and the folder is
 published only once all of them exist, so a run that stops half way leaves
@@ -109,7 +109,7 @@ def key_lines(
     dim_date: DataFrame,
     dim_customer: DataFrame,
 ) -> DataFrame:
-    """L6: attach the five surrogate keys to cleansed lines and name the reject reason.
+    """Attach the five surrogate keys to cleansed lines and name the reject reason.
 
     The group lookup uses the group code the article lookup supplies, so the
     article is resolved first. Spark broadcasts the dimensions that are small

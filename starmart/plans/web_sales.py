@@ -67,7 +67,7 @@ class WebSources:
 
 
 def flatten_product_snowflake(products: DataFrame, subcategories: DataFrame, categories: DataFrame) -> DataFrame:
-    """J9: one row per product with its subcategory and category; missing parents give NULLs."""
+    """One row per product with its subcategory and category; missing parents give NULLs."""
     subs = subcategories.select("subcategory_key", "subcategory_name", F.col("category_key").alias("parent_key"))
     cats = categories.select("category_key", "category_name")
     flat = products.join(subs, "subcategory_key", "left").join(cats, F.col("parent_key") == F.col("category_key"), "left")
@@ -104,7 +104,7 @@ def snowflake_problems(products: DataFrame, subcategories: DataFrame, categories
 
 
 def build_calendar(spark: SparkSession, start: dt.date, end: dt.date, fiscal_start_month: int = FISCAL_START_MONTH) -> DataFrame:
-    """L5: one row per day from ``start`` to ``end`` with names, week, quarter, semester and fiscal periods.
+    """One row per day from ``start`` to ``end`` with names, week, quarter, semester and fiscal periods.
 
     day_of_week runs 1 = Sunday to 7 = Saturday; week_of_year is the ISO week;
     the fiscal year starts in ``fiscal_start_month`` and is named after the
@@ -228,7 +228,7 @@ def calendar_rollup(cube: Cube) -> DataFrame:
 
 
 def by_order(fact: DataFrame) -> DataFrame:
-    """C11: the degenerate order-number dimension: lines, units, summed price and amount per order."""
+    """The degenerate order-number dimension: lines, units, summed price and amount per order."""
     return fact.groupBy("order_number").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("order_quantity").cast("bigint").alias("order_quantity"),

@@ -1,4 +1,4 @@
-"""Delimited text files of master data and receipts (S1).
+"""Delimited text files of master data and receipts.
 
 The files carry a header whose names differ from the table's and blanks after
 each separator, so columns are bound by position through the declared schema,

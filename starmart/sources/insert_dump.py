@@ -1,4 +1,4 @@
-"""Loading a text dump of INSERT statements (S4).
+"""Loading a text dump of INSERT statements.
 
 Another warehouse exported its fact table as SQL text, one ``INSERT INTO
 FACT_SALES (columns) VALUES (values);`` per line between DDL and COMMIT lines.

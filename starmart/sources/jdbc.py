@@ -1,4 +1,4 @@
-"""Read the star tables from a relational database in parallel (S3).
+"""Read the star tables from a relational database in parallel.
 
 The cube front end queries the star where it lives, in the database. Spark's
 JDBC source reads one table over ``num_partitions`` connections when it is

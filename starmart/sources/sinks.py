@@ -1,4 +1,4 @@
-"""Sinks: tables, views, snapshots and the clustered fact layout (S5-S10).
+"""Sinks: tables, views, snapshots and the clustered fact layout.
 
 Writes go to fresh folders and become visible through a publish log: a small
 append-only Parquet table holding one row per finished run. Readers take the
@@ -70,30 +70,30 @@ def current_version(spark: SparkSession, root: str, label: str = "star") -> str
 
 
 def create_table(spark: SparkSession, name: str, schema: T.StructType, path: str | None = None) -> DataFrame:
-    """S5: an empty Parquet table with a declared schema, registered in the catalog."""
+    """An empty Parquet table with a declared schema, registered in the catalog."""
     return spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
 
 def reset_tables(spark: SparkSession, names: Sequence[str]) -> None:
-    """S6: drop catalog tables for a full reload (missing tables are ignored)."""
+    """Drop catalog tables for a full reload (missing tables are ignored)."""
     for name in names:
         spark.sql(f"DROP TABLE IF EXISTS `{name}`")
 
 
 def append_rows(df: DataFrame, table: str) -> None:
-    """S7: INSERT ... SELECT binding columns by name, not by position."""
+    """INSERT ... SELECT binding columns by name, not by position."""
     target = df.sparkSession.table(table)
     df.select(*target.columns).write.mode("append").saveAsTable(table)
 
 
 def create_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
-    """S8: a named view of an SQL query; each read looks up the tables that the query names anew."""
+    """A named view of an SQL query; each read looks up the tables that the query names anew."""
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {sql}")
     return spark.table(name)
 
 
 def materialize(df: DataFrame, root: str, label: str) -> DataFrame:
-    """S9: store ``df`` as a snapshot and return it as read back from storage.
+    """Store ``df`` as a snapshot and return it as read back from storage.
 
     Each refresh writes a complete new version and then publishes it, so the
     snapshot is replaced whole and a reader never sees a mix of versions.
@@ -122,7 +122,7 @@ def write_clustered(
     bloom_filter_columns: Sequence[str] = (),
     max_records_per_file: int = 5_000_000,
 ) -> None:
-    """S10: lay out a fact so key and partition filters read little data.
+    """Lay out a fact so key and partition filters read little data.
 
     Rows are range-partitioned on (partition column, keys), so a large
     partition value spreads over several tasks instead of one, then sorted by

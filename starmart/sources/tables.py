@@ -1,4 +1,4 @@
-"""Readers for the raw warehouse sources (S2: scan a table by name).
+"""Readers for the raw warehouse sources.
 
 A source folder holds one Parquet table per source, ``<folder>/<name>.parquet``
 (a single file or a folder of part files). Each is read with its declared
