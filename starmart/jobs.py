@@ -109,6 +109,10 @@ def seller_share_of_branch_job(spark: SparkSession, source_dir: str) -> DataFram
     return reports.seller_share_of_branch(receipt_star(spark, source_dir))
 
 
+def revenue_against_last_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.revenue_against_last_year(receipt_star(spark, source_dir))
+
+
 def revenue_by_customer_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.revenue_by_customer(receipt_star(spark, source_dir))
 
@@ -212,6 +216,12 @@ def cleanse_receipts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def suggest_article_recodes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unknown article numbers of the cleansed lines, each with the known number most likely meant."""
+    known = read_source(spark, source_dir, "article_master")
+    return cleanse.suggest_recodes(cleanse_receipts_job(spark, source_dir), known, "article_no")
+
+
 def article_price_list_job(spark: SparkSession, source_dir: str, article_no: int | None = None) -> DataFrame:
     """Every price one article sold at, with line count and units (default: the most frequent article)."""
     lines = _lines(spark, source_dir)
@@ -348,6 +358,10 @@ def receipt_cube_slice_job(spark: SparkSession, source_dir: str, branch: str | N
     return receipt_cube.slice_branch(star, branch if branch is not None else receipt_cube.first_branch(star))
 
 
+def receipt_cube_pivot_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return receipt_cube.pivot_page(receipt_star(spark, source_dir))
+
+
 def customer_members_quantity_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return receipt_cube.customer_members_quantity(receipt_star(spark, source_dir))
 
@@ -421,10 +435,51 @@ def materialize_sales_detail_job(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def write_clustered_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rewrite the fact partitioned by sale month and clustered by keys; return it as stored."""
+    """Rewrite the fact partitioned by sale month and clustered by keys, publish it and return it as stored."""
     star = receipt_star(spark, source_dir)
-    root = job_dir(spark, "fact_sales_clustered", source_tag(source_dir))
-    return clustered.write_clustered_fact(star, f"{root}/runs/{uuid.uuid4().hex}")
+    root = _clustered_root(spark, source_dir)
+    path = f"{root}/runs/{uuid.uuid4().hex}"
+    fact = clustered.write_clustered_fact(star, path)
+    publish(spark, root, path, star.path)
+    return fact
+
+
+def _clustered_root(spark: SparkSession, source_dir: str) -> str:
+    return job_dir(spark, "fact_sales_clustered", source_tag(source_dir))
+
+
+def clustered_star(spark: SparkSession, source_dir: str) -> Star:
+    """The newest star with its published clustered fact, which is written first where there is none."""
+    star, root = receipt_star(spark, source_dir), _clustered_root(spark, source_dir)
+    if current_version(spark, root, star.path) is None:
+        write_clustered_fact_job(spark, source_dir)
+    fact = clustered.read_clustered_fact(spark, current_version(spark, root, star.path))
+    return star.with_fact(clustered.as_star_fact(fact))
+
+
+def reports_on_clustered_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run eight sales reports on the original and on the clustered fact and compare their rows.
+
+    The run times are appended to the table report_seconds beside the clustered fact.
+    """
+    star = receipt_star(spark, source_dir)
+    article = reports.most_sold_article(star)
+    compared, seconds = clustered.compare_reports(
+        star,
+        clustered_star(spark, source_dir),
+        {
+            "revenue_by_branch_month": (reports.revenue_by_branch_month, "revenue"),
+            "revenue_cube_branch_month": (reports.revenue_cube_branch_month, "revenue"),
+            "first_branch_for_article": (lambda s: reports.first_branch_for_article(s, article), "quantity"),
+            "revenue_by_group": (reports.revenue_by_group, "revenue"),
+            "group_share_by_branch": (reports.group_share_by_branch, "share"),
+            "revenue_by_customer": (reports.revenue_by_customer, "revenue"),
+            "revenue_by_customer_day": (reports.revenue_by_customer_day, "revenue"),
+            "sale_customer_numbers": (reports.sale_customer_numbers, None),
+        },
+    )
+    write_table(seconds, f"{_clustered_root(spark, source_dir)}/report_seconds", mode="append")
+    return compared
 
 
 # Import of a fact exported as INSERT statements.
@@ -515,6 +570,11 @@ def web_sales_by_order_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return web_sales.by_order(fact)
 
 
+def products_bought_together_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    fact, _, _ = _web(spark, source_dir)
+    return web_sales.bought_together(fact)
+
+
 def web_sales_by_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
     fact, _, src = _web(spark, source_dir)
     flat = web_sales.flatten_product_snowflake(src.products, src.subcategories, src.categories)

@@ -188,3 +188,37 @@ def cleanse_receipts(
     out = apply_chains(out, "article_no", chains, "bad_article_no", "final_article_no")
     out = nullify_unknown_keys(out, "customer_no", customers, "customer_no")
     return repair_years(out, "sale_date")
+
+
+def suggest_recodes(lines: DataFrame, known: DataFrame, col: str) -> DataFrame:
+    """For each number in ``lines[col]`` that ``known[col]`` lacks, the known number most likely meant.
+
+    Candidates have as many digits and differ in one of them. Both sides emit
+    their number once per digit with that digit blanked, and meet where these
+    patterns are equal: at most ten known numbers share a pattern, so no
+    number is compared with all others. The candidate on the most lines wins,
+    ties go to the smaller number.
+    """
+    used = lines.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("line_count"))
+    used = stored_copy(used, new_run_dir(lines.sparkSession, "scratch", "used_numbers"))
+    known = known.select(col).where(F.col(col).isNotNull()).distinct()
+    unknown = used.join(known, col, "left_anti")
+
+    def blanked(numbers: DataFrame) -> DataFrame:
+        text = F.col(col).cast("string")
+        first = F.when(F.col(col) < 0, 2).otherwise(1)
+        places = F.explode(F.sequence(first, F.length(text))).alias("place")
+        return numbers.select("*", places).withColumn("pattern", F.overlay(text, F.lit("_"), F.col("place"), F.lit(1)))
+
+    candidates = blanked(known.join(used, col, "left")).select(
+        "pattern", F.col(col).alias("candidate"), F.coalesce("line_count", F.lit(0)).cast("bigint").alias("lines")
+    )
+    best = F.min(F.struct((-F.col("lines")).alias("minus_lines"), "candidate"))
+    found = blanked(unknown).join(candidates, "pattern").groupBy(col).agg(best.alias("best"), F.count(F.lit(1)).alias("n"))
+    return unknown.join(found, col, "left").select(
+        col,
+        "line_count",
+        F.col("best.candidate").alias(f"suggested_{col}"),
+        (-F.col("best.minus_lines")).alias("suggested_line_count"),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("candidates"),
+    )

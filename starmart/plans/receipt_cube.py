@@ -9,9 +9,10 @@ and averaged because the two published cubes disagree on its aggregator.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.scalar import round_half_up_ratio
 from starmart.plans.olap import (
     Cube,
     Dimension,
@@ -208,3 +209,55 @@ def merge_aggregates(agg: DataFrame) -> DataFrame:
         F.sum("price_count").cast("bigint").alias("price_count"),
         F.sum("fact_rows").cast("bigint").alias("fact_rows"),
     )
+
+
+def pivot_page(
+    star: Star, all_dates: str = "Alle Tage", all_articles: str = "Alle Artikel", all_sellers: str = "Alle Kunden"
+) -> DataFrame:
+    """Totals over the date, article and seller hierarchies at once, with named All members and display texts.
+
+    Levels count from 0 (All): year and month; article group; branch. The fact
+    is summed once to months, groups and branches; every combination of levels
+    comes from these sums. The total over everything is always there.
+    """
+    partial = star.fact_sales.groupBy("date_key", "group_key", "seller_key").agg(
+        F.sum("quantity").alias("quantity"), F.sum("price").alias("price"), F.count("price").alias("priced")
+    )
+    cells = (
+        partial.join(star.dim_date.select("date_key", "year", "month"), "date_key")
+        .join(star.dim_group.select("group_key", "group_code"), "group_key")
+        .join(star.dim_seller.select("seller_key", "branch"), "seller_key")
+    )
+    sums = [F.sum(c).alias(c) for c in ("quantity", "price", "priced")]
+    levels = {"year": F.grouping("year"), "month": F.grouping("month"), "group_code": F.grouping("group_code")}
+    levels["branch"] = F.grouping("branch")
+    path = list(levels)
+    sets = [
+        [*date, *group, *seller]
+        for date in ([], ["year"], ["year", "month"])
+        for group in ([], ["group_code"])
+        for seller in ([], ["branch"])
+    ]
+    below = cells.groupingSets([[F.col(c) for c in s] for s in sets if s], *path).agg(
+        *sums, *[(1 - g).alias(f"at_{c}") for c, g in levels.items()]
+    )
+    total = cells.agg(*sums, *[F.lit(0).alias(f"at_{c}") for c in path])
+    rows = below.unionByName(total, allowMissingColumns=True)
+
+    def member(level: str, name: Column | str, label: str) -> Column:
+        return F.when(F.col(f"at_{level}") == 0, F.lit(label)).otherwise(name)
+
+    month = F.when(F.col("at_month") == 1, F.concat_ws(".", "year", "month")).otherwise(F.col("year").cast("string"))
+    exact = round_half_up_ratio("price", "priced", digits=3, scale=2).cast("decimal(38,3)").cast("string")
+    return rows.select(
+        (F.col("at_year") + F.col("at_month")).cast("int").alias("date_level"),
+        member("year", month, all_dates).alias("date_member"),
+        F.col("at_group_code").cast("int").alias("article_level"),
+        member("group_code", F.col("group_code"), all_articles).alias("article_member"),
+        F.col("at_branch").cast("int").alias("seller_level"),
+        member("branch", F.col("branch"), all_sellers).alias("seller_member"),
+        F.col("quantity").cast("bigint").alias("quantity"),
+        F.try_divide(F.col("price").cast("double"), F.col("priced").cast("double")).alias("avg_price"),
+        F.col("quantity").cast("string").alias("quantity_text"),
+        F.regexp_replace(exact, r"\.?0+$", "").alias("avg_price_text"),
+    )

@@ -99,3 +99,26 @@ SELECT s.branch, d.year, d.month, CAST(count(DISTINCT f.customer_key) AS DOUBLE)
 FROM fact_sales f JOIN dim_seller s ON f.seller_key = s.seller_key JOIN dim_date d ON f.date_key = d.date_key
 GROUP BY s.branch, d.year, d.month
 """
+
+RECEIPT_CUBE_PIVOT_SQL = RECEIPT_STAR_CTES + """,
+x AS (
+    SELECT d.year, d.month, g.group_code, s.branch, f.quantity, f.price
+    FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key JOIN dim_group g ON f.group_key = g.group_key
+    JOIN dim_seller s ON f.seller_key = s.seller_key
+),
+cell AS (
+    SELECT 2 - grouping(year) - grouping(month) AS date_level, 1 - grouping(group_code) AS article_level,
+           1 - grouping(branch) AS seller_level, year, month, group_code, branch,
+           CAST(sum(quantity) AS BIGINT) AS quantity, CAST(sum(price) AS DOUBLE) / count(price) AS avg_price,
+           -- thousandths of the exact mean, halves away from zero
+           sign(sum(price)) * ((20 * CAST(abs(sum(price)) * 100 AS HUGEINT) + count(price)) // (2 * count(price))) AS thousandths
+    FROM x GROUP BY GROUPING SETS ((), (year), (year, month)), GROUPING SETS ((), (group_code)), GROUPING SETS ((), (branch))
+)
+SELECT CAST(date_level AS INTEGER),
+       CASE date_level WHEN 0 THEN 'Alle Tage' WHEN 1 THEN CAST(year AS VARCHAR) ELSE year || '.' || month END,
+       CAST(article_level AS INTEGER), CASE article_level WHEN 0 THEN 'Alle Artikel' ELSE group_code END,
+       CAST(seller_level AS INTEGER), CASE seller_level WHEN 0 THEN 'Alle Kunden' ELSE branch END,
+       quantity, avg_price, CAST(quantity AS VARCHAR),
+       regexp_replace(CAST(CAST(thousandths AS DECIMAL(18,0)) * 0.001 AS VARCHAR), '\\.?0+$', '')
+FROM cell
+"""

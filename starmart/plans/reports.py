@@ -17,10 +17,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.scalar import fill_null, line_total, month_label
+from starmart.functions.scalar import fill_null, line_total, month_label, round_half_up_ratio
 from starmart.operators.analytics import rank_by, share_of_total
 from starmart.operators.joins import JoinStep, join_chain, lookup
 from starmart.plans.star import Star, star_table_name
@@ -74,9 +74,13 @@ def revenue_cube_branch_month(star: Star) -> DataFrame:
             JoinStep(star.dim_date.select("date_key", "month"), ("date_key",), "right"),
         ],
     )
-    cubed = joined.cube("branch", "month").agg(
-        F.sum("revenue").cast(REVENUE_TYPE).alias("revenue"), F.grouping_id().alias("grouping_id")
+    revenue = F.sum("revenue").cast(REVENUE_TYPE).alias("revenue")
+    branch, month = F.col("branch"), F.col("month")
+    below = joined.groupingSets([[branch, month], [branch], [month]], branch, month).agg(
+        revenue, F.grouping_id().alias("grouping_id")
     )
+    # The grand total is a plain sum, so it is there for a star without dates too.
+    cubed = below.unionByName(joined.agg(revenue, F.lit(3).alias("grouping_id")), allowMissingColumns=True)
     return cubed.select(
         fill_null("branch", " ").alias("branch"), "month", F.col("grouping_id").cast("long"), "revenue"
     )
@@ -177,6 +181,29 @@ def seller_share_of_branch(star: Star) -> DataFrame:
     return share_of_total(rows, "revenue", whole, "revenue_share", digits=3, scale=2)
 
 
+def revenue_against_last_year(star: Star) -> DataFrame:
+    """Revenue per branch and month, its total since January, and its change against the same month a year before.
+
+    The windows run over the monthly sums, at most twelve rows a year and
+    branch. Months are matched by their number, so one without sales gives no
+    row and moves no comparison.
+    """
+    partial = fact_by(star, ["seller_key", "date_key"], revenue=revenue_expr())
+    named = partial.join(star.dim_seller.select("seller_key", "branch"), "seller_key").join(
+        star.dim_date.select("date_key", "year", "month"), "date_key"
+    )
+    months = named.groupBy("branch", "year", "month").agg(_resum("revenue", REVENUE_TYPE))
+    this_year = Window.partitionBy("branch", "year").orderBy("month")
+    year_before = Window.partitionBy("branch", "month").orderBy("year").rangeBetween(-1, -1)
+    compared = months.select(
+        "*",
+        F.sum("revenue").over(this_year).cast("decimal(37,2)").alias("year_to_date"),
+        F.first("revenue").over(year_before).alias("last_year_revenue"),
+    )
+    growth = F.col("revenue") - F.col("last_year_revenue")
+    return compared.withColumn("change", round_half_up_ratio(growth, "last_year_revenue", digits=3, scale=2))
+
+
 def revenue_by_customer(star: Star) -> DataFrame:
     """Revenue per customer over fact FULL JOIN customer; anonymous sales form one NULL row."""
     partial = fact_by(star, ["customer_key"], revenue=revenue_expr())

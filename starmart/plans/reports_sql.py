@@ -293,3 +293,35 @@ SELECT branch, seller_name, year, month, quantity, revenue,
        round(CAST(revenue AS DOUBLE) / nullif(all_revenue, 0), 3) AS revenue_share
 FROM whole
 """
+
+REVENUE_AGAINST_LAST_YEAR_SQL = RECEIPT_STAR_CTES + """,
+months AS (
+    SELECT s.branch, d.year, d.month, CAST(sum(f.quantity * f.price) AS DECIMAL(27,2)) AS revenue
+    FROM fact_sales f JOIN dim_seller s ON f.seller_key = s.seller_key JOIN dim_date d ON f.date_key = d.date_key
+    GROUP BY s.branch, d.year, d.month
+)
+SELECT m.branch, m.year, m.month, m.revenue,
+       CAST((SELECT sum(x.revenue) FROM months x
+             WHERE x.branch = m.branch AND x.year = m.year AND x.month <= m.month) AS DECIMAL(37,2)) AS year_to_date,
+       l.revenue AS last_year_revenue,
+       round(CAST(m.revenue - l.revenue AS DOUBLE) / nullif(CAST(l.revenue AS DOUBLE), 0), 3) AS change
+FROM months m LEFT JOIN months l ON l.branch = m.branch AND l.year = m.year - 1 AND l.month = m.month
+"""
+
+SUGGEST_ARTICLE_RECODES_SQL = RECEIPT_STAR_CTES + """,
+used AS (SELECT article_no, count(*) AS line_count FROM clean WHERE article_no IS NOT NULL GROUP BY article_no),
+candidate AS (
+    SELECT u.article_no, a.article_no AS other, coalesce(o.line_count, 0) AS lines,
+           row_number() OVER (PARTITION BY u.article_no ORDER BY coalesce(o.line_count, 0) DESC, a.article_no) AS place,
+           count(*) OVER (PARTITION BY u.article_no) AS candidates
+    FROM used u
+    JOIN dim_article a ON (a.article_no < 0) = (u.article_no < 0)
+     AND length(CAST(a.article_no AS VARCHAR)) = length(CAST(u.article_no AS VARCHAR))
+     AND hamming(CAST(a.article_no AS VARCHAR), CAST(u.article_no AS VARCHAR)) = 1
+    LEFT JOIN used o ON o.article_no = a.article_no
+)
+SELECT u.article_no, u.line_count, c.other AS suggested_article_no, c.lines AS suggested_line_count,
+       coalesce(c.candidates, 0) AS candidates
+FROM used u LEFT JOIN candidate c ON c.article_no = u.article_no AND c.place = 1
+WHERE u.article_no NOT IN (SELECT article_no FROM dim_article)
+"""

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from starmart.functions.scalar import date_to_key, key_to_date
 from starmart.operators.joins import lookup
 from starmart.plans.olap import Cube, Dimension, Hierarchy, Measure, cube_rollup, cube_totals
-from starmart.sources.sinks import publish, write_table
+from starmart.session import new_run_dir
+from starmart.sources.sinks import publish, stored_copy, write_table
 from starmart.sources.tables import read_source
 
 ORDER_LINE_KEY = ("order_number", "line_number")
@@ -237,6 +238,32 @@ def by_order(fact: DataFrame) -> DataFrame:
     )
 
 
+def bought_together(fact: DataFrame) -> DataFrame:
+    """Pairs of products found in one order: how often, and how much more often than by chance.
+
+    Each order is first cut to its distinct products, so repeated lines form
+    no pairs; the pairs of an order are then counted before the shuffle.
+    """
+    folder = new_run_dir(fact.sparkSession, "scratch", "baskets")
+    baskets = stored_copy(fact.select("order_number", "product_key").distinct(), f"{folder}/products")
+    all_orders = F.lit(float(baskets.select("order_number").distinct().count()))
+    one, other = (baskets.select("order_number", F.col("product_key").alias(c)) for c in ("product_a", "product_b"))
+    pairs = one.join(other, "order_number").where("product_a < product_b")
+    counted = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+    for side in ("a", "b"):
+        of_one = baskets.groupBy(F.col("product_key").alias(f"product_{side}")).agg(F.count(F.lit(1)).alias(f"orders_{side}"))
+        counted = counted.join(of_one, f"product_{side}")
+    return counted.select(
+        "product_a",
+        "product_b",
+        "orders",
+        (F.col("orders") / all_orders).alias("support"),
+        (F.col("orders") / F.col("orders_a")).alias("confidence_a_b"),
+        (F.col("orders") / F.col("orders_b")).alias("confidence_b_a"),
+        (F.col("orders") / all_orders / (F.col("orders_a") / all_orders * (F.col("orders_b") / all_orders))).alias("lift"),
+    )
+
+
 def by_category(fact: DataFrame, products_flat: DataFrame) -> DataFrame:
     """All > category > subcategory > product; products lacking parents sit under NULL members.
 

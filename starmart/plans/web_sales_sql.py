@@ -141,3 +141,17 @@ SELECT CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS date_key, full_date, da
        CAST(year(full_date) + CASE WHEN month(full_date) >= 7 THEN 1 ELSE 0 END AS INTEGER) AS fiscal_year
 FROM calendar
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = WEB_FACT_CTES + """,
+basket AS (SELECT DISTINCT order_number, product_key FROM fact),
+product AS (SELECT product_key, count(*) AS orders FROM basket GROUP BY product_key),
+pair AS (
+    SELECT a.product_key AS product_a, b.product_key AS product_b, count(*) AS orders
+    FROM basket a JOIN basket b ON a.order_number = b.order_number AND a.product_key < b.product_key
+    GROUP BY a.product_key, b.product_key
+),
+whole AS (SELECT CAST(count(DISTINCT order_number) AS DOUBLE) AS orders FROM fact)
+SELECT p.product_a, p.product_b, p.orders, p.orders / w.orders AS support, p.orders / a.orders AS confidence_a_b,
+       p.orders / b.orders AS confidence_b_a, (p.orders / w.orders) / ((a.orders / w.orders) * (b.orders / w.orders)) AS lift
+FROM pair p JOIN product a ON a.product_key = p.product_a JOIN product b ON b.product_key = p.product_b, whole w
+"""

@@ -85,6 +85,10 @@ CASES = {
     "web_sales_by_order": (jobs.web_sales_by_order_job, web_sales_sql.WEB_SALES_BY_ORDER_SQL),
     "web_sales_by_category": (jobs.web_sales_by_category_job, web_sales_sql.WEB_SALES_BY_CATEGORY_SQL),
     "web_sales_cube_totals": (jobs.web_sales_cube_totals_job, web_sales_sql.WEB_SALES_CUBE_TOTALS_SQL),
+    "revenue_against_last_year": (jobs.revenue_against_last_year_job, reports_sql.REVENUE_AGAINST_LAST_YEAR_SQL),
+    "suggest_article_recodes": (jobs.suggest_article_recodes_job, reports_sql.SUGGEST_ARTICLE_RECODES_SQL),
+    "receipt_cube_pivot": (jobs.receipt_cube_pivot_job, receipt_cube_sql.RECEIPT_CUBE_PIVOT_SQL),
+    "products_bought_together": (jobs.products_bought_together_job, web_sales_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "web_sales_by_last_name": (jobs.web_sales_by_last_name_job, web_sales_sql.WEB_SALES_BY_LAST_NAME_SQL),
 }
 
