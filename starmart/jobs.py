@@ -404,9 +404,11 @@ def receipt_cube_from_aggregate_job(spark: SparkSession, source_dir: str) -> Dat
     yet is it built first.
     """
     star = receipt_star(spark, source_dir)
-    path = current_version(spark, _aggregate_root(spark, source_dir), _aggregate_label(star))
-    stored = aggregates.read_aggregate(spark, path) if path else preaggregate_receipt_cube_job(spark, source_dir)
-    return receipt_cube.by_month_and_branch_from_aggregate(stored)
+    root, label = _aggregate_root(spark, source_dir), _aggregate_label(star)
+    if current_version(spark, root, label) is None:
+        preaggregate_receipt_cube_job(spark, source_dir)
+    months = aggregates.read_months(spark, current_version(spark, root, label))
+    return receipt_cube.by_month_and_branch_from_aggregate(months)
 
 
 def approx_distinct_customers_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:

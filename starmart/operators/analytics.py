@@ -74,7 +74,9 @@ def rank_by(
     map-side and the counts stored, the distinct values are cut into ranges at approximate
     quantiles, each range is ordered on its own, and the row count of all
     earlier ranges is added. No task ever holds more than one range of
-    distinct values, however skewed the value counts are.
+    distinct values, however skewed the value counts are. Values that hold
+    more than one in ``buckets`` rows, which are fewer than ``buckets``, get
+    their ranks by a broadcast, so their rows never meet in one task either.
     """
     parts = list(partition_by)
     spark = df.sparkSession
@@ -110,7 +112,11 @@ def rank_by(
     ranks = (
         tagged.join(offsets if parts else F.broadcast(offsets), [*parts, "__b"], "inner")
         .withColumn(rank_col, (F.lit(1) + F.col("__off") + F.coalesce(F.sum("__n").over(before), F.lit(0))).cast("int"))
-        .select(*[F.col(c).alias(f"__r_{c}") for c in [*parts, value]], rank_col)
+        .select(*[F.col(c).alias(f"__r_{c}") for c in [*parts, value]], rank_col, "__n")
     )
+    ranks = stored_copy(ranks, new_run_dir(spark, "scratch", "ranks"))
+    rows = counted.agg(F.sum("__n")).first()[0] or 0
+    common = F.broadcast(ranks.where(F.col("__n") * n > rows))
     cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__r_{c}")) for c in [*parts, value]])
-    return df.join(ranks, cond, "left").select(*df.columns, rank_col)
+    others = df.join(common, cond, "left_anti").join(ranks, cond, "left")
+    return df.join(common, cond).select(*df.columns, rank_col).union(others.select(*df.columns, rank_col))

@@ -1,9 +1,7 @@
 """Join helpers that keep the written join semantics and scale.
 
-* A stored dimension is broadcast only behind a row-count check (cheap on
-  Parquet); beyond the bound the join shuffles. Derived lookup tables are left
-  to Spark's planner, which broadcasts by size statistics under
-  ``spark.sql.autoBroadcastJoinThreshold``.
+* Lookup tables are left to Spark's planner, which broadcasts by size
+  statistics under ``spark.sql.autoBroadcastJoinThreshold``.
 * Left rows whose lookup key is NULL can never match, yet a hash shuffle sends
   all of them to one partition. Anonymous sales are a third of all lines, so
   such rows get a salt that spreads them instead.
@@ -40,12 +38,13 @@ def lookup(
 
     Rows of ``left`` with a NULL key part never match; they are given a salt so
     they spread over the shuffle instead of landing in one task. The salt
-    hashes the row together with the index of the task that holds it: a
+    hashes the keys together with the index of the task that holds the row: a
     retried task holds the same rows under the same index, so the salt is
-    stable, and identical copies held by different tasks still spread.
+    stable, identical copies held by different tasks still spread, and no
+    other column has to be read for it.
     ``how`` is 'left' or 'inner'. The key columns come from ``left``.
     """
-    spread = F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in left.columns])
+    spread = F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in keys])
     salt = F.when(_any_null(keys), F.pmod(spread, F.lit(salt_buckets)) + 1).otherwise(F.lit(0))
     salted = left.withColumn(_SALT, salt)
     # Always 0, but computed from the row: a literal 0 would be folded into a

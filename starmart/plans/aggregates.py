@@ -14,6 +14,10 @@ A refresh that stops after step 1 is completed by the next call, whatever batch
 that call brings (step 2 is a plain overwrite and can be repeated), so a later
 batch always merges into days that hold all earlier ones. A batch that is
 already done is skipped and can never count twice.
+
+Beside the days lie sums per month and branch, one folder per batch. They only
+add up, so a refresh writes its own batch's sums and touches no other, and a
+cube query by month reads a few rows instead of every day's folder.
 """
 
 from __future__ import annotations
@@ -69,9 +73,22 @@ def write_aggregate(agg: DataFrame, path: str) -> DataFrame:
     # Ranges are found by sampling, which would compute the aggregate a second time.
     rows = stored_copy(agg.select(*AGGREGATE_COLUMNS), f"{path}/_rows")
     _laid_out(rows).write.mode("overwrite").partitionBy("sale_date").parquet(f"{path}/data")
+    _write_months(rows, path, "first")
     return read_aggregate(agg.sparkSession, path)
 
 
+def _write_months(rows: DataFrame, path: str, batch_id: str) -> None:
+    """Store a batch's sums per month (as its first day) and branch; writing them again replaces them."""
+    coarse = {c: F.lit(None).cast(AGGREGATE_SCHEMA[c].dataType) for c in ("seller_name", "article_no", "customer_no")}
+    months = merge_aggregates(rows.withColumns({**coarse, "sale_date": F.trunc("sale_date", "month")}))
+    months.select(*AGGREGATE_COLUMNS).write.mode("overwrite").parquet(f"{path}/months/batch={batch_id}")
+
+
+def read_months(spark: SparkSession, path: str) -> DataFrame:
+    """The aggregate's sums per month and branch, in the aggregate's columns; one month may have several rows."""
+    return spark.read.schema(AGGREGATE_SCHEMA).parquet(f"{path}/months").select(*AGGREGATE_COLUMNS)
+
+
 def _laid_out(rows: DataFrame) -> DataFrame:
     """Range-partition rows on the whole grain, day first.
 
@@ -104,6 +121,7 @@ def _finish(spark: SparkSession, path: str, batch_id: str) -> None:
     rows = spark.read.schema(AGGREGATE_SCHEMA).parquet(f"{path}/_staged/{batch_id}").select(*AGGREGATE_COLUMNS)
     days = _laid_out(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     days.partitionBy("sale_date").parquet(f"{path}/data")
+    _write_months(spark.read.schema(AGGREGATE_SCHEMA).parquet(f"{path}/_fresh/{batch_id}"), path, batch_id)
     _log(spark, path, batch_id, "done")
 
 

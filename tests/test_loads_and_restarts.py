@@ -61,6 +61,8 @@ def test_a_batch_between_a_stop_and_its_retry_is_kept(spark, out_dir, monkeypatc
     for _ in range(2):
         stored = aggregates.refresh_aggregate(spark, out_dir, batch(10), "a")
     assert [r["quantity"] for r in stored.collect()] == [111]
+    months = aggregates.read_months(spark, out_dir).groupBy("sale_date", "branch").sum("quantity")
+    assert [tuple(r) for r in months.collect()] == [(dt.date(2021, 1, 1), "A", 111)]
 
 
 def test_a_refresh_reads_only_the_days_it_touches(spark, out_dir):

@@ -200,3 +200,26 @@ def test_share_of_total_spreads_a_hot_partition_over_join_tasks(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_rank_by_spreads_a_common_value_over_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    previous = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        same = spark.range(4000, numPartitions=8).select(F.lit(5).cast("long").alias("v"))
+        ranked = rank_by(same.unionByName(spark.createDataFrame([(9,), (1,)], "v long")), "v", buckets=4)
+        assert ranked.where("v = 5").select(F.spark_partition_id()).distinct().count() > 1
+        assert {tuple(r) for r in ranked.distinct().collect()} == {(9, 1), (5, 2), (1, 4002)}
+        assert ranked.count() == 4002
+    finally:
+        for name, value in previous.items():
+            spark.conf.set(name, value)
+
+
+def test_lookup_reads_only_the_columns_asked_for(spark, out_dir):
+    spark.range(5).selectExpr("id AS k", "id AS v", "id AS unused").write.parquet(f"{out_dir}/lines")
+    names = spark.createDataFrame([(1, "one")], "k long, name string")
+    found = joins.lookup(spark.read.parquet(f"{out_dir}/lines"), names, ["k"]).select("v", "name")
+    assert "unused" not in found._jdf.queryExecution().executedPlan().toString()
