@@ -1,10 +1,13 @@
 """The batch load splits staged lines into fact rows and quarantined lines, losing none."""
 
+import os
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators.integrity import LoadRejected
 from starmart.plans.star import ReceiptSources, load_receipt_star, read_quarantine
 
 
@@ -25,3 +28,11 @@ def test_fact_and_quarantine_account_for_every_staged_line(spark, data_dir, out_
     assert not rejected - staged, "every quarantined line is a staged line"
     for key in ("seller_key", "article_key", "group_key", "date_key"):
         assert star.fact_sales.where(F.col(key).isNull()).count() == 0
+
+
+def test_a_strict_load_with_repeated_keys_writes_nothing(spark, data_dir, out_dir):
+    sources = ReceiptSources.read(spark, f"{data_dir}/sf0.001")
+    customers = sources.customer_file
+    with pytest.raises(LoadRejected):
+        load_receipt_star(spark, replace(sources, customer_file=customers.union(customers)), out_dir, strict=True)
+    assert not os.path.exists(out_dir) or os.listdir(out_dir) == []
