@@ -47,6 +47,34 @@ class _Classes(dict):
         return found
 
 
+@dataclass
+class _Steps:
+    """Class sequences side by side: all first tokens, then all second ones, each time from the longest text on."""
+
+    classes: np.ndarray
+    texts: np.ndarray
+    """The text of each token."""
+    ends: np.ndarray
+    """Where each step ends."""
+
+    @classmethod
+    def of(cls, texts: list[np.ndarray]) -> _Steps:
+        sizes = np.array([len(t) for t in texts])
+        order = np.argsort(-sizes, kind="stable")
+        sizes = sizes[order]
+        ends = np.cumsum(np.searchsorted(-sizes, -np.arange(sizes[0]), side="left"))
+        begins = np.append(0, ends[:-1])
+        classes, owners = np.empty(ends[-1], dtype=np.int32), np.empty(ends[-1], dtype=np.int32)
+        for rank, (text, size) in enumerate(zip(order, sizes, strict=True)):
+            places = begins[:size] + rank
+            classes[places], owners[places] = texts[text], text
+        return cls(classes, owners, ends)
+
+    def slices(self) -> list[tuple[int, int]]:
+        ends = self.ends.tolist()
+        return list(zip([0, *ends[:-1]], ends, strict=True))
+
+
 @dataclass
 class HiddenMarkov:
     start: np.ndarray
@@ -66,47 +94,42 @@ class HiddenMarkov:
         move, emit = self.move / self.move.sum(axis=1, keepdims=True), self.emit / self.emit.sum(axis=0)
         return HiddenMarkov(self.start / self.start.sum(), move, emit)
 
-    def _forward(self, texts: list[np.ndarray], keep: bool) -> tuple[np.ndarray, list[tuple]]:
-        """Natural-log likelihoods of texts sorted from long to short; with ``keep``, also each step's figures."""
-        sizes = np.array([len(t) for t in texts])
-        flat, begins = np.concatenate(texts), np.cumsum(sizes) - sizes
-        active = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left")
-        total, steps, state = np.zeros(len(texts)), [], None
-        for t, n in enumerate(active):
-            seen = self.emit[flat[begins[:n] + t]]
-            state = (self.start if state is None else state[:n] @ self.move) * seen
-            scale = state.sum(axis=1, keepdims=True)
-            state /= scale
-            total[:n] += np.log(scale[:, 0])
-            if keep:
-                steps.append((begins[:n] + t, state, scale, seen))
-        return total, steps
+    def _forward(self, steps: _Steps, states: np.ndarray | None = None) -> np.ndarray:
+        """Each token's share in the likelihood; ``states`` takes the states' probabilities after each token."""
+        scales, emit, move, state = np.empty(len(steps.classes)), np.ascontiguousarray(self.emit.T), self.move.T, None
+        for begin, end in steps.slices():
+            state = self.start[:, None] if state is None else move @ state[:, : end - begin]
+            state = state * emit.take(steps.classes[begin:end], axis=1)
+            state /= state.sum(axis=0, out=scales[begin:end])
+            if states is not None:
+                states[:, begin:end] = state
+        return scales
 
     def log_likelihoods(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural-log likelihood of each class sequence (none may be empty)."""
-        order = np.argsort([-len(t) for t in texts], kind="stable")
-        result = np.empty(len(texts))
-        result[order] = self._forward([texts[i] for i in order], keep=False)[0]
-        return result
+        steps = _Steps.of(texts)
+        return np.bincount(steps.texts, weights=np.log(self._forward(steps)), minlength=len(texts))
 
     def expected_counts(self, texts: list[np.ndarray]) -> np.ndarray:
         """Expected starts, moves and emissions in class sequences, one after the other."""
-        texts = sorted(texts, key=len, reverse=True)
-        states = len(self.start)
-        steps = self._forward(texts, keep=True)[1]
-        share, moves = np.empty((sum(map(len, texts)), states)), np.zeros_like(self.move)
-        after = np.ones((0, states))
-        for t in range(len(steps) - 1, -1, -1):
-            places, state, scale, seen = steps[t]
-            after = np.vstack([after, np.ones((len(places) - len(after), states))])
-            share[places] = state * after
+        steps = _Steps.of(texts)
+        share, moves = np.empty((len(self.start), len(steps.classes))), np.zeros_like(self.move)
+        scales = self._forward(steps, share)
+        emit, after = np.ascontiguousarray(self.emit.T), np.ones((len(self.start), len(texts)))
+        slices = steps.slices()
+        for t in range(len(slices) - 1, -1, -1):
+            begin, end = slices[t]
+            n = end - begin
+            share[:, begin:end] *= after[:, :n]
             if t:
-                ahead = seen * after / scale
-                moves += steps[t - 1][1][: len(places)].T @ ahead
-                after = ahead @ self.move.T
-        flat = np.concatenate(texts)
-        emits = np.array([np.bincount(flat, weights=share[:, s], minlength=CLASSES + 1) for s in range(states)]).T
-        return np.concatenate([share[steps[0][0]].sum(axis=0), (moves * self.move).ravel(), emits.ravel()])
+                ahead = emit.take(steps.classes[begin:end], axis=1)
+                ahead *= after[:, :n]
+                ahead /= scales[begin:end]
+                before = slices[t - 1][0]
+                moves += share[:, before : before + n] @ ahead.T
+                after[:, :n] = self.move @ ahead
+        emits = np.array([np.bincount(steps.classes, weights=row, minlength=CLASSES + 1) for row in share]).T
+        return np.concatenate([share[:, : len(texts)].sum(axis=1), (moves * self.move).ravel(), emits.ravel()])
 
     def learned(self, counts: np.ndarray) -> HiddenMarkov:
         """The model of expected counts, with a little added to each so that nothing is impossible."""
@@ -115,18 +138,30 @@ class HiddenMarkov:
         return HiddenMarkov(start, move.reshape(n, n), emit.reshape(CLASSES + 1, n))._scaled()
 
 
-def _trained(texts: DataFrame, model: HiddenMarkov) -> HiddenMarkov:
-    """One Baum-Welch step over all rows of ``texts``; one row per parameter comes back."""
+def _sequences(texts: DataFrame) -> DataFrame:
+    """The class sequence of each text, as the bytes of 16-bit numbers."""
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes = _Classes()
+        for part in chunks((batch.column(0) for batch in batches), _CHUNK):
+            found = [_sequence(spaced_words(text), classes).astype(np.int16).tobytes() for text in part]
+            yield pa.RecordBatch.from_pydict({"classes": pa.array(found, type=pa.binary())})
+
+    return texts.select("text").mapInArrow(convert, "classes binary")
+
+
+def _trained(sequences: DataFrame, model: HiddenMarkov) -> HiddenMarkov:
+    """One Baum-Welch step over all rows of ``sequences``; one row per parameter comes back."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, total = _Classes(), 0.0
-        for part in chunks((batch.column(0) for batch in batches), _CHUNK // 2):
+        total = 0.0
+        for part in chunks((batch.column(0) for batch in batches), _CHUNK // 3):
             if part:
-                total += model.expected_counts([_sequence(spaced_words(text), classes) for text in part])
+                total += model.expected_counts([np.frombuffer(classes, dtype=np.int16) for classes in part])
         if not isinstance(total, float):
             yield pa.RecordBatch.from_pydict({"cell": np.arange(len(total), dtype=np.int32), "value": total})
 
-    cells = texts.select("text").mapInArrow(count, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value"))
+    cells = sequences.mapInArrow(count, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value"))
     counts = np.zeros(len(model.start) + model.move.size + model.emit.size)
     for row in cells.collect():
         counts[row["cell"]] = row["value"]
@@ -160,13 +195,12 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return counted.groupBy("word", "class").agg(F.sum("n").alias("n"))
 
 
-def language_model_scores(docs: DataFrame, states: int = 6, first_steps: int = 4, first_texts: int = 2000) -> DataFrame:
+def language_model_scores(docs: DataFrame, states: int = 6, first_steps: int = 4) -> DataFrame:
     """Score every text by a model learned from the rows where ``learn`` is true.
 
-    ``docs`` has doc_id, text and learn (NULL: false). The model starts from
-    ``first_steps`` training steps on about ``first_texts`` texts and then
-    takes one over all texts to learn from. Tokens are a text's words and
-    its end, so a NULL or empty text has one. Returns one row per row of
+    ``docs`` has doc_id, text and learn (NULL: false). The model takes
+    ``first_steps`` training steps and a last one, each over all texts to
+    learn from. Tokens are a text's words and its end, so a NULL or empty text has one. Returns one row per row of
     ``docs``: doc_id, n_tokens, n_known (tokens seen in learning),
     train_tokens, unigram_score and score, both log10 probabilities.
     """
@@ -185,11 +219,9 @@ def language_model_scores(docs: DataFrame, states: int = 6, first_steps: int = 4
 
     model = HiddenMarkov.guess(states)
     if ends:
-        some = F.pmod(F.xxhash64("doc_id"), F.lit(ends)) < first_texts
-        first = stored_copy(train.where(some), f"{folder}/first")
-        for _ in range(first_steps):
-            model = _trained(first, model)
-        model = _trained(train, model)
+        sequences = stored_copy(_sequences(train), f"{folder}/sequences")
+        for _ in range(first_steps + 1):
+            model = _trained(sequences, model)
 
     head = words.where(F.col("n") * HEAD >= train_tokens).select("word", "n").toArrow()
     scored = stored_copy(

@@ -64,3 +64,24 @@ def test_nothing_to_learn_from(spark):
     row = language_model_scores(docs).first()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.unigram_score) == (3, 0, 0, 0.0)
     assert language_model_scores(docs.where("false")).collect() == []
+
+
+def test_every_step_learns_from_all_texts(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(["red", "blue", "runs", "sits", "and"], k=rng.randrange(1, 6))) for _ in range(6000)]
+    docs = spark.createDataFrame([(i, t, True) for i, t in enumerate(texts)], "doc_id long, text string, learn boolean")
+    got = {r.doc_id: r.score - r.unigram_score for r in language_model_scores(docs).where("doc_id < 20").collect()}
+
+    sequences = [np.array([*(hidden_markov.word_class(w.encode()) for w in t.split()), CLASSES]) for t in texts]
+    model = HiddenMarkov.guess(6)
+    for _ in range(5):
+        model = model.learned(model.expected_counts(sequences))
+    seen = Counter(w for t in texts for w in t.split())
+    smoothed = np.ones(CLASSES + 1)
+    for word, n in seen.items():
+        smoothed[hidden_markov.word_class(word.encode())] += n + 1
+    smoothed[CLASSES] = len(texts) + 1
+    base = seen.total() + len(texts) + len(seen) + 2
+    chains = model.log_likelihoods(sequences[:20]) / math.log(10)
+    for i, chain in enumerate(chains):
+        assert math.isclose(got[i], chain + np.log10(base / smoothed[sequences[i]]).sum(), rel_tol=1e-6)
