@@ -5,7 +5,8 @@ words. Streaming a text through it gives, at every word, the longest run of
 words ending there that occurs in any template (its matching statistics). A
 phrase is found where the automaton reaches it whole; a notice is found where
 long runs chain, in order and with small gaps, into a span that covers most of
-its template, so edited and re-wrapped notices are still recognised.
+its template, so edited and re-wrapped notices are still recognised. The words
+that tell a licence from its variants have to be there as well.
 """
 
 from __future__ import annotations
@@ -25,6 +26,11 @@ PHRASES = {
 
 #: Standard notices by which works name their licence.
 NOTICES = {
+    "agpl-notice": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation"
+    ),
+    "apache-1.1": "Licensed under the Apache License, Version 1.1",
     "apache-2.0": "Licensed under the Apache License, Version 2.0",
     "apache-2.0-notice": (
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
@@ -37,6 +43,23 @@ NOTICES = {
     ),
     "cc-by-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0",
+    "cc-by-nc-4.0-notice": (
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"
+    ),
+    "cc-by-nc-nd-4.0": (
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"
+    ),
+    "cc-by-nc-sa-4.0": (
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"
+    ),
+    "cc-by-nd-4.0": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    "cc-by-sa-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "cc-by-4.0-short": "Licensed under CC BY 4.0",
+    "cc-by-nc-nd-4.0-short": "Licensed under CC BY-NC-ND 4.0",
+    "cc-by-nc-sa-4.0-short": "Licensed under CC BY-NC-SA 4.0",
+    "cc-by-nd-4.0-short": "Licensed under CC BY-ND 4.0",
+    "cc-by-sa-4.0-short": "Licensed under CC BY-SA 4.0",
+    "gpl-2.0": "This work is licensed under the GNU General Public License, version 2",
     "gpl-3.0": "This work is licensed under the GNU General Public License, version 3",
     "gpl-notice": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
@@ -46,6 +69,10 @@ NOTICES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted"
     ),
+    "lgpl-notice": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation"
+    ),
     "mit": "Released under the MIT License",
     "mit-notice": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -55,6 +82,30 @@ NOTICES = {
     "unlicense": "This is free and unencumbered software released into the public domain",
 }
 
+#: Words that tell a notice from those of similar licences. One of them has to stand in or near its span.
+MARKS = {
+    "agpl-notice": ("gnu affero general",),
+    "apache-1.1": ("version 1 1", "v1 1"),
+    "apache-2.0": ("version 2", "v2", "v 2"),
+    "cc-by-4.0": ("attribution 4 0",),
+    "cc-by-nc-4.0": ("by nc 4 0",),
+    "cc-by-nc-4.0-notice": ("attribution noncommercial 4 0",),
+    "cc-by-nc-nd-4.0": ("noncommercial noderivatives 4 0",),
+    "cc-by-nc-sa-4.0": ("noncommercial sharealike 4 0",),
+    "cc-by-nd-4.0": ("attribution noderivatives 4 0",),
+    "cc-by-sa-4.0": ("attribution sharealike 4 0",),
+    "cc-by-4.0-short": ("by 4 0",),
+    "cc-by-nc-nd-4.0-short": ("by nc nd 4 0",),
+    "cc-by-nc-sa-4.0-short": ("by nc sa 4 0",),
+    "cc-by-nd-4.0-short": ("by nd 4 0",),
+    "cc-by-sa-4.0-short": ("by sa 4 0",),
+    "gpl-2.0": ("version 2", "v2", "v 2"),
+    "gpl-3.0": ("version 3", "v3", "v 3"),
+    "gpl-notice": ("gnu general",),
+    "lgpl-notice": ("gnu lesser general",),
+    "mpl-2.0": ("version 2", "v2", "v 2"),
+}
+
 RESULT = (
     "n_words long, n_phrases long, first_word long, last_word long, phrase_labels array<string>, "
     "labels array<string>, score double, spans array<struct<label: string, start: long, end: long, covered: double>>"
@@ -125,6 +176,7 @@ class LicenseScanner:
 
     phrases: dict[str, str] = field(default_factory=lambda: PHRASES)
     notices: dict[str, str] = field(default_factory=lambda: NOTICES)
+    marks: dict[str, tuple[str, ...]] = field(default_factory=lambda: MARKS)
     run: int = 4
     gap: int = 8
     cover: float = 0.7
@@ -151,7 +203,7 @@ class LicenseScanner:
     def scan(self, text: str) -> tuple:
         words = alphanumeric_words(text)
         phrases, runs = self._matches(words)
-        spans = self._chained(runs)
+        spans = self._chained(runs, words)
         starts = [start for start, _ in phrases]
         found = {label for _, label in phrases}
         score = 1.0 if found else max((s[3] for s in spans), default=0.0)
@@ -189,7 +241,7 @@ class LicenseScanner:
             runs.append((len(words), size, state))
         return phrases, runs
 
-    def _chained(self, runs: list[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
+    def _chained(self, runs: list[tuple[int, int, int]], words: list[bytes]) -> list[tuple[str, int, int, float]]:
         """Spans (label, start, end, covered share) of runs that follow each other in a text and in one template."""
         open_chains: dict[str, list[_Chain]] = defaultdict(list)
         closed: list[tuple[str, _Chain]] = []
@@ -212,10 +264,16 @@ class LicenseScanner:
         for name, chain in sorted(closed, key=lambda c: (c[0], -c[1].covered, c[1].start)):
             share = chain.covered / self.sizes[name]
             label = name.partition(":")[2]
-            if share >= self.cover and not any(s[0] == label and s[1] < chain.end and chain.start < s[2] for s in spans):
+            if share < self.cover or any(s[0] == label and s[1] < chain.end and chain.start < s[2] for s in spans):
+                continue
+            if self._marked(label, words[max(chain.start - self.gap, 0) : chain.end + self.gap]):
                 spans.append((label, chain.start, chain.end, share))
         return sorted(spans, key=lambda s: (s[1], s[0]))
 
+    def _marked(self, label: str, words: list[bytes]) -> bool:
+        text = f" {b' '.join(words).decode()} "
+        return label not in self.marks or any(f" {mark} " in text for mark in self.marks[label])
+
 
 def license_matches(text: Column | str, **settings) -> Column:
     """Licence phrases and notices of a text column, as a struct.

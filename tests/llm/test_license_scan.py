@@ -45,6 +45,22 @@ def test_every_notice_is_found_whole_and_slightly_edited(scanner):
     assert 0.7 <= spans[0][3] < 1
 
 
+def test_variants_of_a_licence_are_told_apart(scanner):
+    work = "This work is licensed under"
+    expected = {
+        f"{work} the GNU General Public License, version 2": ["gpl-2.0"],
+        f"{work} the GNU General Public License (GPL), version 3": ["gpl-3.0"],
+        "Licensed under the Apache License, Version 1.1": ["apache-1.1"],
+        "Licensed under the Apache License, Version 2.0": ["apache-2.0"],
+        f"{work} a Creative Commons Attribution 4.0 International License": ["cc-by-4.0"],
+        f"{work} a Creative Commons Attribution-NonCommercial 4.0 International License": ["cc-by-nc-4.0-notice"],
+        f"{work} a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": ["cc-by-nc-sa-4.0"],
+        "Licensed under CC BY-NC-SA 4.0": ["cc-by-nc-sa-4.0-short"],
+        NOTICES["lgpl-notice"]: ["lgpl-notice"],
+    }
+    assert {text: [s[0] for s in scanner.scan(text)[7]] for text in expected} == expected
+
+
 def test_ordinary_text_has_no_licence(scanner):
     assert scanner.scan("the license was released under the terms of all the public")[5] == []
 
