@@ -2,26 +2,32 @@
 
 A record's layout is told by the nested fields it has: their paths are hashed,
 and the hash selects the mapping that says which fields hold the roles and
-texts of its turns. Fields that no mapping reads don't matter.
+texts of its turns. Other fields don't matter, even if another layout reads
+them: where a record has the fields of several layouts, the first of
+``LAYOUTS`` counts.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: For each layout, the turns it gives: (role, path of the text), or for a list of turns (path, role field, text field).
+#: Lists of turns come first, as they hold whole conversations, then layouts of more fields before those of fewer.
 LAYOUTS: dict[tuple[str, ...], list[tuple[str, ...]]] = {
-    ("$.role", "$.text"): [("$", "role", "text")],
-    ("$.role", "$.content"): [("$", "role", "content")],
     ("$.messages[0].content", "$.messages[0].role"): [("$.messages", "role", "content")],
     ("$.conversations[0].from", "$.conversations[0].value"): [("$.conversations", "from", "value")],
-    ("$.prompt", "$.response"): [("user", "$.prompt"), ("assistant", "$.response")],
-    ("$.completion", "$.prompt"): [("user", "$.prompt"), ("assistant", "$.completion")],
-    ("$.instruction", "$.output"): [("user", "$.instruction"), ("assistant", "$.output")],
     ("$.input", "$.instruction", "$.output"): [
         ("system", "$.instruction"), ("user", "$.input"), ("assistant", "$.output"),
     ],
+    ("$.instruction", "$.output"): [("user", "$.instruction"), ("assistant", "$.output")],
+    ("$.prompt", "$.response"): [("user", "$.prompt"), ("assistant", "$.response")],
+    ("$.completion", "$.prompt"): [("user", "$.prompt"), ("assistant", "$.completion")],
+    ("$.role", "$.text"): [("$", "role", "text")],
+    ("$.role", "$.content"): [("$", "role", "content")],
 }
 
 _ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant"}
@@ -29,10 +35,13 @@ _BEGIN, _MIDDLE, _END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 
 
 def layout(record: Column) -> Column:
-    """Hash of the paths, among those that a mapping knows, that a VARIANT record has."""
-    paths = sorted({path for layout_paths in LAYOUTS for path in layout_paths})
-    there = [F.when(F.try_variant_get(record, path, "variant").isNotNull(), F.lit(path)) for path in paths]
-    return F.xxhash64(F.concat_ws(" ", *there))
+    """Hash of the paths of the first layout that a VARIANT record has whole; NULL if it has none."""
+    found = None
+    for paths in LAYOUTS:
+        there = reduce(and_, [F.try_variant_get(record, path, "variant").isNotNull() for path in paths])
+        name = F.xxhash64(F.lit(" ".join(sorted(paths))))
+        found = F.when(there, name) if found is None else found.when(there, name)
+    return found
 
 
 def turns(record: Column) -> Column:
@@ -73,16 +82,17 @@ def unescaped(text: Column) -> Column:
 
 
 def formatted_chats(records: DataFrame) -> DataFrame:
-    """One training text per conversation: conv_id, formatted, and loss (array of start and end).
+    """One training text per conversation: conv_id, formatted, loss (array of start and end) and n_unknown.
 
     ``records`` has conv_id, turn (order of records within a conversation)
     and record (VARIANT) of any known layout; other columns are ignored. Equal
     ``turn`` values are ordered by role and text; repeated records are
     repeated turns; NULL ids form one conversation. ``loss`` covers the texts
     of assistant turns, in code points of ``formatted``, ends exclusive.
-    Records of unknown layouts give no turns.
+    Records of unknown layouts give no turns; ``n_unknown`` counts them, and a
+    conversation of nothing else has an empty text.
     """
-    parts = records.select("conv_id", "turn", F.posexplode(turns(F.col("record"))).alias("step", "t"))
+    parts = records.select("conv_id", "turn", F.posexplode_outer(turns(F.col("record"))).alias("step", "t"))
     head = F.concat(F.lit(_BEGIN), escaped(F.col("t.role")), F.lit(_MIDDLE))
     parts = parts.select("conv_id", "turn", "step", "t.role", "t.text", head.alias("head"), escaped(F.col("t.text")).alias("body"))
     size = F.length("head") + F.length("body") + len(_END)
@@ -95,11 +105,15 @@ def formatted_chats(records: DataFrame) -> DataFrame:
         (F.col("role") == "assistant").alias("learn"),
         F.struct((F.col("end") - F.length("body")).alias("start"), "end").alias("span"),
     )
-    chats = parts.groupBy("conv_id").agg(F.array_sort(F.collect_list(piece)).alias("pieces"))
+    known = F.col("step").isNotNull()
+    chats = parts.groupBy("conv_id").agg(
+        F.array_sort(F.collect_list(F.when(known, piece))).alias("pieces"), F.count_if(~known).alias("n_unknown")
+    )
     return chats.select(
         "conv_id",
         F.array_join(F.transform("pieces", lambda p: p["piece"]), "").alias("formatted"),
         F.transform(F.filter("pieces", lambda p: p["learn"]), lambda p: p["span"]).alias("loss"),
+        "n_unknown",
     )
 
 

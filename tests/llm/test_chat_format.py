@@ -27,7 +27,23 @@ def test_layouts_give_the_same_turns(spark):
     rows = spark.createDataFrame([(i, 0, json.dumps(r)) for i, r in enumerate(records)], "conv_id int, turn int, j string")
     chats = formatted_chats(rows.withColumn("record", F.parse_json("j")))
     got = {r.conv_id: [tuple(t) for t in r.t] for r in chats.select("conv_id", turns_read_back(F.col("formatted")).alias("t")).collect()}
-    assert got == {i: [("user", "q"), ("assistant", "a")] for i in range(4)}
+    assert got == {i: [("user", "q"), ("assistant", "a")] for i in range(4)} | {4: []}
+    assert {r.conv_id: r.n_unknown for r in chats.collect()} == {0: 0, 1: 0, 2: 0, 3: 0, 4: 1}
+
+
+def test_fields_of_other_layouts_do_not_hide_turns(spark):
+    said = [{"role": "user", "content": "q"}, {"role": "assistant", "content": "a"}]
+    records = [
+        (0, {"instruction": "q", "output": "a", "text": "q a"}),
+        (1, {"messages": said, "prompt": "q"}),
+        (2, {"prompt": "q", "response": "a", "completion": "b", "role": "x"}),
+        (3, {"unknown": 1}),
+        (3, {"messages": said, "text": "t"}),
+    ]
+    rows = spark.createDataFrame([(c, i, json.dumps(r)) for i, (c, r) in enumerate(records)], "conv_id int, turn int, j string")
+    chats = formatted_chats(rows.withColumn("record", F.parse_json("j"))).withColumn("t", turns_read_back(F.col("formatted")))
+    got = {r.conv_id: ([tuple(t) for t in r.t], r.n_unknown) for r in chats.collect()}
+    assert got == {i: ([("user", "q"), ("assistant", "a")], int(i == 3)) for i in range(4)}
 
 
 def test_digests_of_odd_rows(spark):
