@@ -60,7 +60,10 @@ def steps_of_chance(candidate: str) -> int:
     if len(alphabet) == 16:
         value = value.lower()
     n = len(value)
-    places = np.array([alphabet.index(c) for c in value])
+    codes = np.frombuffer(value.encode(), dtype=np.uint8)
+    place_of = np.zeros(128, dtype=np.int64)
+    place_of[list(alphabet.encode())] = range(len(alphabet))
+    places = place_of[codes]
     cells = np.bincount(places * _CELLS // len(alphabet), minlength=_CELLS)
     if (cells**2).sum() * _CELLS / n - n > _UNEVEN:
         return 0
@@ -68,13 +71,13 @@ def steps_of_chance(candidate: str) -> int:
     correlation = (spread[1:] * spread[:-1]).sum() / max((spread**2).sum(), 1e-9)
     if abs(correlation * n + 1) / math.sqrt(n) > _CORRELATED:
         return 0
-    kinds = ["0" if c.isdigit() else "a" if c.islower() else "A" for c in value if c not in "+/"]
-    changes, pairs = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False)), max(len(kinds) - 1, 0)
-    logs = (
-        math.lgamma(pairs + 1) - math.lgamma(k + 1) - math.lgamma(pairs - k + 1) + k * math.log(p) + (pairs - k) * math.log1p(-p)
-        for k in range(changes, pairs + 1)
-    )
-    chance = sum(map(math.exp, logs))
+    signs = codes[(codes != ord("+")) & (codes != ord("/"))]
+    kinds = np.searchsorted([ord("A"), ord("a")], signs, side="right")
+    changes, pairs = np.count_nonzero(kinds[1:] != kinds[:-1]), max(len(kinds) - 1, 0)
+    factorials = np.append(0.0, np.cumsum(np.log(np.arange(1, pairs + 1))))
+    k = np.arange(changes, pairs + 1)
+    logs = factorials[pairs] - factorials[k] - factorials[pairs - k] + k * math.log(p) + (pairs - k) * math.log1p(-p)
+    chance = float(np.exp(logs).sum())
     return min(_MOST_STEPS, int(-_STEPS * math.log10(max(chance, 1e-300))))
 
 
@@ -94,8 +97,7 @@ class SecretScanner:
         """Random-looking runs, found secrets or not."""
         found = []
         for m in _CANDIDATE.finditer(text):
-            # A hash of any length is as good as its first 4,096 characters to tell it from names.
-            steps = steps_of_chance(m[0][:4096])
+            steps = steps_of_chance(m[0])
             found.append(("random", m.start(), m.start(), m.end(), sum(len(m[0]) >= n for n in _LENGTHS), steps))
         return found
 
