@@ -5,6 +5,9 @@
 * Left rows whose lookup key is NULL can never match, yet a hash shuffle sends
   all of them to one partition. Anonymous sales are a third of all lines, so
   such rows get a salt that spreads them instead.
+* A key that holds a large share of the left rows would send them all to one
+  task of a shuffled join. ``common_keys`` finds such keys in one pass, and
+  ``lookup`` spreads their rows and repeats the few lookup rows they need.
 * Outer join chains fold in the order written (right joins, full joins, mixed),
   because the order decides which unmatched members survive.
 """
@@ -27,12 +30,26 @@ def _any_null(cols: Sequence[str]) -> Column:
     return cond
 
 
+def common_keys(df: DataFrame, keys: Sequence[str], share: float = 1 / 256) -> list[int]:
+    """Hashes of the ``keys`` that hold more than ``share`` of the rows of ``df``; fewer than 1 / ``share``.
+
+    One pass with a frequent-items sketch of fixed size, so nothing is
+    shuffled but one sketch per task. A key close to the share may be listed
+    or not; where it is listed does not change what a join returns.
+    """
+    tracked = int(16 / share)
+    sketch = F.expr(f"approx_top_k(tag, {int(1 / share)}, {tracked})")
+    found = df.select(F.xxhash64(*keys).alias("tag")).agg(sketch.alias("top"), F.count(F.lit(1)).alias("n")).first()
+    return [item["item"] for item in found["top"] or [] if item["count"] > found["n"] * share]
+
+
 def lookup(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
     how: str = "left",
     salt_buckets: int = 512,
+    common: Sequence[int] = (),
 ) -> DataFrame:
     """``left`` joined to ``right`` on equal ``keys`` (same names on both sides).
 
@@ -43,10 +60,18 @@ def lookup(
     stable, identical copies held by different tasks still spread, and no
     other column has to be read for it.
     ``how`` is 'left' or 'inner'. The key columns come from ``left``.
+
+    Rows with a key in ``common`` (see ``common_keys``) get the same salt, and
+    the rows of ``right`` with such a key are repeated for each of its values.
     """
     spread = F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in keys])
-    salt = F.when(_any_null(keys), F.pmod(spread, F.lit(salt_buckets)) + 1).otherwise(F.lit(0))
+    is_common = F.xxhash64(*keys).isin(list(common)) if common else F.lit(False)
+    salt = F.when(_any_null(keys) | is_common, F.pmod(spread, F.lit(salt_buckets)) + 1).otherwise(F.lit(0))
     salted = left.withColumn(_SALT, salt)
+    if common:
+        every = F.sequence(F.lit(1).cast("long"), F.lit(salt_buckets).cast("long"))
+        salts = F.when(is_common, every).otherwise(F.array(F.lit(0).cast("long")))
+        return salted.join(right.withColumn(_SALT, F.explode(salts)), [*keys, _SALT], how).drop(_SALT)
     # Always 0, but computed from the row: a literal 0 would be folded into a
     # join filter and the shuffle would then partition on the key alone.
     keyed = right.withColumn(_SALT, F.pmod(F.xxhash64(*[F.col(c) for c in keys]), F.lit(1)))
