@@ -16,6 +16,8 @@ from starmart.llm.repetition import repetition_verdict
 from starmart.llm.secret_scan import fit_secret_scanner, secret_spans
 from starmart.llm.simhash import near_duplicates
 from starmart.llm.token_totals import commit_batch, token_totals
+from starmart.llm.vector_duplicates import vector_duplicates
+from starmart.llm.whitening import whitened_vectors
 from starmart.session import new_run_dir
 
 
@@ -137,3 +139,14 @@ def document_token_totals(spark: SparkSession, folder: str) -> DataFrame:
     totals = new_run_dir(spark, "token_totals")
     commit_batch(changes, totals, "documents")
     return token_totals(spark, totals)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of vectors with the same label and a cosine of at least 0.98."""
+    return vector_duplicates(spark.read.parquet(f"{folder}/embeddings.parquet"), min_cosine=0.98)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight main components of every vector, whitened; a deviation beyond 64 bits is NULL."""
+    found = whitened_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), components=8)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
