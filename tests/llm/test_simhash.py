@@ -59,7 +59,7 @@ def test_odd_rows_and_one_row_of_each_group(spark):
     rows = [
         (5, long, "a"), (3, long + " ", "b"), (3, long + " ", "b"), (4, None, None), (7, "", None), (None, "x y z", "n"),
         (None, "x y z", "n"), (9, "other words here", "c"), (9, "same id but other text", "c"),
-    ]
+    ]
     docs = spark.createDataFrame(rows, "doc_id long, text string, fingerprint string")
     groups = near_duplicates(docs).collect()
     assert len(groups) == len(rows)
@@ -68,5 +68,5 @@ def test_odd_rows_and_one_row_of_each_group(spark):
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [
         (0, "x y z"), (3, long + " "), (4, ""), (9, "other words here"), (9, "same id but other text"),
-    ]
+    ]
     assert without_near_duplicates(docs.where("false")).collect() == []
