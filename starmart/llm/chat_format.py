@@ -28,7 +28,7 @@ LAYOUTS: dict[tuple[str, ...], list[tuple[str, ...]]] = {
     ("$.completion", "$.prompt"): [("user", "$.prompt"), ("assistant", "$.completion")],
     ("$.role", "$.text"): [("$", "role", "text")],
     ("$.role", "$.content"): [("$", "role", "content")],
-}
+}
 
 _ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant"}
 _BEGIN, _MIDDLE, _END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"

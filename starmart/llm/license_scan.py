@@ -210,7 +210,7 @@ class LicenseScanner:
         return (
             len(words), len(phrases), min(starts, default=None), max(starts, default=None), sorted(found),
             sorted(found | {s[0] for s in spans}), score, spans,
-        )
+        )
 
     def _matches(self, words: list[bytes]) -> tuple[list[tuple[int, str]], list[tuple[int, int, int]]]:
         """Phrases as (start, label), and the longest runs as (end, words, state)."""
