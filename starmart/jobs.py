@@ -21,14 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import cleanse, integrity
-from starmart.plans import aggregates, clustered, dimensions, estimates, receipt_cube, reports, web_sales
+from starmart.plans import aggregates, clustered, dimensions, estimates, receipt_cube, reports, star_dump, web_sales
+from starmart.plans.catalog import CATALOG_TABLES, catalog_columns, rebuild_catalog_star
 from starmart.plans.star import ReceiptSources, Star, key_lines, load_receipt_star, name_star_tables, star_rows
-from starmart.session import job_dir, source_tag
-from starmart.sources.sinks import create_view, current_version, materialize, publish, write_table
+from starmart.session import job_dir, new_run_dir, source_tag
+from starmart.sources.sinks import create_view, current_version, materialize, publish, view_source, write_table
 from starmart.sources import insert_dump
-from starmart.sources.tables import read_source, source_version
+from starmart.sources.tables import read_source, read_star_table, source_version
 
 RECEIPT_SOURCES = ("receipt_lines", "article_master", "article_recodes", "customer_file", "seller_file")
+SALES_DETAIL_VIEW = "sales_detail_view"
 
 
 def star_root(spark: SparkSession, source_dir: str) -> str:
@@ -40,10 +42,17 @@ def load_star(spark: SparkSession, source_dir: str) -> Star:
     root, version = star_root(spark, source_dir), source_version(spark, source_dir, RECEIPT_SOURCES)
     star = load_receipt_star(spark, ReceiptSources.read(spark, source_dir), root)
     publish(spark, root, star.path, version)
-    name_star_tables(star, source_tag(source_dir))
+    if view_source(spark, SALES_DETAIL_VIEW) == source_tag(source_dir):
+        _show_sales_detail(spark, star, source_dir)
     return star
 
 
+def _show_sales_detail(spark: SparkSession, star: Star, source_dir: str) -> DataFrame:
+    """Point the catalog's view of the sales detail at a star."""
+    sql = reports.sales_detail_view_sql(name_star_tables(spark, star))
+    return create_view(spark, SALES_DETAIL_VIEW, sql, source_tag(source_dir))
+
+
 def receipt_star(spark: SparkSession, source_dir: str) -> Star:
     """The newest star loaded from the files in ``source_dir`` as they are now, loading it where there is none."""
     version = source_version(spark, source_dir, RECEIPT_SOURCES)
@@ -59,6 +68,19 @@ def load_receipt_star_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return star_rows(load_star(spark, source_dir))
 
 
+def rebuild_catalog_star_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reload the warehouse as catalog tables and describe their columns as read back."""
+    rebuild_catalog_star(spark, ReceiptSources.read(spark, source_dir), new_run_dir(spark, "catalog_star"))
+    return catalog_columns(spark, CATALOG_TABLES)
+
+
+def transfer_star_by_dump_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the star as a text dump, rebuild it from that text alone and return the rebuilt sales with their members."""
+    run = new_run_dir(spark, "star_transfer", source_tag(source_dir))
+    star_dump.write_star_dump(receipt_star(spark, source_dir), f"{run}/dump")
+    return star_dump.sales_with_members(star_dump.rebuild_star(spark, f"{run}/dump", f"{run}/star"))
+
+
 def revenue_by_branch_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.revenue_by_branch_month(receipt_star(spark, source_dir))
 
@@ -158,7 +180,9 @@ def reconcile_report_totals_job(spark: SparkSession, source_dir: str) -> DataFra
     star = receipt_star(spark, source_dir)
     staging = spark.read.parquet(f"{star.path}/staging")
     keyed = key_lines(staging, star.dim_seller, star.dim_article, star.dim_group, star.dim_date, star.dim_customer)
-    accepted = keyed.where(F.col("reject_reason").isNull())
+    accepted = keyed.where(F.col("reject_reason").isNull()).select("quantity", "price")
+    for reload in star.reloads:
+        accepted = accepted.unionByName(read_star_table(spark, reload, "fact_sales").select("quantity", "price"))
     return reports.reconcile_report_totals(star, accepted)
 
 
@@ -384,7 +408,7 @@ def _aggregate_root(spark: SparkSession, source_dir: str) -> str:
 
 def _aggregate_label(star: Star) -> str:
     """Publish label of the aggregate built from one loaded star, so a reader never mixes loads."""
-    return f"aggregate:{star.path}"
+    return f"aggregate:{star.version}"
 
 
 def preaggregate_receipt_cube_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -423,10 +447,12 @@ def approx_price_quantiles_by_article_job(spark: SparkSession, source_dir: str)
 
 
 def publish_sales_detail_view_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Register sales_detail_view over the current star; every read re-evaluates it, on the star as it is by then."""
-    tag = source_tag(source_dir)
-    name_star_tables(receipt_star(spark, source_dir), tag)
-    return create_view(spark, "sales_detail_view", reports.sales_detail_view_sql(tag))
+    """Put sales_detail_view in the catalog; every read evaluates it anew, on the star as it is by then.
+
+    Each load of these sources moves the view to its star, whichever session
+    or, with a shared metastore, application runs it.
+    """
+    return _show_sales_detail(spark, receipt_star(spark, source_dir), source_dir)
 
 
 def materialize_sales_detail_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -442,7 +468,7 @@ def write_clustered_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:
     root = _clustered_root(spark, source_dir)
     path = f"{root}/runs/{uuid.uuid4().hex}"
     fact = clustered.write_clustered_fact(star, path)
-    publish(spark, root, path, star.path)
+    publish(spark, root, path, star.version)
     return fact
 
 
@@ -453,9 +479,9 @@ def _clustered_root(spark: SparkSession, source_dir: str) -> str:
 def clustered_star(spark: SparkSession, source_dir: str) -> Star:
     """The newest star with its published clustered fact, which is written first where there is none."""
     star, root = receipt_star(spark, source_dir), _clustered_root(spark, source_dir)
-    if current_version(spark, root, star.path) is None:
+    if current_version(spark, root, star.version) is None:
         write_clustered_fact_job(spark, source_dir)
-    fact = clustered.read_clustered_fact(spark, current_version(spark, root, star.path))
+    fact = clustered.read_clustered_fact(spark, current_version(spark, root, star.version))
     return star.with_fact(clustered.as_star_fact(fact))
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from starmart.functions.scalar import fill_null, line_total, month_label, round_half_up_ratio
 from starmart.operators.analytics import rank_by, share_of_total
 from starmart.operators.joins import JoinStep, join_chain, lookup
-from starmart.plans.star import Star, star_table_name
+from starmart.plans.star import Star
 from starmart.session import new_run_dir
 from starmart.sources.sinks import stored_copy
 
@@ -271,14 +271,14 @@ def sales_detail(star: Star, ordered: bool = True) -> DataFrame:
     return out
 
 
-def sales_detail_view_sql(tag: str) -> str:
-    """The sales detail unordered, as SQL over a star's table names, so that a view of it follows each later load."""
-    fact, articles, customers = (star_table_name(tag, t) for t in ("fact_sales", "dim_article", "dim_customer"))
+def sales_detail_view_sql(tables: dict[str, list[str]]) -> str:
+    """The sales detail unordered, as SQL over the catalog tables of a star."""
+    facts = " UNION ALL ".join(f"SELECT * FROM {name}" for name in tables["fact_sales"])
     return f"""
         SELECT a.article_name, c.customer_no, f.quantity, f.price, f.quantity * f.price AS line_total
-        FROM {fact} f
-        LEFT JOIN {articles} a ON f.article_key = a.article_key
-        LEFT JOIN {customers} c ON f.customer_key = c.customer_key
+        FROM ({facts}) f
+        LEFT JOIN {tables["dim_article"][0]} a ON f.article_key = a.article_key
+        LEFT JOIN {tables["dim_customer"][0]} c ON f.customer_key = c.customer_key
     """
 
 

@@ -225,6 +225,17 @@ LEFT JOIN dim_article a ON f.article_key = a.article_key
 LEFT JOIN dim_customer c ON f.customer_key = c.customer_key
 """
 
+SALES_WITH_MEMBERS_SQL = RECEIPT_STAR_CTES + """
+SELECT s.branch, s.seller_name, s.home_town, d.sale_date, a.article_no, a.article_name, g.group_name,
+       c.customer_no, c.last_name, c.address, f.quantity, f.price
+FROM fact_sales f
+LEFT JOIN dim_seller s ON f.seller_key = s.seller_key
+LEFT JOIN dim_date d ON f.date_key = d.date_key
+LEFT JOIN dim_article a ON f.article_key = a.article_key
+LEFT JOIN dim_group g ON f.group_key = g.group_key
+LEFT JOIN dim_customer c ON f.customer_key = c.customer_key
+"""
+
 CUSTOMER_MONTH_CTE = """,
 customer_month AS (
     SELECT strftime(d.sale_date, '%m-%Y') AS month_label, c.customer_no,

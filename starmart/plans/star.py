@@ -11,12 +11,14 @@ nothing a reader could pick up, and a restart simply writes a new folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starmart.operators.cleanse import cleanse_receipts
+from starmart.operators.cleanse import apply_chains, cleanse_receipts, resolve_chains
 from starmart.operators.integrity import LoadRejected, validate_dimension_sources
 from starmart.operators.joins import lookup
 from starmart.plans.dimensions import (
@@ -26,12 +28,15 @@ from starmart.plans.dimensions import (
     load_group_dimension,
     load_seller_dimension,
 )
-from starmart.sources.schemas import STAR_TABLES
-from starmart.sources.sinks import publish, write_table
-from starmart.sources.tables import KEYED_LINES, LINE_STATUS, read_source, read_star_table
+from starmart.sources.schemas import FACT_SALES, RECEIPT_LINES, STAR_TABLES
+from starmart.sources.sinks import create_table, publish, published_versions, write_table
+from starmart.sources.tables import KEYED_LINES, LINE_STATUS, read_if_there, read_source, read_star_table, star_table_path
 
 FACT_COLUMNS = ("quantity", "price", "customer_key", "seller_key", "article_key", "group_key", "date_key")
 
+# Folder and log of later loads of rejected lines, below the star that rejected them.
+RELOADS = "reloads"
+
 # Why a cleansed line cannot become a fact row, checked in this order.
 REJECT_REASONS = (
     ("unknown_seller", "seller_key"),
@@ -73,25 +78,41 @@ class Star:
     dim_date: DataFrame
     fact_sales: DataFrame
     path: str | None = None
+    reloads: tuple[str, ...] = ()
+    """Folders of lines that were rejected by the load and accepted later; the fact holds them too."""
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "Star":
         tables = {name: read_star_table(spark, path, name) for name in STAR_TABLES}
-        return cls(path=path, **tables)
+        reloads = tuple(published_versions(spark, f"{path}/{RELOADS}", RELOADS))
+        for reload in reloads:
+            tables["fact_sales"] = tables["fact_sales"].unionByName(read_star_table(spark, reload, "fact_sales"))
+        return cls(path=path, reloads=reloads, **tables)
+
+    @property
+    def version(self) -> str:
+        """Names the rows of this star: its folder, and how often rejected lines were added."""
+        return f"{self.path}+{len(self.reloads)}" if self.reloads else str(self.path)
 
     def with_fact(self, fact: DataFrame) -> "Star":
         """The same dimensions over another copy of the fact (for example a re-clustered one)."""
-        return Star(self.dim_customer, self.dim_seller, self.dim_article, self.dim_group, self.dim_date, fact, self.path)
+        return Star(self.dim_customer, self.dim_seller, self.dim_article, self.dim_group, self.dim_date, fact, self.path, self.reloads)
 
 
 def star_table_name(tag: str, table: str) -> str:
     return f"star_{tag}_{table}"
 
 
-def name_star_tables(star: Star, tag: str) -> None:
-    """Point the session's table names of a star (``star_table_name``) at this load, for SQL views over them."""
-    for table in STAR_TABLES:
-        getattr(star, table).createOrReplaceTempView(star_table_name(tag, table))
+def name_star_tables(spark: SparkSession, star: Star) -> dict[str, list[str]]:
+    """Enter the files of a star in the catalog, for SQL views over them: names by star table, several for the fact."""
+    names: dict[str, list[str]] = {}
+    for table, schema in STAR_TABLES.items():
+        for folder in [star.path, *(star.reloads if table == "fact_sales" else ())]:
+            name = star_table_name(folder.rsplit("/", 1)[-1], table)
+            if not spark.catalog.tableExists(name):
+                create_table(spark, name, schema, star_table_path(folder, table))
+            names.setdefault(table, []).append(name)
+    return names
 
 
 def article_lookup(dim_article: DataFrame, dim_group: DataFrame) -> DataFrame:
@@ -152,10 +173,36 @@ def write_keyed_lines(keyed: DataFrame, staging_columns: list[str], path: str) -
 
 
 def read_quarantine(spark: SparkSession, run: str, staging_columns: list[str]) -> DataFrame:
-    """Rejected lines of a load: their staging columns and the reject reason."""
-    return spark.read.parquet(f"{run}/{KEYED_LINES}").where(F.col(LINE_STATUS) == "quarantine").select(
-        *staging_columns, "reject_reason"
-    )
+    """Lines of a load that are still rejected: their staging columns and the current reason."""
+    run = (published_versions(spark, f"{run}/{RELOADS}", RELOADS) or [run])[-1]
+    schema = keyed_lines_schema(staging_columns)
+    rejected = read_if_there(spark, schema, f"{run}/{KEYED_LINES}/{LINE_STATUS}=quarantine")
+    return rejected.select(*staging_columns, "reject_reason")
+
+
+def keyed_lines_schema(staging_columns: list[str]) -> T.StructType:
+    fields = {f.name: f for f in [*FACT_SALES.fields, *RECEIPT_LINES.fields]}
+    return T.StructType([*(fields[c] for c in dict.fromkeys([*FACT_COLUMNS, *staging_columns])), T.StructField("reject_reason", T.StringType())])
+
+
+def reload_rejected_lines(spark: SparkSession, star: Star, recodes: DataFrame) -> DataFrame:
+    """Load the lines that ``star`` rejected again, with the article recodes known by now.
+
+    Each line is recoded and keyed anew. Lines that are accepted now join the
+    sales fact, the others stay in quarantine with their current reason. Both
+    are written to a new folder, and one entry in the star's log makes them
+    take effect together: a job that stops before it has changed nothing, and
+    lines that were accepted are no longer there to be loaded again. Reloads
+    of one star must not run at the same time. Returns the added fact rows.
+    """
+    columns = RECEIPT_LINES.fieldNames()
+    rejected = read_quarantine(spark, star.path, columns).drop("reject_reason")
+    lines = apply_chains(rejected, "article_no", resolve_chains(recodes), "bad_article_no", "final_article_no")
+    keyed = key_lines(lines, star.dim_seller, star.dim_article, star.dim_group, star.dim_date, star.dim_customer)
+    run = f"{star.path}/{RELOADS}/runs/{uuid.uuid4().hex}"
+    write_keyed_lines(keyed, columns, f"{run}/{KEYED_LINES}")
+    publish(spark, f"{star.path}/{RELOADS}", run, RELOADS)
+    return read_star_table(spark, run, "fact_sales")
 
 
 def star_rows(star: Star) -> DataFrame:
@@ -186,6 +233,17 @@ def star_rows(star: Star) -> DataFrame:
     )
 
 
+def dimension_builders(sources: ReceiptSources, staging: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """How each dimension is built from the sources and the cleansed lines."""
+    return {
+        "dim_customer": lambda: load_customer_dimension(sources.customer_file),
+        "dim_seller": lambda: load_seller_dimension(sources.seller_file),
+        "dim_article": lambda: load_article_dimension(sources.article_master),
+        "dim_group": lambda: load_group_dimension(sources.article_master),
+        "dim_date": lambda: build_date_dimension(staging),
+    }
+
+
 def load_receipt_star(
     spark: SparkSession,
     sources: ReceiptSources,
@@ -212,13 +270,7 @@ def load_receipt_star(
     write_table(clean, f"{run}/staging")
     staging = spark.read.parquet(f"{run}/staging")
 
-    builders = {
-        "dim_customer": lambda: load_customer_dimension(sources.customer_file),
-        "dim_seller": lambda: load_seller_dimension(sources.seller_file),
-        "dim_article": lambda: load_article_dimension(sources.article_master),
-        "dim_group": lambda: load_group_dimension(sources.article_master),
-        "dim_date": lambda: build_date_dimension(staging),
-    }
+    builders = dimension_builders(sources, staging)
     for name, build in builders.items():
         write_table(build().select(*STAR_TABLES[name].fieldNames()), f"{run}/{name}")
     dims = {name: read_star_table(spark, run, name) for name in builders}

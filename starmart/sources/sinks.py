@@ -69,13 +69,22 @@ def current_version(spark: SparkSession, root: str, label: str = "star") -> str
     return None if top is None else top["path"]
 
 
+def published_versions(spark: SparkSession, root: str, label: str) -> list[str]:
+    """Paths of all versions published under ``root`` with this label, oldest first."""
+    log = read_if_there(spark, _LOG_SCHEMA, f"{root}/{PUBLISH_LOG}").where(F.col("label") == label)
+    return [row["path"] for row in log.orderBy("published_at", "run_id").collect()]
+
+
 def create_table(spark: SparkSession, name: str, schema: T.StructType, path: str | None = None) -> DataFrame:
     """An empty Parquet table with a declared schema, registered in the catalog."""
     return spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
 
 def reset_tables(spark: SparkSession, names: Sequence[str]) -> None:
-    """Drop catalog tables for a full reload (missing tables are ignored)."""
+    """Drop catalog tables for a full reload (missing tables are ignored).
+
+    Tables that were created with a path leave their files where they are.
+    """
     for name in names:
         spark.sql(f"DROP TABLE IF EXISTS `{name}`")
 
@@ -86,12 +95,23 @@ def append_rows(df: DataFrame, table: str) -> None:
     df.select(*target.columns).write.mode("append").saveAsTable(table)
 
 
-def create_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
-    """A named view of an SQL query; each read looks up the tables that the query names anew."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {sql}")
+def create_view(spark: SparkSession, name: str, sql: str, source: str) -> DataFrame:
+    """A view in the catalog, which all sessions see, with a note of what it was made from.
+
+    The view is replaced in one step: a reader gets the old or the new one.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` TBLPROPERTIES ('source' = '{source}') AS {sql}")
     return spark.table(name)
 
 
+def view_source(spark: SparkSession, name: str) -> str | None:
+    """What the catalog's view ``name`` was made from; None where there is no such view."""
+    if not spark.catalog.tableExists(name):
+        return None
+    notes = {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES `{name}`").collect()}
+    return notes.get("source")
+
+
 def materialize(df: DataFrame, root: str, label: str) -> DataFrame:
     """Store ``df`` as a snapshot and return it as read back from storage.
 

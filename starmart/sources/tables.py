@@ -56,6 +56,10 @@ def read_if_there(spark: SparkSession, schema: T.StructType, path: str) -> DataF
         return spark.createDataFrame([], schema)
 
 
+def star_table_path(star_dir: str, name: str) -> str:
+    return f"{star_dir.rstrip('/')}/{STAR_TABLE_FOLDERS.get(name, name)}"
+
+
 def read_star_table(spark: SparkSession, star_dir: str, name: str) -> DataFrame:
     """Read one table of a published star folder with its declared schema.
 
@@ -63,7 +67,7 @@ def read_star_table(spark: SparkSession, star_dir: str, name: str) -> DataFrame:
     rejected) reads as an empty table.
     """
     schema = STAR_TABLES[name]
-    path = f"{star_dir.rstrip('/')}/{STAR_TABLE_FOLDERS.get(name, name)}"
+    path = star_table_path(star_dir, name)
     return read_if_there(spark, schema, path) if name in STAR_TABLE_FOLDERS else spark.read.schema(schema).parquet(path)
 
 

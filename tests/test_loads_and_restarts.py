@@ -14,7 +14,7 @@ from starmart.plans.star import ReceiptSources
 from starmart.sources.schemas import (
     ARTICLE_MASTER, CUSTOMER_FILE, PRODUCT_CATEGORIES, PRODUCT_SUBCATEGORIES, SELLER_FILE, WEB_CUSTOMERS, WEB_ORDER_LINES,
     WEB_PRODUCTS,
-)
+)
 from starmart.sources.sinks import current_version
 from starmart.streaming import web_orders
 
@@ -50,7 +50,7 @@ def test_a_batch_between_a_stop_and_its_retry_is_kept(spark, out_dir, monkeypatc
         return rows(spark, aggregates.AGGREGATE_SCHEMA, {
             "branch": "A", "seller_name": "Ada", "article_no": 1, "quantity": quantity, "price_sum": D("1.00"),
             "price_count": 1, "fact_rows": 1, "sale_date": dt.date(2021, 1, 2),
-        })
+        })
 
     aggregates.write_aggregate(batch(1), out_dir)
     with monkeypatch.context() as m:
@@ -90,7 +90,7 @@ def test_a_missing_category_leaves_its_columns_empty(spark):
         spark, PRODUCT_SUBCATEGORIES,
         {"subcategory_key": 5, "subcategory_name": "s", "category_key": 99},
         {"subcategory_key": 6, "subcategory_name": "t", "category_key": 7},
-    )
+    )
     categories = rows(spark, PRODUCT_CATEGORIES, {"category_key": 7, "category_name": "c"})
     flat = web_sales.flatten_product_snowflake(products, subcategories, categories)
     got = {r["product_key"]: (r["subcategory_name"], r["category_key"], r["category_name"]) for r in flat.collect()}
@@ -101,7 +101,7 @@ def test_seller_keys_with_equal_text_stay_apart(spark):
     sellers = rows(
         spark, SELLER_FILE, {"seller_name": "a|b", "branch": "c"}, {"seller_name": "a", "branch": "b|c"},
         {"seller_name": "x", "branch": "y"}, {"seller_name": "x ", "branch": "y"},
-    )
+    )
     none = rows(spark, ARTICLE_MASTER), sellers, rows(spark, CUSTOMER_FILE)
     assert [tuple(r) for r in duplicate_natural_keys(*none).collect()] == [("seller_file", "x|y", 2, 1)]
 

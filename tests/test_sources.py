@@ -43,17 +43,23 @@ def test_read_delimited_binds_by_position_and_trims(spark, out_dir):
     assert [tuple(r) for r in out] == [(1, "Ann", "Berg", "Weg 1", "01234", "Köln"), (2, "Bea", None, "Platz 2", "50667", "Bonn")]
 
 
-def test_snapshot_is_replaced_whole_and_view_follows_the_source(spark, out_dir):
+def test_snapshot_is_replaced_whole(spark, out_dir):
     first = spark.createDataFrame([(1,), (2,)], "x int")
     snap = sinks.materialize(first, f"{out_dir}/snap", "numbers")
     assert sorted(r[0] for r in snap.collect()) == [1, 2]
     sinks.materialize(spark.createDataFrame([(3,)], "x int"), f"{out_dir}/snap", "numbers")
     assert [r[0] for r in sinks.read_snapshot(spark, f"{out_dir}/snap", "numbers").collect()] == [3]
-    spark.createDataFrame([(5,)], "x int").createOrReplaceTempView("numbers_source")
-    view = sinks.create_view(spark, "numbers_view", "SELECT x FROM numbers_source")
-    assert [r[0] for r in view.collect()] == [5]
-    spark.createDataFrame([(6,)], "x int").createOrReplaceTempView("numbers_source")
-    assert [r[0] for r in spark.table("numbers_view").collect()] == [6]
+
+
+def test_a_view_follows_its_tables_in_every_session(spark, out_dir):
+    sinks.reset_tables(spark, ["numbers_source"])
+    sinks.create_table(spark, "numbers_source", T.StructType.fromDDL("x int, y int"), f"{out_dir}/numbers")
+    view = sinks.create_view(spark, "numbers_view", "SELECT x FROM numbers_source", "numbers")
+    assert view.collect() == []
+    sinks.append_rows(spark.createDataFrame([(1, 5)], "y int, x int"), "numbers_source")
+    other = spark.newSession()
+    assert [r[0] for r in other.table("numbers_view").collect()] == [5]
+    assert (sinks.view_source(other, "numbers_view"), sinks.view_source(other, "no_such_view")) == ("numbers", None)
 
 
 def test_clustered_write_keeps_rows_and_partitions_by_month(spark, out_dir):
