@@ -71,8 +71,8 @@ def rank_by(
     Equal values share a rank and leave gaps (1, 2, 2, 4). A row's rank is 1
     plus the number of rows of its partition that come strictly before it, so
     only distinct values need ordering: the rows are first counted per value
-    map-side and the counts stored, the distinct values are cut into ranges at approximate
-    quantiles, each range is ordered on its own, and the row count of all
+    map-side and the counts stored, the distinct values are shuffled into
+    ranges, each range is ordered on its own, and the row count of all
     earlier ranges is added. No task ever holds more than one range of
     distinct values, however skewed the value counts are. Values that hold
     more than one in ``buckets`` rows, which are fewer than ``buckets``, get
@@ -82,23 +82,14 @@ def rank_by(
     spark = df.sparkSession
     n = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     v = F.col(value)
-    # The per-value counts feed the quantile probe, the range offsets and the
-    # ranks; storing them once keeps the input from being computed three times.
+    # The per-value counts feed the sample of the range shuffle and the shuffle
+    # itself; storing them once keeps the input from being computed three times.
     counted = stored_copy(
         df.groupBy(*parts, value).agg(F.count(F.lit(1)).alias("__n")), new_run_dir(spark, "scratch", "rank_counts")
     )
-    bounds: list[float] = []
-    if n > 1:
-        probe = counted.where(v.isNotNull()).select(v.cast("double").alias("__d"))
-        bounds = sorted(set(probe.approxQuantile("__d", [i / n for i in range(1, n)], 0.001)))
-    if bounds:
-        edges = F.array(*[F.lit(b) for b in bounds])
-        bucket = F.when(v.isNull(), F.lit(0)).otherwise(
-            F.lit(1) + F.size(F.filter(edges, lambda e: e > v.cast("double")))
-        )
-    else:
-        bucket = F.when(v.isNull(), F.lit(0)).otherwise(F.lit(1))
-    tagged = counted.withColumn("__b", bucket)
+    # A range shuffle finds each value's range by binary search; equal values share one.
+    ranges = counted.repartitionByRange(n, v.desc_nulls_first()).withColumn("__b", F.spark_partition_id())
+    tagged = stored_copy(ranges, new_run_dir(spark, "scratch", "rank_ranges"))
     earlier = Window.partitionBy(*parts).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         tagged.groupBy(*parts, "__b")

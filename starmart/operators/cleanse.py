@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.scalar import blank_to_null, shift_years_back
-from starmart.operators.joins import lookup
+from starmart.operators.joins import common_keys, lookup
 from starmart.session import new_run_dir
 from starmart.sources.sinks import stored_copy
 
@@ -150,14 +150,20 @@ def apply_chains(df: DataFrame, col: str, resolved: DataFrame, bad: str, final:
     ).select(*df.columns)
 
 
-def nullify_unknown_keys(df: DataFrame, col: str, known: DataFrame, known_col: str) -> DataFrame:
+def nullify_unknown_keys(
+    df: DataFrame, col: str, known: DataFrame, known_col: str, common: Sequence[int] | None = None
+) -> DataFrame:
     """Set ``col`` to NULL where it matches no non-NULL ``known[known_col]``; all rows stay.
 
-    NULL values in ``known`` match nothing and do not affect the result.
+    NULL values in ``known`` match nothing and do not affect the result. Rows
+    with a very common value, known or not, are spread over several tasks;
+    ``common`` may carry what ``common_keys`` found for ``col`` before.
     """
+    if common is None:
+        common = common_keys(df, [col])
     keys = known.select(F.col(known_col).alias(col)).where(F.col(col).isNotNull()).distinct()
     keys = keys.withColumn("__known", F.lit(True))
-    joined = lookup(df, keys, [col], "left")
+    joined = lookup(df, keys, [col], "left", common=common)
     return joined.withColumn(col, F.when(F.col("__known"), F.col(col))).select(*df.columns)
 
 
@@ -186,7 +192,7 @@ def cleanse_receipts(
     out = replace_outliers(out, "price", PRICE_LIMIT, OUTLIER_REPLACEMENT)
     chains = resolved if resolved is not None else resolve_chains(recodes)
     out = apply_chains(out, "article_no", chains, "bad_article_no", "final_article_no")
-    out = nullify_unknown_keys(out, "customer_no", customers, "customer_no")
+    out = nullify_unknown_keys(out, "customer_no", customers, "customer_no", common_keys(lines, ["customer_no"]))
     return repair_years(out, "sale_date")
 
 

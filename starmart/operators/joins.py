@@ -35,8 +35,11 @@ def common_keys(df: DataFrame, keys: Sequence[str], share: float = 1 / 256) -> l
 
     One pass with a frequent-items sketch of fixed size, so nothing is
     shuffled but one sketch per task. A key close to the share may be listed
-    or not; where it is listed does not change what a join returns.
+    or not; where it is listed does not change what a join returns. A stream
+    can't be counted ahead, so none of its keys are listed.
     """
+    if df.isStreaming:
+        return []
     tracked = int(16 / share)
     sketch = F.expr(f"approx_top_k(tag, {int(1 / share)}, {tracked})")
     found = df.select(F.xxhash64(*keys).alias("tag")).agg(sketch.alias("top"), F.count(F.lit(1)).alias("n")).first()
@@ -83,23 +86,17 @@ def not_in(df: DataFrame, dim: DataFrame, key: str, dim_key: str | None = None)
 
     SQL semantics exactly: a NULL probe is never returned, a NULL in the
     dimension's keys empties the result, and an empty dimension returns every
-    row (NULL probes included).
+    row (NULL probes included). Both are looked for first; what remains is an
+    ordinary anti join, which Spark may shuffle, where its own plan for NOT IN
+    has to send the whole dimension to every task.
     """
-    dim_key = dim_key or key
-    spark = df.sparkSession
-    left_name = f"__not_in_left_{id(df)}"
-    right_name = f"__not_in_right_{id(dim)}"
-    df.createOrReplaceTempView(left_name)
-    dim.select(F.col(dim_key).alias("__k")).createOrReplaceTempView(right_name)
-    return spark.sql(f"SELECT * FROM `{left_name}` WHERE `{key}` NOT IN (SELECT __k FROM `{right_name}`)")
-
-
-def missing_keys(df: DataFrame, parents: DataFrame, keys: Sequence[str], parent_keys: Sequence[str] | None = None) -> DataFrame:
-    """Rows of ``df`` whose non-NULL key matches no parent row (NULL probes skipped)."""
-    parent_keys = list(parent_keys or keys)
-    probe = df.where(~_any_null(keys))
-    parent = parents.select(*[F.col(p).alias(k) for p, k in zip(parent_keys, keys)]).where(~_any_null(keys)).distinct()
-    return probe.join(parent, list(keys), "left_anti")
+    keys = dim.select(F.col(dim_key or key).alias(key))
+    first, without = keys.limit(1).collect(), keys.where(F.col(key).isNull()).limit(1).collect()
+    if not first:
+        return df
+    if without:
+        return df.where(F.lit(False))
+    return df.where(F.col(key).isNotNull()).join(keys.distinct(), key, "left_anti").select(*df.columns)
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from starmart.operators.cleanse import apply_chains, cleanse_receipts, resolve_chains
 from starmart.operators.integrity import LoadRejected, validate_dimension_sources
-from starmart.operators.joins import lookup
+from starmart.operators.joins import common_keys, lookup
 from starmart.plans.dimensions import (
     build_date_dimension,
     load_article_dimension,
@@ -145,7 +145,7 @@ def key_lines(
     keyed = lookup(clean_lines, sellers, ["seller_name", "branch"])
     keyed = lookup(keyed, articles, ["article_no"])
     keyed = lookup(keyed, dates, ["sale_date"])
-    keyed = lookup(keyed, customers, ["customer_no"])
+    keyed = lookup(keyed, customers, ["customer_no"], common=common_keys(clean_lines, ["customer_no"]))
     reason = F.lit(None).cast("string")
     for label, key in reversed(REJECT_REASONS):
         reason = F.when(F.col(key).isNull(), F.lit(label)).otherwise(reason)

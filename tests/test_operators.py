@@ -183,6 +183,29 @@ def test_lookup_spreads_copies_with_null_keys_over_join_tasks(spark):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
+def test_a_common_unknown_card_is_spread_over_join_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    previous = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        # One unknown and one known card on a third of all lines each.
+        card = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 3 == 1, 5).otherwise(F.col("id"))
+        lines = spark.range(6000, numPartitions=8).select(card.alias("customer_no"), "id")
+        customers = spark.range(3000).select(F.col("id").alias("customer_no"))
+        found = joins.lookup(lines, customers, ["customer_no"], common=joins.common_keys(lines, ["customer_no"]))
+        for common in (-1, 5):
+            tasks = found.where(F.col("customer_no") == common).select(F.spark_partition_id()).distinct()
+            assert tasks.count() > 1
+        cleaned = cleanse.nullify_unknown_keys(lines, "customer_no", customers, "customer_no")
+        assert cleaned.count() == 6000
+        assert cleaned.where("customer_no IS NULL").count() == 2000 + 1000
+        assert cleaned.where("customer_no = 5").count() == 2000 + 1
+    finally:
+        for name, value in previous.items():
+            spark.conf.set(name, value)
+
+
 def test_share_of_total_spreads_a_hot_partition_over_join_tasks(spark):
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
