@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import cleanse, integrity
-from starmart.plans import aggregates, clustered, dimensions, estimates, receipt_cube, reports, star_dump, web_sales
+from starmart.plans import aggregates, clustered, dimensions, distinct_customers, estimates, receipt_cube, reports, star_dump, web_sales
 from starmart.plans.catalog import CATALOG_TABLES, catalog_columns, rebuild_catalog_star
 from starmart.plans.star import ReceiptSources, Star, key_lines, load_receipt_star, name_star_tables, star_rows
 from starmart.session import job_dir, new_run_dir, source_tag
@@ -435,6 +435,17 @@ def receipt_cube_from_aggregate_job(spark: SparkSession, source_dir: str) -> Dat
     return receipt_cube.by_month_and_branch_from_aggregate(months)
 
 
+def receipt_cube_distinct_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct customers at every level of the cube, from an aggregate that is stored once per star."""
+    star, root = receipt_star(spark, source_dir), job_dir(spark, "customer_aggregate", source_tag(source_dir))
+    path = current_version(spark, root, star.version)
+    if path is None:
+        path = f"{root}/runs/{uuid.uuid4().hex}"
+        distinct_customers.write_customer_aggregate(star, path)
+        publish(spark, root, path, star.version)
+    return distinct_customers.distinct_customers(spark, path)
+
+
 def approx_distinct_customers_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return estimates.distinct_customers_by_month(receipt_star(spark, source_dir))
 
@@ -534,26 +545,28 @@ def import_fact_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # The online-sales cube.
 
-_LOADED_WEB: dict[tuple[str, str], str] = {}
+WEB_SOURCES = ("web_order_lines", "web_customers", "web_products", "product_subcategories", "product_categories")
+
+
+def load_web_sales_cube_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validate order lines, collapse redeliveries, attach dates and write the online-sales fact."""
+    return spark.read.parquet(f"{_load_web(spark, source_dir)}/fact_internet_sales")
 
 
 def _web_root(spark: SparkSession, source_dir: str) -> str:
     return job_dir(spark, "web_sales", source_tag(source_dir))
 
 
-def load_web_sales_cube_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Validate order lines, collapse redeliveries, attach dates and write the online-sales fact."""
-    fact = web_sales.load_web_sales_cube(spark, web_sales.WebSources.read(spark, source_dir), _web_root(spark, source_dir))
-    _LOADED_WEB[(spark.sparkContext.applicationId, source_dir)] = current_version(spark, _web_root(spark, source_dir), "web_sales")
-    return fact
+def _load_web(spark: SparkSession, source_dir: str) -> str:
+    root, version = _web_root(spark, source_dir), source_version(spark, source_dir, WEB_SOURCES)
+    web_sales.load_web_sales_cube(spark, web_sales.WebSources.read(spark, source_dir), root, version)
+    return current_version(spark, root, version)
 
 
 def _web(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, web_sales.WebSources]:
-    """(fact, calendar, sources) of the online-sales cube loaded in this application."""
-    key = (spark.sparkContext.applicationId, source_dir)
-    if key not in _LOADED_WEB:
-        load_web_sales_cube_job(spark, source_dir)
-    run = _LOADED_WEB[key]
+    """(fact, calendar, sources) of the newest cube of the source files as they are now, loaded where there is none."""
+    root, version = _web_root(spark, source_dir), source_version(spark, source_dir, WEB_SOURCES)
+    run = current_version(spark, root, version) or _load_web(spark, source_dir)
     return (
         spark.read.parquet(f"{run}/fact_internet_sales"),
         spark.read.parquet(f"{run}/dim_calendar"),

@@ -122,3 +122,16 @@ SELECT CAST(date_level AS INTEGER),
        regexp_replace(CAST(CAST(thousandths AS DECIMAL(18,0)) * 0.001 AS VARCHAR), '\\.?0+$', '')
 FROM cell
 """
+
+DISTINCT_CUSTOMERS_SQL = RECEIPT_STAR_CTES + """,
+cells AS (
+    SELECT d.year, d.month, d.day, g.group_code, s.branch, s.seller_name, f.customer_key
+    FROM fact_sales f JOIN dim_date d USING (date_key) JOIN dim_group g USING (group_key) JOIN dim_seller s USING (seller_key)
+)
+SELECT CAST(3 - grouping(year) - grouping(month) - grouping(day) AS INTEGER) AS date_level, year, month, day,
+       CAST(1 - grouping(group_code) AS INTEGER) AS article_level, group_code,
+       CAST(2 - grouping(branch) - grouping(seller_name) AS INTEGER) AS seller_level, branch, seller_name,
+       count(DISTINCT customer_key) AS customers
+FROM cells
+GROUP BY ROLLUP (year, month, day), ROLLUP (group_code), ROLLUP (branch, seller_name)
+"""

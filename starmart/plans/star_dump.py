@@ -1,25 +1,21 @@
 """Move a star to another warehouse as text: table definitions, INSERT statements and key constraints.
 
 Text values may hold anything, line breaks and semicolons included, so a line
-of the dump isn't always a statement. Whether a line begins inside a quoted
-value follows from the number of quotes before it. Quotes are counted per
-block of a file, in parallel, and a small table with one row per block carries
-the count on from block to block; no task reads more than one block. Files
-without a value that spans lines, like those of the fact, skip all this.
+of the dump isn't always a statement; quotes tell where one ends.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators.integrity import LoadRejected, check_foreign_keys, check_not_null, check_primary_key
 from starmart.operators.joins import lookup
 from starmart.plans.star import Star
-from starmart.session import new_run_dir
+from starmart.sources.quoted_text import read_records
 from starmart.sources.schemas import STAR_TABLES
-from starmart.sources.sinks import stored_copy, write_table
+from starmart.sources.sinks import write_table
 from starmart.sources.tables import read_if_there, star_table_path
 
 SCHEMA_NAME = "WAREHOUSE"
@@ -68,41 +64,6 @@ def write_star_dump(star: Star, path: str) -> None:
         rows.write.text(f"{path}/rows/{table}", lineSep="\n")
 
 
-def read_statements(spark: SparkSession, path: str) -> DataFrame:
-    """The statements of a dump, whole, from all text files below ``path``."""
-    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
-    quotes = F.length("value") - F.length(F.translate("value", "'", ""))
-    lines = lines.select(
-        "value",
-        quotes.alias("quotes"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-    )
-    broken = lines.where("quotes % 2 = 1").select("file").distinct()
-    whole = lines.join(broken, "file", "left_anti").select(F.col("value").alias("statement"))
-
-    def carried(rows: DataFrame, value: str) -> DataFrame:
-        """The sum of ``value`` over all earlier blocks of a line's file."""
-        earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-        blocks = rows.groupBy("file", "block").agg(F.sum(value).alias("n"))
-        return blocks.select("file", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("carried"))
-
-    folder = new_run_dir(spark, "scratch", "statements")
-    in_block = Window.partitionBy("file", "block").orderBy("place")
-    before = F.coalesce(F.sum("quotes").over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    parts = lines.join(broken, "file", "left_semi").select("*", before.alias("before"), F.row_number().over(in_block).alias("line"))
-    parts = stored_copy(parts.drop("place"), f"{folder}/lines")
-    parts = parts.join(carried(parts, "quotes"), ["file", "block"])
-    parts = parts.select("file", "block", "line", "value", F.expr("int((carried + before) % 2 = 0)").alias("begins"))
-    parts = stored_copy(parts, f"{folder}/begins")
-    so_far = F.sum("begins").over(Window.partitionBy("file", "block").orderBy("line"))
-    numbered = parts.join(carried(parts, "begins"), ["file", "block"]).withColumn("number", F.col("carried") + so_far)
-    pieces = F.array_sort(F.collect_list(F.struct("block", "line", "value")))
-    joined = numbered.groupBy("file", "number").agg(F.array_join(F.transform(pieces, lambda p: p["value"]), "\n").alias("statement"))
-    return whole.unionByName(joined.select("statement"))
-
-
 def _typed(value: Column, dtype: T.DataType) -> Column:
     inner = F.replace(F.substring(value, F.lit(2), F.length(value) - 2), F.lit("''"), F.lit("'"))
     text = F.when(value.startswith("'"), inner).when(F.lower(value) != "null", value)
@@ -121,7 +82,7 @@ def rebuild_star(spark: SparkSession, dump: str, target: str) -> Star:
     Values are bound by each statement's column list. The dump's constraints
     are checked on the stored tables; a violated one raises LoadRejected.
     """
-    statements = read_statements(spark, dump)
+    statements = read_records(spark, dump, "'").withColumnRenamed("record", "statement")
     insert = F.col("statement").rlike(_INSERT)
     table = F.when(insert, F.lower(F.regexp_extract("statement", _INSERT, 1))).otherwise("definitions")
     write_table(statements.withColumn("table_name", table), f"{target}/statements", partition_by=["table_name"])

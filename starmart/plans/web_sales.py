@@ -353,8 +353,8 @@ def order_key_checks(order_lines: DataFrame, products: DataFrame, customers: Dat
     ).select("x.check", "x.violations")
 
 
-def load_web_sales_cube(spark: SparkSession, sources: WebSources, target_root: str) -> DataFrame:
-    """Process the online-sales cube into a new folder below ``target_root`` and publish it.
+def load_web_sales_cube(spark: SparkSession, sources: WebSources, target_root: str, label: str = "web_sales") -> DataFrame:
+    """Process the online-sales cube into a new folder below ``target_root`` and publish it as ``label``.
 
     Writes the fact (redelivered copies counted once, orphans rejected), the
     rejected lines with their reason, the redelivered order lines with their
@@ -369,5 +369,5 @@ def load_web_sales_cube(spark: SparkSession, sources: WebSources, target_root: s
     write_table(lines.where(F.col("reject_reason").isNotNull()), f"{run}/rejected")
     write_table(lines.where(F.col("copies") > 1).select(*ORDER_LINE_KEY, "copies"), f"{run}/redelivered")
     write_table(calendar_for_order_lines(sources.order_lines), f"{run}/dim_calendar")
-    publish(spark, target_root, run, "web_sales")
+    publish(spark, target_root, run, label)
     return spark.read.parquet(f"{run}/fact_internet_sales")

@@ -27,6 +27,7 @@ CASES = {
     "group_share_by_branch": (jobs.group_share_by_branch_job, reports_sql.GROUP_SHARE_BY_BRANCH_SQL),
     "one_group_share_by_branch": (jobs.one_group_share_by_branch_job, reports_sql.ONE_GROUP_SHARE_BY_BRANCH_SQL),
     "seller_share_of_branch": (jobs.seller_share_of_branch_job, reports_sql.SELLER_SHARE_OF_BRANCH_SQL),
+    "receipt_cube_distinct_customers": (jobs.receipt_cube_distinct_customers_job, receipt_cube_sql.DISTINCT_CUSTOMERS_SQL),
     "transfer_star_by_dump": (jobs.transfer_star_by_dump_job, reports_sql.SALES_WITH_MEMBERS_SQL),
     "load_article_dimension": (jobs.load_article_dimension_job, reports_sql.LOAD_ARTICLE_DIMENSION_SQL),
     "load_customer_dimension": (jobs.load_customer_dimension_job, reports_sql.LOAD_CUSTOMER_DIMENSION_SQL),

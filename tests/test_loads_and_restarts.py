@@ -5,6 +5,7 @@ from decimal import Decimal as D
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from starmart import jobs
 from starmart.functions.scalar import format_measure
@@ -39,6 +40,18 @@ def test_reports_and_the_view_follow_changed_sources(spark, data_dir, out_dir):
     assert spark.table("sales_detail_view").count() == 2 * before
 
 
+def test_online_reports_follow_changed_sources(spark, data_dir, out_dir, monkeypatch):
+    for name in jobs.WEB_SOURCES:
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").write.parquet(f"{out_dir}/{name}.parquet")
+    before = jobs.web_sales_cube_totals_job(spark, out_dir).first()
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "_load_web", None)
+        assert jobs.web_sales_cube_totals_job(spark, out_dir).first() == before, "unchanged sources aren't loaded again"
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/web_order_lines.parquet")
+    lines.withColumn("order_number", F.concat("order_number", F.lit("-2"))).write.mode("append").parquet(f"{out_dir}/web_order_lines.parquet")
+    assert jobs.web_sales_cube_totals_job(spark, out_dir).first()[0] == 2 * before[0]
+
+
 def test_a_table_that_cannot_be_read_is_not_taken_for_an_empty_one(spark, out_dir):
     assert current_version(spark, out_dir) is None
     with pytest.raises(Py4JJavaError, match="nosuchscheme"):

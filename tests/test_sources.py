@@ -70,3 +70,25 @@ def test_clustered_write_keeps_rows_and_partitions_by_month(spark, out_dir):
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
     stats = sinks.file_key_statistics(back, ["a"]).collect()
     assert sum(r["rows"] for r in stats) == len(rows)
+
+
+def test_customer_file_keeps_records_that_do_not_fit(spark, out_dir):
+    header = "Kundennummer, Vorname, Name, Strasse, PLZ, Ort"
+    # Made-up deliveries, some of them damaged.
+    records = {
+        '7, Ann ,"Berg, jun.","Weg ""1""\n\nHinterhaus",01234,': (7, "Ann", "Berg, jun.", 'Weg "1"\n\nHinterhaus', "01234", None, None),
+        "8,Bea,Tal,Platz 2": "fields",
+        "8,Bea,Tal,Platz 2,1,Bonn,": "fields",
+        "x9,Bea,Tal,Platz 2,50667,Bonn": "number",
+        ",,,,,": "number",
+        "1.5,,,,,": "number",
+        "99999999999999999999,,,,,": "number",
+        "10,,,,123456,": "width",
+        '11,"' + "x" * 51 + '\r\n",,,,': "width",
+        "12,,,,,": (12, None, None, None, None, None, None),
+    }
+    spark.createDataFrame([(r,) for r in [header, *records]], "value string").coalesce(1).write.text(f"{out_dir}/file", lineSep="\n")
+    found = delimited.import_customer_file(spark, f"{out_dir}/file", header, out_dir, f"{out_dir}/run").collect()
+    want = [(None,) * 6 + (v, k) if isinstance(v, str) else (*v, None) for k, v in records.items()]
+    assert sorted(map(tuple, found), key=str) == sorted(want, key=str)
+    assert spark.read.parquet(f"{out_dir}/run").where("table_name = 'customers'").count() == 2
