@@ -21,6 +21,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: No piece runs from a character that isn't white space into white space, so a text may be cut there.
 _SAFE_CUT = re.compile(r"(?<=\S)[ \n]")
 
+#: Long runs of what the split pattern takes for white space; its regex engine runs out of stack in very long ones.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 
 @lru_cache(maxsize=4)
 def encoding(rank_file: str) -> tiktoken.Encoding:
@@ -40,10 +43,20 @@ def safe_parts(text: str, part_chars: int) -> Iterator[str]:
 
 
 def encode(text: str, rank_file: str, part_chars: int = 50_000) -> np.ndarray:
-    """Token ids of a text; special tokens' strings are ordinary text."""
-    core = encoding(rank_file)
-    parts = [core.encode_ordinary(part) for part in safe_parts(text, part_chars)]
-    return np.concatenate([np.asarray(ids, dtype=np.int32) for ids in parts])
+    """Token ids of a text; special tokens' strings are ordinary text.
+
+    Texts may be of any length: long ones are encoded in parts, and long runs
+    of white space as the one piece that the split pattern makes of them.
+    """
+    core, found, start = encoding(rank_file), [], 0
+    for run in _LONG_SPACE.finditer(text):
+        # The run's last character belongs to the piece that follows, if any.
+        end = run.end() - (run.end() < len(text))
+        found += [core.encode_ordinary(part) for part in safe_parts(text[start : run.start()], part_chars)]
+        found.append(core._encode_single_piece(text[run.start() : end]))
+        start = end
+    found += [core.encode_ordinary(part) for part in safe_parts(text[start:], part_chars)]
+    return np.concatenate([np.asarray(ids, dtype=np.int32) for ids in found])
 
 
 def encoded(text: Column | str, rank_file: str) -> Column:

@@ -15,7 +15,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from zlib import crc32
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,18 +33,29 @@ HEAD = 1_000_000
 _CHUNK = 6_000_000
 
 
-def word_class(word: bytes) -> int:
-    return crc32(word[-3:]) % CLASSES
-
+_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_FACTOR, _SHIFT = 0x9E3779B1, 32 - CLASSES.bit_length() + 1
 
-class _Classes(dict):
-    """Remembers the classes of words; starts anew when it gets large."""
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = found = word_class(word)
-        return found
+def word_class(word: bytes) -> int:
+    """A hash of the word's last three bytes."""
+    return (int.from_bytes(word[-3:], "big") * _FACTOR & 0xFFFFFFFF) >> _SHIFT
+
+
+def class_sequences(texts: list[str]) -> list[np.ndarray]:
+    """The classes of each text's words and of its end, found for all texts at once."""
+    encoded = [text.encode().lower() for text in texts]
+    # Blanks in front, so that a word always has two bytes before its last one.
+    data = np.frombuffer(b"  " + b" ".join([*encoded, b""]), dtype=np.uint8)
+    inside = ~_SPACE[data]
+    last = np.flatnonzero(inside[:-1] & ~inside[1:]) if len(data) > 2 else np.empty(0, dtype=np.int64)
+    second = inside[last - 1]
+    ending = data[last].astype(np.uint32)
+    ending += np.where(second, data[last - 1].astype(np.uint32) << np.uint32(8), np.uint32(0))
+    ending += np.where(second & inside[last - 2], data[last - 2].astype(np.uint32) << np.uint32(16), np.uint32(0))
+    classes = (ending * np.uint32(_FACTOR) >> np.uint32(_SHIFT)).astype(np.int32)
+    text_ends = np.searchsorted(last, 2 + np.cumsum([len(text) + 1 for text in encoded]))
+    return np.split(np.insert(classes, text_ends, CLASSES), (text_ends + np.arange(1, len(texts) + 1))[:-1]) if texts else []
 
 
 @dataclass
@@ -142,9 +153,8 @@ def _sequences(texts: DataFrame) -> DataFrame:
     """The class sequence of each text, as the bytes of 16-bit numbers."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = _Classes()
         for part in chunks((batch.column(0) for batch in batches), _CHUNK):
-            found = [_sequence(spaced_words(text), classes).astype(np.int16).tobytes() for text in part]
+            found = [classes.astype(np.int16).tobytes() for classes in class_sequences(part)]
             yield pa.RecordBatch.from_pydict({"classes": pa.array(found, type=pa.binary())})
 
     return texts.select("text").mapInArrow(convert, "classes binary")
@@ -168,10 +178,6 @@ def _trained(sequences: DataFrame, model: HiddenMarkov) -> HiddenMarkov:
     return model.learned(counts)
 
 
-def _sequence(words: list[bytes], classes: _Classes) -> np.ndarray:
-    return np.array([*map(classes.__getitem__, words), CLASSES], dtype=np.int32)
-
-
 def _word_counts(texts: DataFrame) -> DataFrame:
     """How often each word occurs: (word, class, n)."""
 
@@ -252,17 +258,14 @@ def _scores(text: str, model: HiddenMarkov, head: pa.Table, log_smoothed: np.nda
     def start() -> TextFunction:
         place = {word: i for i, word in enumerate(head["word"].to_pylist())}
         logs = np.log10(np.append(head["n"].to_numpy(), 0) + 1.0)
-        classes = _Classes()
 
         def rows(texts: list[str]) -> list[tuple]:
-            found, sequences = [], []
-            for value in texts:
+            found, sequences = [], class_sequences(texts)
+            for value, sequence in zip(texts, sequences, strict=True):
                 words = spaced_words(value)
-                places = np.array([place.get(word, -1) for word in words], dtype=np.int64)
+                places = np.fromiter(map(place.get, words, repeat(-1)), dtype=np.int64, count=len(words))
                 rare = Counter(words[i] for i in np.flatnonzero(places < 0))
                 known = len(words) - rare.total() + (ends > 0)
-                sequence = _sequence(words, classes)
-                sequences.append(sequence)
                 logs_known = float(logs[places].sum()) + math.log10(ends + 1)
                 found.append((len(words) + 1, known, logs_known, -float(log_smoothed[sequence].sum()), list(rare.items())))
             chains = model.log_likelihoods(sequences) / math.log(10) if sequences else []

@@ -32,3 +32,15 @@ def test_round_trip_of_odd_rows(spark, rank_file):
     assert all(r.same for r in rows)
     assert {r.doc_id: r.n for r in rows if r.doc_id < 4} == {0: 0, 1: 0, 2: 1, 3: 1}
     assert out.where("doc_id > 99").collect() == []
+
+
+def test_long_white_space(rank_file):
+    core, rng = encoding(rank_file), random.Random(2)
+    blanks = " \t\n\r\x0b\x0c\x85\xa0\u2003\u3000"
+    for _ in range(60):
+        pool = [rng.choice(["a", "1", "!", "'s", "\x1c", "é"]), "".join(rng.choices(blanks, k=rng.randrange(10_000, 12_000))), " ", "\n"]
+        text = "".join(rng.choices(pool, k=rng.randrange(1, 6)))
+        assert encode(text, rank_file).tolist() == core.encode_ordinary(text)
+    for text in (" " * 5_000_000, "a" + " " * 5_000_000 + "word", "x" * 3_000_000):
+        assert core.decode_bytes(encode(text, rank_file).tolist()) == text.encode()
+    assert encode("a" + " " * 5_000_000 + "word", rank_file)[-1] == core.encode_ordinary(" word")[0]

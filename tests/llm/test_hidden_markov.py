@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from starmart.llm import hidden_markov
-from starmart.llm.hidden_markov import CLASSES, HiddenMarkov, language_model_scores
+from starmart.llm.hidden_markov import CLASSES, HiddenMarkov, class_sequences, language_model_scores, word_class
+from starmart.llm.texts import spaced_words
 
 
 def _all_paths(model, text):
@@ -85,3 +86,12 @@ def test_every_step_learns_from_all_texts(spark):
     chains = model.log_likelihoods(sequences[:20]) / math.log(10)
     for i, chain in enumerate(chains):
         assert math.isclose(got[i], chain + np.log10(base / smoothed[sequences[i]]).sum(), rel_tol=1e-6)
+
+
+def test_classes_of_many_texts_at_once():
+    texts = ["", "a", " a bc  DEF\tghij ", "", "É\u00a0é x\n", "ab" * 40_000, " ", "last"]
+    want = [[*map(word_class, spaced_words(text)), CLASSES] for text in texts]
+    assert [classes.tolist() for classes in class_sequences(texts)] == want
+    assert [classes.tolist() for classes in class_sequences([""])] == [[CLASSES]]
+    assert class_sequences([]) == []
+    assert all(0 <= c < CLASSES for classes in want for c in classes[:-1])
