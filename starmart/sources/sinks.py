@@ -62,16 +62,20 @@ def publish(spark: SparkSession, root: str, path: str, label: str = "star") -> N
     spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{PUBLISH_LOG}")
 
 
+def publish_log(spark: SparkSession, root: str) -> DataFrame:
+    """What was published under ``root``: label, path, published_at and run_id, one row per publication."""
+    return read_if_there(spark, _LOG_SCHEMA, f"{root}/{PUBLISH_LOG}")
+
+
 def current_version(spark: SparkSession, root: str, label: str = "star") -> str | None:
     """Path of the newest published version under ``root``, or None if nothing is published."""
-    log = read_if_there(spark, _LOG_SCHEMA, f"{root}/{PUBLISH_LOG}")
-    top = log.where(F.col("label") == label).orderBy(F.col("published_at").desc(), F.col("run_id").desc()).first()
+    top = publish_log(spark, root).where(F.col("label") == label).orderBy(F.col("published_at").desc(), F.col("run_id").desc()).first()
     return None if top is None else top["path"]
 
 
 def published_versions(spark: SparkSession, root: str, label: str) -> list[str]:
     """Paths of all versions published under ``root`` with this label, oldest first."""
-    log = read_if_there(spark, _LOG_SCHEMA, f"{root}/{PUBLISH_LOG}").where(F.col("label") == label)
+    log = publish_log(spark, root).where(F.col("label") == label)
     return [row["path"] for row in log.orderBy("published_at", "run_id").collect()]
 
 
