@@ -93,26 +93,27 @@ class LanguageModel:
 
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """At most ``per_language`` rows of each language, picked by a hash of the row."""
-    place = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in labelled.columns]), F.lit(1 << 30)) / (1 << 30)
+    """At most ``per_language`` different texts of each language, picked by a hash of the text alone."""
     sizes = labelled.groupBy("lang").count().collect()  # one row per language, as in the model
     if not sizes:
         return labelled.select("lang", "text")
     share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, 1.5 * per_language / r["count"]))])
-    likely = labelled.withColumn("place", place).where(F.col("place") < share[F.col("lang")])
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
-    return likely.withColumn("rank", rank).where(F.col("rank") <= per_language).select("lang", "text")
+    marked = labelled.select("lang", "text", F.xxhash64("text").alias("hash"))
+    likely = marked.where(F.pmod("hash", F.lit(1 << 30)) / (1 << 30) < share[F.col("lang")]).dropDuplicates(["lang", "hash"])
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.pmod("hash", F.lit(1 << 30)), "hash"))
+    return likely.withColumn("place", place).where(F.col("place") <= per_language).select("lang", "text")
 
 
 def fit_languages(
     labelled: DataFrame, per_language: int = 1500, clusters: int = 4, slack: float = 0.5, least_grams: int = 128
 ) -> LanguageModel:
-    """Fit a model on the rows of ``labelled`` (text, lang and any columns that tell rows apart) that have both.
+    """Fit a model on the rows of ``labelled`` (text, lang) that have both.
 
-    At most ``per_language`` rows of each language are used; the clustering
+    At most ``per_language`` texts of each language are used; the clustering
     of one language holds that many vectors in one task. ``slack`` is the
-    share of the usual cosine below which a text is rejected; texts with fewer
-    than ``least_grams`` n-grams are too short to be far from a language.
+    share of the usual cosine below which a text is rejected. What is usual
+    for texts with fewer than ``least_grams`` n-grams is learned from the
+    beginnings of the labelled ones.
     """
     folder = new_run_dir(labelled.sparkSession, "languages")
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -132,7 +133,16 @@ def fit_languages(
         vectors, sizes = (np.concatenate(part) for part in zip(*parts, strict=True))
         centroids = _clustered(vectors, clusters)
         cosines = (vectors @ centroids.T).max(axis=1)
-        usual = [[size, float(np.quantile(cosines[sizes >= size], 0.01))] for size in range(sizes.max() + 1)]
+        long = int(np.log2(least_grams))
+        usual = [[size, float(np.quantile(cosines[sizes >= size], 0.01))] for size in range(long, sizes.max() + 1)]
+        short: dict[int, list[float]] = {size: [] for size in range(long)}
+        for chars in (1, 2, 4, 8, 16, 32, 64):
+            for at in range(0, len(rows), 256):
+                cut, cut_sizes = _vectors([text[:chars] for text in rows["text"].iloc[at : at + 256]], idf)
+                for size, cosine in zip(cut_sizes, (cut @ centroids.T).max(axis=1), strict=True):
+                    if size in short:
+                        short[size].append(float(cosine))
+        usual += [[size, float(np.quantile(found, 0.01)) if found else 0.0] for size, found in short.items()]
         values = [*centroids.tolist(), *usual]
         kinds = ["centroid"] * len(centroids) + ["usual"] * len(usual)
         return pd.DataFrame({"lang": rows["lang"].iloc[0], "kind": kinds, "numbers": values})
@@ -142,7 +152,6 @@ def fit_languages(
     floors = np.ones(64)
     for size, cosine in (r["numbers"] for r in fitted if r["kind"] == "usual"):
         floors[int(size)] = min(floors[int(size)], slack * cosine)
-    floors[: int(np.log2(least_grams))] = 0
     known_sizes = np.flatnonzero(floors < 1)
     floors[known_sizes.max(initial=0) + 1 :] = floors[known_sizes[-1]] if len(known_sizes) else 0
     return LanguageModel([c[0] for c in centroids], np.array([c[1] for c in centroids], dtype=np.float32), idf, floors)

@@ -15,10 +15,8 @@ from starmart.llm.license_scan import license_matches
 from starmart.llm.repetition import repetition_verdict
 from starmart.llm.secret_scan import fit_secret_scanner, secret_spans
 from starmart.llm.simhash import near_duplicates
-from starmart.llm.token_totals import commit_batch, token_totals
 from starmart.llm.vector_duplicates import vector_duplicates
 from starmart.llm.whitening import whitened_vectors
-from starmart.session import new_run_dir
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +66,7 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, learned from the labels of four fifths of them."""
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
     docs = _documents(spark, folder)
-    model = fit_languages(docs.where(~held_out).select("doc_id", "text", "lang"))
+    model = fit_languages(docs.where(~held_out).select("text", "lang"))
     predicted = docs.select("doc_id", held_out.alias("held_out"), language("text", model).alias("p"))
     return predicted.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score", "p.rejected")
 
@@ -124,23 +122,6 @@ def hidden_markov_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def document_token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Totals by source, language and tokenizer after all documents are committed as one batch of inserts."""
-    tokenizer = "byte_bpe_50k"
-    ids = encoded("text", os.path.join(os.environ["TOKENIZER_DIR"], f"{tokenizer}.tiktoken"))
-    changes = _documents(spark, folder).select(
-        F.lit("insert").alias("change"),
-        "source",
-        "lang",
-        F.lit(tokenizer).alias("tokenizer"),
-        F.size(ids).alias("n_tokens"),
-        F.lit(0).alias("old_tokens"),
-    )
-    totals = new_run_dir(spark, "token_totals")
-    commit_batch(changes, totals, "documents")
-    return token_totals(spark, totals)
-
-
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of vectors with the same label and a cosine of at least 0.98."""
     return vector_duplicates(spark.read.parquet(f"{folder}/embeddings.parquet"), min_cosine=0.98)

@@ -3,27 +3,38 @@
 Every long run of key characters is a candidate. Its encoding (hexadecimal,
 base32 or base64) is inferred from its characters, and three tests follow:
 
-- chi-squared: are the characters spread evenly over the encoding's alphabet?
-- serial correlation: is a character's place in the alphabet independent of the one before?
-- runs: do letters and digits, or upper and lower case, change as often as they would in words and names?
-
-The first two throw out what can't be random. The third gives the chance that
-ordinary names of this length change so often. Which chances count as finds is
-settled over all candidates of similar length together, so that at most a set
-share of the finds is expected to be false (Benjamini and Hochberg's rule).
+- chi-squared: are the characters spread evenly over the encoding's alphabet,
+  or as unevenly as in words and names?
+- serial correlation: is a character independent of the one before, or does it
+  follow it as in words and names?
+- runs: do letters and digits, or upper and lower case, change more often than in names?
+
+What is clearly uneven or correlated is thrown out. For the rest, the tests
+give one chance that an ordinary name looks like this. How names look is
+learned from the pairs of characters in all texts and all candidates. The
+first two tests add up to a likelihood ratio, and names exceed a ratio of r
+with a chance of 1 / r at most. Which chances count as finds is settled over
+all candidates of similar length together, so that at most a set share of the
+finds is expected to be false (Benjamini and Hochberg's rule).
+
+Texts of any length are searched whole; time grows with their length.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.texts import TextFunction, text_function
+from starmart.llm.texts import TextFunction, chunks, text_function
 
 #: Kinds of secrets in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -53,32 +64,86 @@ _LENGTHS = (32, 48, 96)
 SPANS = "spans array<struct<kind: string, start: long, value_start: long, end: long, length_class: int, steps: int>>"
 
 
-def steps_of_chance(candidate: str) -> int:
+#: Place of each byte in the base64 alphabet; other bytes come after its end.
+_BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+_PLACES = np.full(256, 64, dtype=np.uint8)
+_PLACES[list(_BASE64.encode())] = range(64)
+_PLACES[list(b"-_")] = 62, 63
+#: Upper case, lower case, digit or sign.
+_KINDS_OF_PLACE = np.repeat([0, 1, 2, 3], [26, 26, 10, 2])
+_CHANGE = _KINDS_OF_PLACE[:, None] != _KINDS_OF_PLACE
+_LETTERS = (_KINDS_OF_PLACE[:, None] < 3) & (_KINDS_OF_PLACE < 3)
+
+
+def pair_counts(data: bytes) -> np.ndarray:
+    """How often each character of the base64 alphabet follows each (64 rows and columns)."""
+    counts = np.zeros(65 * 65, dtype=np.int64)
+    for start in range(0, len(data) - 1, 1_000_000):
+        places = _PLACES[np.frombuffer(data[start : start + 1_000_001], dtype=np.uint8)].astype(np.int16)
+        counts += np.bincount(places[:-1] * 65 + places[1:], minlength=65 * 65)
+    return counts.reshape(65, 65)[:64, :64]
+
+
+@dataclass(frozen=True)
+class Names:
+    """How characters follow each other in words and names."""
+
+    follow: np.ndarray
+    """Chance of a character of the base64 alphabet (column) after another (row)."""
+
+    @classmethod
+    def of(cls, texts: np.ndarray, candidates: np.ndarray) -> Names:
+        """From pair counts of all texts and of the candidates, which weigh the same."""
+        parts = []
+        for counts in (texts, candidates):
+            counts = counts + 1 / 64
+            # After a rare character names go on as they do on the whole, so that a few random keys don't decide it.
+            parts.append(counts + counts.sum(axis=0) / 64)
+        return cls(sum(part / part.sum(axis=1, keepdims=True) for part in parts) / 2)
+
+    @lru_cache(maxsize=8)
+    def evidence(self, alphabet: str) -> np.ndarray:
+        """Log-likelihood ratio of random characters to names, for each pair."""
+        own = np.zeros(64, dtype=bool)
+        own[_PLACES[list(alphabet.encode())]] = True
+        within = np.where(own, self.follow, 0.0)
+        with np.errstate(divide="ignore"):
+            ratio = -np.log(within / within.sum(axis=1, keepdims=True)) - math.log(len(alphabet))
+        return np.where(own & own[:, None], ratio, 0.0)
+
+    def __hash__(self) -> int:
+        return id(self)
+
+    def __eq__(self, other: object) -> bool:
+        return self is other
+
+
+def steps_of_chance(candidate: str, names: Names | None = None) -> int:
     """How unlikely names are to look like this, in quarter powers of ten; 0 for what isn't random."""
-    value = candidate.rstrip("=").replace("-", "+").replace("_", "/")
+    value = candidate.rstrip("=")
     alphabet, p = next((letters, p) for form, letters, p in _ENCODINGS if form.fullmatch(value))
     if len(alphabet) == 16:
         value = value.lower()
-    n = len(value)
-    codes = np.frombuffer(value.encode(), dtype=np.uint8)
-    place_of = np.zeros(128, dtype=np.int64)
-    place_of[list(alphabet.encode())] = range(len(alphabet))
-    places = place_of[codes]
-    cells = np.bincount(places * _CELLS // len(alphabet), minlength=_CELLS)
+    n, data = len(value), value.encode()
+    pairs = pair_counts(data)
+    counts = pairs.sum(axis=1)
+    counts[_PLACES[data[-1]]] += 1
+    rank = np.zeros(64)
+    rank[_PLACES[list(alphabet.encode())]] = range(len(alphabet))
+    cells = np.bincount((rank * _CELLS // len(alphabet)).astype(np.int64), weights=counts, minlength=_CELLS)
     if (cells**2).sum() * _CELLS / n - n > _UNEVEN:
         return 0
-    spread = places - places.mean()
-    correlation = (spread[1:] * spread[:-1]).sum() / max((spread**2).sum(), 1e-9)
+    spread = rank - (counts @ rank) / n
+    correlation = (spread @ pairs @ spread) / max(counts @ spread**2, 1e-9)
     if abs(correlation * n + 1) / math.sqrt(n) > _CORRELATED:
         return 0
-    signs = codes[(codes != ord("+")) & (codes != ord("/"))]
-    kinds = np.searchsorted([ord("A"), ord("a")], signs, side="right")
-    changes, pairs = np.count_nonzero(kinds[1:] != kinds[:-1]), max(len(kinds) - 1, 0)
-    factorials = np.append(0.0, np.cumsum(np.log(np.arange(1, pairs + 1))))
-    k = np.arange(changes, pairs + 1)
-    logs = factorials[pairs] - factorials[k] - factorials[pairs - k] + k * math.log(p) + (pairs - k) * math.log1p(-p)
-    chance = float(np.exp(logs).sum())
-    return min(_MOST_STEPS, int(-_STEPS * math.log10(max(chance, 1e-300))))
+    # Chernoff's bound on the chance of so many changes.
+    total, changes = pairs[_LETTERS].sum(), pairs[_LETTERS & _CHANGE].sum()
+    share = min(changes / max(total, 1), 1 - 1e-9)
+    runs = total * (share * math.log(share / p) + (1 - share) * math.log((1 - share) / (1 - p))) if share > p else 0.0
+    ratio = float((pairs * names.evidence(alphabet)).sum()) if names else 0.0
+    # Either way of looking may give the smaller chance, so it counts twice.
+    return max(0, min(_MOST_STEPS, int(_STEPS * (max(runs, ratio) - math.log(2)) / math.log(10))))
 
 
 @dataclass(frozen=True)
@@ -86,6 +151,7 @@ class SecretScanner:
     """``least_steps`` holds, by length class, from which steps on a random-looking run is a secret; none without it."""
 
     least_steps: dict[int, int] = field(default_factory=dict)
+    names: Names | None = None
 
     def known(self, text: str) -> list[tuple]:
         spans = [("assign", m.start(), m.start(1), m.end()) for m in _ASSIGN.finditer(text) if m.end() - m.start(1) >= 6]
@@ -97,18 +163,22 @@ class SecretScanner:
         """Random-looking runs, found secrets or not."""
         found = []
         for m in _CANDIDATE.finditer(text):
-            steps = steps_of_chance(m[0])
+            steps = steps_of_chance(m[0], self.names)
             found.append(("random", m.start(), m.start(), m.end(), sum(len(m[0]) >= n for n in _LENGTHS), steps))
         return found
 
     def secrets(self, text: str) -> list[tuple]:
-        known = self.known(text)
-        new = [
-            span
-            for span in self.candidates(text)
-            if span[5] >= self.least_steps.get(span[4], _MOST_STEPS + 1)
-            and not any(k[1] < span[3] and span[1] < k[3] for k in known)
-        ]
+        known = sorted(self.known(text), key=lambda span: span[1])
+        starts, reach = [span[1] for span in known], [-1]
+        for span in known:
+            reach.append(max(reach[-1], span[3]))
+
+        def is_known(span: tuple) -> bool:
+            # Of the known spans that begin before this one ends, one reaches into it.
+            return reach[bisect_left(starts, span[3])] > span[1]
+
+        enough = self.least_steps
+        new = [s for s in self.candidates(text) if s[5] >= enough.get(s[4], _MOST_STEPS + 1) and not is_known(s)]
         return sorted(known + new, key=lambda span: (span[1], KINDS.index(span[0])))
 
     def redacted(self, text: str, mark: str) -> str:
@@ -124,12 +194,13 @@ def fit_secret_scanner(docs: DataFrame, text_column: str = "text", false_share:
     """Settle over all candidates in ``docs`` which random-looking runs are secrets.
 
     Of those found in each length class, a share of ``false_share`` at most is
-    expected to be ordinary names. Only counts by class and steps are
-    gathered (a few hundred rows at most).
+    expected to be ordinary names. Only counts by pair of characters, and by
+    class and steps, are gathered (a few thousand rows at most).
     """
+    scanner = SecretScanner(names=_names(docs.select(text_column)))
 
     def start() -> TextFunction:
-        return lambda texts: [(SecretScanner().candidates(text),) for text in texts]
+        return lambda texts: [(scanner.candidates(text),) for text in texts]
 
     runs = docs.select(F.explode(text_function(start, SPANS)(text_column)["spans"]).alias("run"))
     counts = runs.groupBy("run.length_class", "run.steps").count().collect()
@@ -141,7 +212,24 @@ def fit_secret_scanner(docs: DataFrame, text_column: str = "text", false_share:
             found += own[steps]
             if steps and 10 ** (-steps / _STEPS) <= false_share * found / total:
                 least[length_class] = steps
-    return SecretScanner(least)
+    return SecretScanner(least, scanner.names)
+
+
+def _names(texts: DataFrame) -> Names:
+    """Learn how characters follow each other in all of one text column and in its candidates."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, 64, 64), dtype=np.int64)
+        for part in chunks((batch.column(0) for batch in batches), 2_000_000):
+            total[0] += pair_counts("\n".join(part).encode())
+            total[1] += pair_counts("\n".join(m[0] for text in part for m in _CANDIDATE.finditer(text)).encode())
+        yield pa.RecordBatch.from_pydict({"cell": np.arange(total.size, dtype=np.int32), "n": total.ravel()})
+
+    cells = texts.mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect()
+    total = np.zeros(2 * 64 * 64)
+    for row in cells:
+        total[row["cell"]] = row["n"]
+    return Names.of(*total.reshape(2, 64, 64))
 
 
 def secret_spans(text: Column | str, scanner: SecretScanner) -> Column:

@@ -1,18 +1,23 @@
 """Token totals by source, language and tokenizer, kept up to date by batches of changes.
 
-Each batch is reduced to signed sums per group and written to a folder of its
-own, so committing a batch again replaces the same sums instead of adding them
-twice. Totals are the sums over all committed batches.
+Each batch is reduced to signed sums per group and written to a new folder.
+One entry in a log makes it count once it is whole, and a batch that is in the
+log is not committed again, so a repeated or stopped commit changes nothing.
+Totals are the sums over all committed batches. Old batches can be merged into
+one, which takes their place by a log entry of its own.
 """
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.sources.sinks import publish, publish_log
+
 GROUP = ("source", "lang", "tokenizer")
+_BATCH, _MERGE = "batch:", "merge"
 _SCHEMA = "source string, lang string, tokenizer string, documents long, tokens long"
 
 
@@ -36,17 +41,50 @@ def signed_sums(changes: DataFrame) -> DataFrame:
     )
 
 
+def _committed(spark: SparkSession, folder: str) -> tuple[list[str], list[str]]:
+    """Names of all committed batches, and the folders that hold their sums."""
+    rows = publish_log(spark, folder).orderBy("published_at", "run_id").collect()  # one row per commit or merge
+    merges = [row["path"] for row in rows if row["label"] == _MERGE]
+    merged = [r["batch"] for r in spark.read.schema("batch string").parquet(f"{merges[-1]}/batches").collect()] if merges else []
+    paths: dict[str, str] = {}
+    for row in rows:
+        if row["label"] != _MERGE and row["label"].removeprefix(_BATCH) not in merged:
+            # Two commits of one batch at the same time: the first counts.
+            paths.setdefault(row["label"].removeprefix(_BATCH), row["path"])
+    return [*merged, *paths], [f"{path}/sums" for path in [*merges[-1:], *paths.values()]]
+
+
 def commit_batch(changes: DataFrame, folder: str, batch: str) -> None:
-    """Add a batch of changes to the totals in ``folder``; committing it again changes nothing.
+    """Add a batch of changes to the totals in ``folder``; committing it again changes nothing."""
+    spark = changes.sparkSession
+    if batch in _committed(spark, folder)[0]:
+        return
+    path = f"{folder}/runs/{uuid.uuid4().hex}"
+    signed_sums(changes).write.parquet(f"{path}/sums")
+    publish(spark, folder, path, f"{_BATCH}{batch}")
+
+
+def merge_batches(spark: SparkSession, folder: str) -> None:
+    """Put the sums of all committed batches into one, so that reading the totals stays cheap.
 
-    Readers see a batch only once it is written whole.
+    A batch committed meanwhile still counts. Only one merge may run at a time.
     """
-    name = hashlib.sha256(batch.encode()).hexdigest()
-    signed_sums(changes).write.mode("overwrite").parquet(f"{folder}/batch={name}")
+    batches, paths = _committed(spark, folder)
+    if len(paths) > 1:
+        path = f"{folder}/runs/{uuid.uuid4().hex}"
+        _summed(spark, paths).write.parquet(f"{path}/sums")
+        spark.createDataFrame([(b,) for b in batches], "batch string").write.parquet(f"{path}/batches")
+        publish(spark, folder, path, _MERGE)
+
+
+def _summed(spark: SparkSession, paths: list[str]) -> DataFrame:
+    sums = spark.read.schema(_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], _SCHEMA)
+    return sums.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
 
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents and tokens per group over all committed batches; groups without documents and tokens are left out."""
-    sums = spark.read.schema(_SCHEMA).parquet(f"{folder}/batch=*")
-    totals = sums.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-    return totals.where("documents != 0 or tokens != 0")
+    """Documents and tokens per group over all committed batches; groups without documents and tokens are left out.
+
+    A folder without batches has no totals.
+    """
+    return _summed(spark, _committed(spark, folder)[1]).where("documents != 0 or tokens != 0")

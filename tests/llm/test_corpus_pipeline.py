@@ -55,3 +55,14 @@ def test_an_empty_corpus_gives_no_tokens(spark, out_dir):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{out_dir}/documents.parquet")
     spark.createDataFrame([], "item_id string, text string").write.parquet(f"{out_dir}/benchmark.parquet")
     assert corpus_pipeline.run(spark, out_dir).isEmpty()
+
+
+def test_short_foreign_texts_go_and_unlabelled_corpora_stay(spark):
+    rows, _ = _corpus()
+    rows = [r for r in rows if r[0] is not None and r[0] < 60]
+    short = [(200, "web", None, "the river and the stone"), (201, "web", None, "окно и река"), (202, "web", None, "der fluss und die straße")]
+    docs = spark.createDataFrame(rows + [(*r, len(r[3]), *range(6)) for r in short], SCHEMA)
+    kept = {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
+    assert kept == {*range(60), 200, 202}
+    unlabelled = spark.createDataFrame([(*r[:2], None, *r[3:]) for r in rows[:20]], SCHEMA)
+    assert corpus_pipeline.identify_language(spark, unlabelled, "").count() == 20
