@@ -17,8 +17,10 @@ from starmart.sources.sinks import stored_copy
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set every document's language; documents in none of the learned languages go."""
-    model = fit_languages(docs.select("doc_id", "text", "lang"))
+    """Set every document's language; documents in none of the learned languages go, none if nothing was labelled."""
+    model = fit_languages(docs.select("text", "lang"))
+    if not model.languages:
+        return docs
     known = docs.withColumn("lang", F.struct(F.col("lang").alias("old"), language("text", model).alias("new")))
     return known.where(~F.col("lang.new.rejected")).withColumn("lang", F.col("lang.new.lang"))
 
