@@ -12,7 +12,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -148,21 +148,39 @@ def write_clustered(
 ) -> None:
     """Lay out a fact so key and partition filters read little data.
 
-    Rows are range-partitioned on (partition column, keys), so a large
-    partition value spreads over several tasks instead of one, then sorted by
-    the same columns within each task. Each Parquet row group therefore covers
-    a narrow key range and its min/max statistics let filters skip it; Bloom
-    filters on selected key columns serve point lookups.
+    Rows are range-partitioned on the partition column and their place on a
+    space-filling curve over all keys, so a large partition value spreads over
+    several tasks and every file covers a narrow range of each key, not only of
+    the first. Within a file they are sorted by the keys, which narrows its
+    row groups. A filter on any key skips files and row groups by their min/max
+    statistics; Bloom filters on selected key columns serve point lookups.
     """
     n = files_per_write or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     order = [partition_by, *keys]
     options = {"maxRecordsPerFile": str(max_records_per_file)}
     for c in bloom_filter_columns:
         options[f"parquet.bloom.filter.enabled#{c}"] = "true"
-    laid_out = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    placed = df.withColumn("__place", _curve_place(df, keys))
+    laid_out = placed.repartitionByRange(n, partition_by, "__place").sortWithinPartitions(*order).drop("__place")
     laid_out.write.mode("overwrite").options(**options).partitionBy(partition_by).parquet(path)
 
 
+def _curve_place(df: DataFrame, keys: Sequence[str], bits: int = 8) -> Column:
+    """A number that is close for rows whose whole-number ``keys`` are all close: the keys' leading bits in turn.
+
+    Each key is scaled to ``bits`` bits between its least and largest value; NULL comes first.
+    """
+    ends = df.agg(*[f(k).alias(f"{name}_{i}") for i, k in enumerate(keys) for name, f in (("lo", F.min), ("hi", F.max))]).first()
+    place = F.lit(0).cast("long")
+    for i, key in enumerate(keys):
+        low, high = ends[f"lo_{i}"] or 0, ends[f"hi_{i}"] or 0
+        scaled = F.coalesce(F.floor((F.col(key) - low) * ((2**bits - 1) / max(high - low, 1))), F.lit(0)).cast("long")
+        for bit in range(bits):
+            one = F.shiftright(scaled, bit).bitwiseAND(F.lit(1))
+            place = place.bitwiseOR(F.shiftleft(one, bit * len(keys) + len(keys) - 1 - i))
+    return place
+
+
 def file_key_statistics(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per data file of a stored table: row count and min/max of each key column."""
     aggs = [F.count(F.lit(1)).alias("rows")]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart import jobs
 from starmart.plans import clustered, reports
+from starmart.sources import sinks
 from tests.small_star import small_star
 
 
@@ -41,3 +42,15 @@ def test_revenue_cube_of_an_empty_star_has_its_grand_total(spark):
     empty = type(star)(*[getattr(star, t).limit(0) for t in
                          ("dim_customer", "dim_seller", "dim_article", "dim_group", "dim_date", "fact_sales")])
     assert [tuple(r) for r in reports.revenue_cube_branch_month(empty).collect()] == [(" ", None, 3, None)]
+
+
+def test_a_filter_on_any_key_reads_a_part_of_the_files(spark, out_dir):
+    keys = ["a", "b", "c", "d", "e"]
+    rows = spark.range(40_000).select(F.lit("2021-01").alias("sale_month"), *[F.pmod(F.xxhash64("id", F.lit(k)), F.lit(500)).alias(k) for k in keys])
+    sinks.write_clustered(rows, f"{out_dir}/clustered", "sale_month", keys, files_per_write=64)
+    files = sinks.file_key_statistics(spark.read.parquet(f"{out_dir}/clustered"), keys).collect()
+    assert len(files) >= 48 and sum(f.rows for f in files) == 40_000
+    for key in keys:
+        read = sum(f[f"{key}_min"] <= 125 <= f[f"{key}_max"] for f in files)
+        # Sorted by the keys in turn, all files would hold any value of all keys but the first.
+        assert read <= 0.75 * len(files)
