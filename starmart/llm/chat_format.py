@@ -15,14 +15,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: For each layout, the turns it gives: (role, path of the text), or for a list of turns (path, role field, text field).
+#: For each layout, the turns it gives: (role, paths of the parts of the text), or for a list of turns (path, role field, text field).
 #: Lists of turns come first, as they hold whole conversations, then layouts of more fields before those of fewer.
 LAYOUTS: dict[tuple[str, ...], list[tuple[str, ...]]] = {
     ("$.messages[0].content", "$.messages[0].role"): [("$.messages", "role", "content")],
     ("$.conversations[0].from", "$.conversations[0].value"): [("$.conversations", "from", "value")],
-    ("$.input", "$.instruction", "$.output"): [
-        ("system", "$.instruction"), ("user", "$.input"), ("assistant", "$.output"),
-    ],
+    ("$.input", "$.instruction", "$.output"): [("user", "$.instruction", "$.input"), ("assistant", "$.output")],
     ("$.instruction", "$.output"): [("user", "$.instruction"), ("assistant", "$.output")],
     ("$.prompt", "$.response"): [("user", "$.prompt"), ("assistant", "$.response")],
     ("$.completion", "$.prompt"): [("user", "$.prompt"), ("assistant", "$.completion")],
@@ -55,12 +53,19 @@ def turns(record: Column) -> Column:
             listed = F.array(listed) if path == "$" else listed
             value = F.transform(listed, _turn_from(role, text))
         else:
-            value = F.array(*[_turn(F.lit(role), F.try_variant_get(record, path, "string")) for role, path in mapping])
+            value = F.array(*[_turn(F.lit(role), _joined(record, parts)) for role, *parts in mapping])
         same = found == F.xxhash64(F.lit(" ".join(sorted(paths))))
         mapped = F.when(same, value) if mapped is None else mapped.when(same, value)
     return mapped
 
 
+def _joined(record: Column, paths: list[str]) -> Column:
+    """The texts at these paths, those that aren't empty set apart by an empty line."""
+    if len(paths) == 1:
+        return F.try_variant_get(record, paths[0], "string")
+    return F.concat_ws("\n\n", *[F.nullif(F.try_variant_get(record, path, "string"), F.lit("")) for path in paths])
+
+
 def _turn_from(role: str, text: str):
     return lambda turn: _turn(turn[role], turn[text])
 

@@ -31,6 +31,14 @@ def test_layouts_give_the_same_turns(spark):
     assert {r.conv_id: r.n_unknown for r in chats.collect()} == {0: 0, 1: 0, 2: 0, 3: 0, 4: 1}
 
 
+def test_instruction_and_input_are_one_user_turn(spark):
+    records = [{"instruction": "q", "input": i, "output": "a"} for i in ("", None, "x\ny")]
+    rows = spark.createDataFrame([(i, 0, json.dumps(r)) for i, r in enumerate(records)], "conv_id int, turn int, j string")
+    chats = formatted_chats(rows.withColumn("record", F.parse_json("j")))
+    got = {r.conv_id: [tuple(t) for t in r.t] for r in chats.select("conv_id", turns_read_back(F.col("formatted")).alias("t")).collect()}
+    assert got == {i: [("user", q), ("assistant", "a")] for i, q in enumerate(["q", "q", "q\n\nx\ny"])}
+
+
 def test_fields_of_other_layouts_do_not_hide_turns(spark):
     said = [{"role": "user", "content": "q"}, {"role": "assistant", "content": "a"}]
     records = [
