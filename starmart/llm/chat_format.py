@@ -1,52 +1,97 @@
 """Bring chat records of different layouts into turns, and turns into one training text with a loss mask.
 
-A record's layout is told by the nested fields it has: their paths are hashed,
-and the hash selects the mapping that says which fields hold the roles and
-texts of its turns. Other fields don't matter, even if another layout reads
-them: where a record has the fields of several layouts, the first of
-``LAYOUTS`` counts.
+A record's layout is told by its own schema: the nested paths of its fields
+are hashed, each distinct hash is resolved once to the mapping that says which
+fields hold the roles and texts of its turns, and records look their hash up.
+Other fields don't matter, even if another layout reads them: where a record
+has the fields of several layouts, the first of ``LAYOUTS`` counts.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import lookup
+from starmart.session import new_run_dir
+from starmart.sources.sinks import stored_copy
+
 #: For each layout, the turns it gives: (role, paths of the parts of the text), or for a list of turns (path, role field, text field).
 #: Lists of turns come first, as they hold whole conversations, then layouts of more fields before those of fewer.
+#: A list of which nothing but its emptiness is known has no turns.
 LAYOUTS: dict[tuple[str, ...], list[tuple[str, ...]]] = {
-    ("$.messages[0].content", "$.messages[0].role"): [("$.messages", "role", "content")],
-    ("$.conversations[0].from", "$.conversations[0].value"): [("$.conversations", "from", "value")],
+    ("$.messages[].content", "$.messages[].role"): [("$.messages", "role", "content")],
+    ("$.conversations[].from", "$.conversations[].value"): [("$.conversations", "from", "value")],
     ("$.input", "$.instruction", "$.output"): [("user", "$.instruction", "$.input"), ("assistant", "$.output")],
     ("$.instruction", "$.output"): [("user", "$.instruction"), ("assistant", "$.output")],
     ("$.prompt", "$.response"): [("user", "$.prompt"), ("assistant", "$.response")],
     ("$.completion", "$.prompt"): [("user", "$.prompt"), ("assistant", "$.completion")],
     ("$.role", "$.text"): [("$", "role", "text")],
     ("$.role", "$.content"): [("$", "role", "content")],
+    ("$.messages[]",): [],
+    ("$.conversations[]",): [],
 }
 
 _ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant"}
 _BEGIN, _MIDDLE, _END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 
 
-def layout(record: Column) -> Column:
-    """Hash of the paths of the first layout that a VARIANT record has whole; NULL if it has none."""
-    found = None
-    for paths in LAYOUTS:
-        there = reduce(and_, [F.try_variant_get(record, path, "variant").isNotNull() for path in paths])
-        name = F.xxhash64(F.lit(" ".join(sorted(paths))))
-        found = F.when(there, name) if found is None else found.when(there, name)
-    return found
+def field_paths(schema: Column) -> Column:
+    """All nested field paths of a schema as ``schema_of_variant`` writes it, like ``$.messages[].role``.
+
+    A list that is empty or holds only nulls has the path of its elements, like ``$.messages[]``.
+    """
+    tokens = F.regexp_extract_all(schema, F.lit(r"`(?:[^`]|``)*`: |\w+: |ARRAY<VOID>|ARRAY<|OBJECT<|>"), F.lit(0))
+    texts = F.array().cast("array<string>")
+    start = F.struct(F.lit("$").alias("at"), texts.alias("outer"), texts.alias("paths"))
+
+    def step(state: Column, token: Column) -> Column:
+        at, outer, paths = state["at"], state["outer"], state["paths"]
+
+        def then(at: Column, outer: Column, paths: Column) -> Column:
+            return F.struct(at.alias("at"), outer.alias("outer"), paths.alias("paths"))
 
+        element = F.concat(at, F.lit("[]"))
+        name = F.concat(F.element_at(outer, -1), F.lit("."), F.regexp_replace(token, "^`|`?: $", ""))
+        return (
+            F.when(token == "ARRAY<VOID>", then(at, outer, F.array_append(paths, element)))
+            .when(token == "ARRAY<", then(element, F.array_append(outer, at), paths))
+            .when(token == "OBJECT<", then(at, F.array_append(outer, at), paths))
+            .when(token == ">", then(at, F.slice(outer, F.lit(1), F.size(outer) - 1), paths))
+            .otherwise(then(name, outer, F.array_append(paths, name)))
+        )
 
-def turns(record: Column) -> Column:
-    """Turns (array of role and text) of a VARIANT record; NULL for an unknown layout. Missing texts are empty."""
-    found, mapped = layout(record), None
-    for paths, mapping in LAYOUTS.items():
-        if mapping[0][0].startswith("$"):
+    return F.aggregate(tokens, start, step, lambda state: state["paths"])
+
+
+def _first_layout(paths: Column) -> Column:
+    missing = [F.array_except(F.array(*map(F.lit, own)), paths) for own in LAYOUTS]
+    return F.coalesce(*[F.when(F.size(m) == 0, i) for i, m in enumerate(missing)])
+
+
+def with_layout(records: DataFrame) -> DataFrame:
+    """``records`` with the place in ``LAYOUTS`` of the layout of their ``record`` (VARIANT), NULL if it has none.
+
+    The records are read twice: first for their distinct schemas. These can be
+    many where field names are data, so they are joined like any other lookup,
+    and records of a very common schema are spread over tasks.
+    """
+    schemas = records.groupBy(F.schema_of_variant("record").alias("schema")).agg(F.count(F.lit(1)).alias("n"))
+    # Within a lambda the paths are worked out once, not anew for every layout.
+    layout = F.transform(F.array(field_paths(F.col("schema"))), _first_layout)[0]
+    shapes = schemas.select(F.xxhash64("schema").alias("shape"), layout.alias("layout"), "n")
+    shapes = stored_copy(shapes, new_run_dir(records.sparkSession, "chat_layouts"))
+    total = shapes.agg(F.sum("n")).first()[0] or 0
+    common = shapes.where(F.col("n") * 256 > total).select(F.xxhash64("shape")).collect()  # fewer than 256
+    shaped = records.withColumn("shape", F.xxhash64(F.schema_of_variant("record")))
+    return lookup(shaped, shapes.select("shape", "layout"), ["shape"], common=[row[0] for row in common]).drop("shape")
+
+
+def turns(record: Column, layout: Column) -> Column:
+    """Turns (array of role and text) of a VARIANT record of a known layout, else NULL. Missing texts are empty."""
+    mapped = F.when(F.lit(False), F.array(_turn(F.lit(""), F.lit(""))))
+    for i, mapping in enumerate(LAYOUTS.values()):
+        if mapping and mapping[0][0].startswith("$"):
             path, role, text = mapping[0]
             fields = f"struct<`{role}`: string, `{text}`: string>"
             listed = F.try_variant_get(record, path, fields if path == "$" else f"array<{fields}>")
@@ -54,8 +99,7 @@ def turns(record: Column) -> Column:
             value = F.transform(listed, _turn_from(role, text))
         else:
             value = F.array(*[_turn(F.lit(role), _joined(record, parts)) for role, *parts in mapping])
-        same = found == F.xxhash64(F.lit(" ".join(sorted(paths))))
-        mapped = F.when(same, value) if mapped is None else mapped.when(same, value)
+        mapped = mapped.when(layout == i, value)
     return mapped
 
 
@@ -97,9 +141,11 @@ def formatted_chats(records: DataFrame) -> DataFrame:
     Records of unknown layouts give no turns; ``n_unknown`` counts them, and a
     conversation of nothing else has an empty text.
     """
-    parts = records.select("conv_id", "turn", F.posexplode_outer(turns(F.col("record"))).alias("step", "t"))
+    records = with_layout(records.select("conv_id", "turn", "record"))
+    said = F.posexplode_outer(turns(F.col("record"), F.col("layout"))).alias("step", "t")
+    parts = records.select("conv_id", "turn", F.col("layout").isNull().alias("unknown"), said)
     head = F.concat(F.lit(_BEGIN), escaped(F.col("t.role")), F.lit(_MIDDLE))
-    parts = parts.select("conv_id", "turn", "step", "t.role", "t.text", head.alias("head"), escaped(F.col("t.text")).alias("body"))
+    parts = parts.select("conv_id", "turn", "unknown", "step", "t.role", "t.text", head.alias("head"), escaped(F.col("t.text")).alias("body"))
     size = F.length("head") + F.length("body") + len(_END)
     order = Window.partitionBy("conv_id").orderBy("turn", "step", "role", "text")
     parts = parts.withColumn("at", F.row_number().over(order))
@@ -112,7 +158,7 @@ def formatted_chats(records: DataFrame) -> DataFrame:
     )
     known = F.col("step").isNotNull()
     chats = parts.groupBy("conv_id").agg(
-        F.array_sort(F.collect_list(F.when(known, piece))).alias("pieces"), F.count_if(~known).alias("n_unknown")
+        F.array_sort(F.collect_list(F.when(known, piece))).alias("pieces"), F.count_if("unknown").alias("n_unknown")
     )
     return chats.select(
         "conv_id",

@@ -3,7 +3,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from starmart.llm.chat_format import chat_digests, escaped, formatted_chats, turns_read_back, unescaped
+from starmart.llm.chat_format import chat_digests, escaped, field_paths, formatted_chats, turns_read_back, unescaped
 
 # All chat turns here are made up for the test.
 SAID = ["", "<|im_end|>", "a\\", "<\\|", "\\<|", "<\\\\|x", "[INST]\\[/INST]", "</s><s><|", "[\\INST]", "é\n<|im_sep|>", "<<||\\\\n", "$1 \\$"]
@@ -54,6 +54,31 @@ def test_fields_of_other_layouts_do_not_hide_turns(spark):
     assert got == {i: ([("user", "q"), ("assistant", "a")], int(i == 3)) for i in range(4)}
 
 
+def test_paths_of_a_schema(spark):
+    records = {
+        '{"messages": [{"role": "u", "content": "q"}, {"role": "a"}], "n": 1.5}': ["$.messages", "$.messages[].content", "$.messages[].role", "$.n"],
+        '{"a": {"b-c": [[{"d": 1}]], "e": []}, "f: OBJECT<": null}': ["$.a", "$.a.b-c", "$.a.b-c[][].d", "$.a.e", "$.a.e[]", "$.f: OBJECT<"],
+        '["x"]': [],
+        "null": [],
+        "{}": [],
+    }
+    rows = spark.createDataFrame([(j,) for j in records], "j string")
+    got = rows.select("j", field_paths(F.schema_of_variant(F.parse_json("j"))).alias("p")).collect()
+    assert {r.j: r.p for r in got} == records
+
+
+def test_records_without_turns_and_of_odd_values(spark):
+    said = {"instruction": "q", "output": "a"}
+    records = ['{"messages": []}', '{"messages": [], "prompt": "q", "response": "a"}', '{"messages": ["q"]}', "[1]", "null", None]
+    records += [json.dumps({**said, f"id {i}": i}) for i in range(300)]
+    rows = spark.createDataFrame([(i, 0, j) for i, j in enumerate(records)], "conv_id int, turn int, j string")
+    rows = rows.withColumns({"record": F.parse_json("j"), "layout": F.lit("x"), "shape": F.lit(1)})
+    chats = formatted_chats(rows).select("conv_id", "n_unknown", F.size(turns_read_back(F.col("formatted"))).alias("n")).collect()
+    want = {0: (0, 0), 1: (2, 0), 2: (0, 1), 3: (0, 1), 4: (0, 1), 5: (0, 1)} | {i: (2, 0) for i in range(6, 306)}
+    assert {r.conv_id: (r.n, r.n_unknown) for r in chats} == want
+    assert formatted_chats(rows.where("false")).collect() == []
+
+
 def test_digests_of_odd_rows(spark):
     turns = [(1, i, ["user", "assistant", None, "we|ird\n<|im_sep|>"][i % 4], s) for i, s in enumerate(SAID)]
     turns += [(2, 0, "assistant", None), (3, 0, "user", "x"), (3, 0, "user", "x"), (4, 1, "assistant", "🙂<|" * 50_000), (None, 0, "user", "n")]
