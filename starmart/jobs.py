@@ -412,7 +412,7 @@ def _aggregate_label(star: Star) -> str:
 
 
 def preaggregate_receipt_cube_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write and publish the pre-aggregated receipt fact (partitioned by sale day); return it as stored."""
+    """Write and publish the pre-aggregated receipt fact; return it as stored."""
     star = receipt_star(spark, source_dir)
     root = _aggregate_root(spark, source_dir)
     path = f"{root}/runs/{uuid.uuid4().hex}"

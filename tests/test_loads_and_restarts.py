@@ -67,9 +67,11 @@ def test_a_batch_between_a_stop_and_its_retry_is_kept(spark, out_dir, monkeypatc
 
     aggregates.write_aggregate(batch(1), out_dir)
     with monkeypatch.context() as m:
-        m.setattr(aggregates, "_finish", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        m.setattr(aggregates, "_commit", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
         with pytest.raises(RuntimeError):
             aggregates.refresh_aggregate(spark, out_dir, batch(10), "a")
+    assert [r["quantity"] for r in aggregates.read_aggregate(spark, out_dir).collect()] == [1]
+    assert [r["quantity"] for r in aggregates.read_months(spark, out_dir).collect()] == [1]
     aggregates.refresh_aggregate(spark, out_dir, batch(100), "b")
     for _ in range(2):
         stored = aggregates.refresh_aggregate(spark, out_dir, batch(10), "a")
@@ -78,11 +80,23 @@ def test_a_batch_between_a_stop_and_its_retry_is_kept(spark, out_dir, monkeypatc
     assert [tuple(r) for r in months.collect()] == [(dt.date(2021, 1, 1), "A", 111)]
 
 
-def test_a_refresh_reads_only_the_days_it_touches(spark, out_dir):
-    days = [dt.date(2021, 1, d) for d in (1, 2, 3)]
-    aggregates.write_aggregate(rows(spark, aggregates.AGGREGATE_SCHEMA, *[{"sale_date": d} for d in days]), out_dir)
-    read = aggregates.stored_days(spark, out_dir, days[1:2])._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [" in read and "sale_date" in read.split("PartitionFilters: [")[1].split("]")[0]
+def test_a_refresh_reads_and_writes_only_the_days_it_touches(spark, out_dir):
+    def days(*of_month, quantity=1):
+        dates = [d and dt.date(2021, 1, d) for d in of_month]
+        return rows(spark, aggregates.AGGREGATE_SCHEMA, *[{"sale_date": d, "quantity": quantity} for d in dates])
+
+    aggregates.write_aggregate(days(1, 2, 3, None), out_dir)
+    read = aggregates.stored_days(spark, out_dir, [dt.date(2021, 1, 2)])._jdf.queryExecution().executedPlan().toString()
+    pushed = [part.split("]")[0] for part in read.split("PushedFilters: [")[1:]]
+    assert any("sale_date" in p and "2021-01-02" in p for p in pushed)
+
+    stored = aggregates.refresh_aggregate(spark, out_dir, days(2, None, 4, quantity=10), "a")
+    got = {r["sale_date"] and r["sale_date"].day: r["quantity"] for r in stored.collect()}
+    assert (got, stored.count()) == ({1: 1, 2: 11, 3: 1, 4: 10, None: 11}, 5)
+    last = aggregates.batch_log(spark, out_dir).where("batch_id = 'a'").first()
+    written = spark.read.parquet(f"{out_dir}/data/run={last['run']}")
+    assert {r[0] and r[0].day for r in written.select("sale_date").collect()} == {2, 4, None}
+    assert aggregates.refresh_aggregate(spark, out_dir, days(), "nothing").count() == 5
 
 
 def test_a_redelivered_order_line_without_a_real_date_counts_once(spark, out_dir):
