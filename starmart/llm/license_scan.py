@@ -11,6 +11,7 @@ that tell a licence from its variants have to be there as well.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from dataclasses import dataclass, field
 
@@ -260,15 +261,20 @@ class LicenseScanner:
                         best = _Chain(chain.start, end, template_end, chain.covered + new)
                 open_chains[name] = [*near, best]
         closed += [(name, chain) for name, chains in open_chains.items() for chain in chains]
-        spans: list[tuple[str, int, int, float]] = []
+        # Spans of one label don't overlap, so in their order only the neighbours can stand in a new one's way.
+        spans: dict[str, list[tuple[int, int, float]]] = defaultdict(list)
         for name, chain in sorted(closed, key=lambda c: (c[0], -c[1].covered, c[1].start)):
             share = chain.covered / self.sizes[name]
             label = name.partition(":")[2]
-            if share < self.cover or any(s[0] == label and s[1] < chain.end and chain.start < s[2] for s in spans):
+            if share < self.cover:
+                continue
+            own = spans[label]
+            at = bisect_left(own, (chain.start,))
+            if (at and own[at - 1][1] > chain.start) or (at < len(own) and own[at][0] < chain.end):
                 continue
             if self._marked(label, words[max(chain.start - self.gap, 0) : chain.end + self.gap]):
-                spans.append((label, chain.start, chain.end, share))
-        return sorted(spans, key=lambda s: (s[1], s[0]))
+                own.insert(at, (chain.start, chain.end, share))
+        return sorted(((label, *span) for label, own in spans.items() for span in own), key=lambda s: (s[1], s[0]))
 
     def _marked(self, label: str, words: list[bytes]) -> bool:
         text = f" {b' '.join(words).decode()} "

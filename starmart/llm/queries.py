@@ -95,7 +95,7 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Passages of 13 words of benchmark items in every document."""
+    """Passages of 13 words of benchmark items in every document, and items with a passage of which up to 2 words were changed."""
     found = contamination(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), window=13)
     return found.select(
         "doc_id",
@@ -104,6 +104,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
+        "near_items",
     )
 
 

@@ -11,8 +11,8 @@ def _words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
 
 
-def _plain(text, items, window):
-    words, hit, found = _words(text), set(), set()
+def _plain(text, items, window, changed):
+    words, hit, found, near = _words(text), set(), set(), set()
     for item_id, item in items:
         item = _words(item)
         n = min(window, len(item))
@@ -21,7 +21,11 @@ def _plain(text, items, window):
                 if words[at : at + n] == item[start : start + n]:
                     hit |= set(range(at, at + n))
                     found.add(str(item_id))
-    return len(words), len(hit), sorted(found)
+            for at in range(-n, len(words)) if n == window else []:
+                there = [words[at + i] if 0 <= at + i < len(words) else None for i in range(n)]
+                if sum(a != b for a, b in zip(there, item[start : start + n], strict=True)) <= changed:
+                    near.add(str(item_id))
+    return len(words), len(hit), sorted(found), sorted(found | near)
 
 
 def test_equals_a_plain_search(spark):
@@ -34,13 +38,22 @@ def test_equals_a_plain_search(spark):
     docs += [(100, None), (101, ""), (102, "solo"), (102, "solo"), (102, "SOLO and the b"), (None, "solo"), (103, "solo b " * 5_000)]
     rows = spark.createDataFrame([(*d, 0, "x") for d in docs], "doc_id long, text string, item int, words string")
     test = spark.createDataFrame(items, "item_id long, text string")
-    for window in (4, 2):
-        got = contamination(rows, test, window).collect()
-        got = sorted(((r.doc_id or -1, r.n_words, r.n_hit, r["items"]) for r in got), key=str)
-        want = sorted(((d or -1, *_plain(t, items, window)) for d, t in docs), key=str)
+    for window, changed in ((4, 1), (2, 0)):
+        got = contamination(rows, test, window, changed).collect()
+        got = sorted(((r.doc_id or -1, r.n_words, r.n_hit, r["items"], r.near_items) for r in got), key=str)
+        want = sorted(((d or -1, *_plain(t, items, window, changed)) for d, t in docs), key=str)
         assert got == want
 
 
+def test_passages_with_every_tenth_word_changed_are_near(spark):
+    item = [f"w{i}" for i in range(40)]
+    edited = ["unseen" if i % 10 == 5 else w for i, w in enumerate(item)]
+    docs = [(1, "a b " + " ".join(edited) + " c"), (2, " ".join(item[::-1])), (3, " ".join(item[:10]))]
+    rows = spark.createDataFrame(docs, "doc_id long, text string")
+    found = contamination(rows, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert {r.doc_id: (r.n_hit, r["items"], r.near_items) for r in found.collect()} == {1: (0, [], ["7"]), 2: (0, [], []), 3: (0, [], [])}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c")], "item_id long, text string")

@@ -61,6 +61,13 @@ def test_variants_of_a_licence_are_told_apart(scanner):
     assert {text: [s[0] for s in scanner.scan(text)[7]] for text in expected} == expected
 
 
+def test_many_notices_in_one_text(scanner):
+    notice = NOTICES["cc-by-4.0"]
+    size = len(notice.split()) + 1
+    spans = scanner.scan(f"{notice}. " * 50_000)[7]
+    assert [s[1] for s in spans if s[0] == "cc-by-4.0"] == [i * size for i in range(50_000)]
+
+
 def test_ordinary_text_has_no_licence(scanner):
     assert scanner.scan("the license was released under the terms of all the public")[5] == []
 
