@@ -135,8 +135,8 @@ def key_lines(
     The group lookup uses the group code the article lookup supplies, so the
     article is resolved first. Spark broadcasts the dimensions that are small
     by their stored size; the others are shuffled, with anonymous lines spread
-    rather than sent to one task. ``reject_reason`` is
-    NULL for lines that become fact rows.
+    rather than sent to one task. Lines that got their customer_key when they
+    were cleansed keep it. ``reject_reason`` is NULL for lines that become fact rows.
     """
     sellers = dim_seller.select("seller_name", "branch", "seller_key")
     articles = article_lookup(dim_article, dim_group)
@@ -145,7 +145,8 @@ def key_lines(
     keyed = lookup(clean_lines, sellers, ["seller_name", "branch"])
     keyed = lookup(keyed, articles, ["article_no"])
     keyed = lookup(keyed, dates, ["sale_date"])
-    keyed = lookup(keyed, customers, ["customer_no"], common=common_keys(clean_lines, ["customer_no"]))
+    if "customer_key" not in clean_lines.columns:
+        keyed = lookup(keyed, customers, ["customer_no"], common=common_keys(clean_lines, ["customer_no"]))
     reason = F.lit(None).cast("string")
     for label, key in reversed(REJECT_REASONS):
         reason = F.when(F.col(key).isNull(), F.lit(label)).otherwise(reason)
@@ -266,12 +267,17 @@ def load_receipt_star(
         if failed:
             raise LoadRejected([row["check"] for row in failed])
 
-    clean = cleanse_receipts(sources.receipt_lines, sources.article_recodes, sources.customer_file)
+    # Customers come first: cleansing looks every line's customer up, and takes the key along.
+    write_table(load_customer_dimension(sources.customer_file).select(*STAR_TABLES["dim_customer"].fieldNames()), f"{run}/dim_customer")
+    customers = read_star_table(spark, run, "dim_customer")
+    clean = cleanse_receipts(sources.receipt_lines, sources.article_recodes, customers, add_key="customer_key")
     write_table(clean, f"{run}/staging")
     staging = spark.read.parquet(f"{run}/staging")
 
     builders = dimension_builders(sources, staging)
     for name, build in builders.items():
+        if name == "dim_customer":
+            continue
         write_table(build().select(*STAR_TABLES[name].fieldNames()), f"{run}/{name}")
     dims = {name: read_star_table(spark, run, name) for name in builders}
 

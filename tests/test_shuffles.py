@@ -23,3 +23,10 @@ def test_levels_of_distinct_customers_share_three_shuffles_of_the_buyers(spark,
     found = {(r.date_level, r.article_level, r.seller_level, r.year, r.branch): r.customers for r in counted.collect()}
     assert found[0, 0, 0, None, None] == 2
     assert found[1, 0, 1, 2021, "C"] == 0
+
+
+def test_lines_keep_the_customer_key_they_were_cleansed_with(spark):
+    star = small_star(spark)
+    line = spark.sql("SELECT 'A' branch, 'Ada' seller_name, date'2020-12-01' sale_date, 1L article_no, 101L customer_no, 7L customer_key")
+    keyed = key_lines(line, star.dim_seller, star.dim_article, star.dim_group, star.dim_date, star.dim_customer).first()
+    assert (keyed.customer_key, keyed.reject_reason) == (7, None)
