@@ -262,13 +262,19 @@ def cube_unknown_member(cube: Cube, dimension: str, attribute: str, measures: Se
     )
 
 
-def cube_preaggregate(cube: Cube, grain: Sequence[Attr], measures: Sequence[str]) -> DataFrame:
+def cube_preaggregate(
+    cube: Cube, grain: Sequence[Attr], measures: Sequence[str], names_members: bool = False
+) -> DataFrame:
     """The fact summed to ``grain`` with partial measures kept as sums and counts.
 
     The result can replace the detail fact for queries at or above the grain.
+    With ``names_members`` the grain holds a natural key of each of its
+    dimensions, so the sums by foreign key are final and aren't shuffled again.
     """
     ms = cube.pick(measures)
     partial = partial_fact(cube, _fks(cube, grain), ms)
     joined = _attach(cube, partial, grain)
     cols = [c for _, c in grain]
+    if names_members:
+        return joined.select(*cols, *[c for c in partial.columns if c not in _fks(cube, grain)])
     return joined.groupBy(*cols).agg(*[x for m in ms for x in m.merges()])

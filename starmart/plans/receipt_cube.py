@@ -181,7 +181,7 @@ GRAIN = [
 
 def preaggregate(star: Star) -> DataFrame:
     """The fact summed to (sale_date, branch, seller_name, article_no, customer_no)."""
-    agg = cube_preaggregate(receipt_cube(star), GRAIN, ["quantity", "avg_price", "fact_rows"])
+    agg = cube_preaggregate(receipt_cube(star), GRAIN, ["quantity", "avg_price", "fact_rows"], names_members=True)
     return aggregate_columns(agg)
 
 

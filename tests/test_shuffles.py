@@ -25,6 +25,10 @@ def test_levels_of_distinct_customers_share_three_shuffles_of_the_buyers(spark,
     assert found[1, 0, 1, 2021, "C"] == 0
 
 
+def test_sums_by_key_are_not_summed_again_by_name(spark):
+    assert "hashpartitioning(sale_date" not in plan(receipt_cube.preaggregate(small_star(spark)))
+
+
 def test_lines_keep_the_customer_key_they_were_cleansed_with(spark):
     star = small_star(spark)
     line = spark.sql("SELECT 'A' branch, 'Ada' seller_name, date'2020-12-01' sale_date, 1L article_no, 101L customer_no, 7L customer_key")
