@@ -125,7 +125,7 @@ def refresh_aggregate(spark: SparkSession, path: str, batch: DataFrame, batch_id
     log = batch_log(spark, path)
     if log.where(F.col("batch_id") == batch_id).isEmpty():
         run = uuid.uuid4().hex
-        fresh = stored_copy(merge_aggregates(batch.select(*AGGREGATE_COLUMNS)), f"{path}/_fresh/{run}")
+        fresh = stored_copy(batch.select(*AGGREGATE_COLUMNS), f"{path}/_fresh/{run}")
         days = [r[0] for r in fresh.select("sale_date").distinct().collect()]  # bounded by the calendar
         # Rows of one grain value meet in one range, so merging them needs no further shuffle.
         merged = merge_aggregates(_laid_out(stored_days(spark, path, days).unionByName(fresh.select(*AGGREGATE_COLUMNS))))
