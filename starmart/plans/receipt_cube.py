@@ -217,17 +217,18 @@ def pivot_page(
     """Totals over the date, article and seller hierarchies at once, with named All members and display texts.
 
     Levels count from 0 (All): year and month; article group; branch. The fact
-    is summed once to months, groups and branches; every combination of levels
-    comes from these sums. The total over everything is always there.
+    is summed once to months, groups and branches, which are few however many
+    sales, days and sellers there are; every combination of levels comes from
+    these sums. The total over everything is always there.
     """
-    partial = star.fact_sales.groupBy("date_key", "group_key", "seller_key").agg(
-        F.sum("quantity").alias("quantity"), F.sum("price").alias("price"), F.count("price").alias("priced")
-    )
-    cells = (
-        partial.join(star.dim_date.select("date_key", "year", "month"), "date_key")
+    named = (
+        star.fact_sales.join(star.dim_date.select("date_key", "year", "month"), "date_key")
         .join(star.dim_group.select("group_key", "group_code"), "group_key")
         .join(star.dim_seller.select("seller_key", "branch"), "seller_key")
     )
+    cells = named.groupBy("year", "month", "group_code", "branch").agg(
+        F.sum("quantity").alias("quantity"), F.sum("price").alias("price"), F.count("price").alias("priced")
+    )
     sums = [F.sum(c).alias(c) for c in ("quantity", "price", "priced")]
     levels = {"year": F.grouping("year"), "month": F.grouping("month"), "group_code": F.grouping("group_code")}
     levels["branch"] = F.grouping("branch")

@@ -25,6 +25,11 @@ def test_levels_of_distinct_customers_share_three_shuffles_of_the_buyers(spark,
     assert found[1, 0, 1, 2021, "C"] == 0
 
 
+def test_the_pivot_page_sums_sales_to_months_before_it_repeats_them_per_level(spark):
+    before_repeating = plan(receipt_cube.pivot_page(small_star(spark))).split("Expand", 1)[1]
+    assert re.search(r"hashpartitioning\(year#\d+, month#\d+, group_code#\d+, branch#\d+, \d+\)", before_repeating)
+
+
 def test_sums_by_key_are_not_summed_again_by_name(spark):
     assert "hashpartitioning(sale_date" not in plan(receipt_cube.preaggregate(small_star(spark)))
 
