@@ -20,6 +20,7 @@ from starmart.sources.tables import read_if_there, star_table_path
 
 SCHEMA_NAME = "WAREHOUSE"
 PRIMARY_KEYS = {f"dim_{name}": f"{name}_key" for name in ("customer", "seller", "article", "group", "date")}
+ROWS_PER_FILE = 1_000_000
 MANDATORY_FACT_KEYS = ("seller_key", "article_key", "group_key", "date_key")
 
 _INSERT = r"(?is)\Ainsert\s+into\s+\w+\.(\w+)\s*\(([^)]*)\)\s*values\s*\((.*)\);\z"
@@ -53,7 +54,12 @@ def _constraints() -> list[str]:
 
 
 def write_star_dump(star: Star, path: str) -> None:
-    """Write all tables of a star below ``path`` as text, one statement per row."""
+    """Write all tables of a star below ``path`` as text, one statement per row.
+
+    Rows of numbers alone, as the fact's, repeat little but the statement's
+    words, so their files are compressed; each is read by one task and holds a
+    limited number of rows.
+    """
     spark = star.fact_sales.sparkSession
     for name, statements in (("definitions", _definitions()), ("constraints", _constraints())):
         spark.createDataFrame([(s,) for s in statements], "value string").coalesce(1).write.text(f"{path}/{name}", lineSep="\n")
@@ -61,7 +67,9 @@ def write_star_dump(star: Star, path: str) -> None:
         start = f"Insert into {SCHEMA_NAME}.{table.upper()} ({','.join(schema.fieldNames()).upper()}) values ("
         values = F.concat_ws(", ", *[_literal(f.name, f.dataType) for f in schema])
         rows = getattr(star, table).select(F.concat(F.lit(start), values, F.lit(");")).alias("value"))
-        rows.write.text(f"{path}/rows/{table}", lineSep="\n")
+        numbers = all(isinstance(f.dataType, T.NumericType) for f in schema)
+        writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE) if numbers else rows.write
+        writer.text(f"{path}/rows/{table}", compression="gzip" if numbers else "none", lineSep="\n")
 
 
 def _typed(value: Column, dtype: T.DataType) -> Column:
@@ -118,14 +126,17 @@ def rebuild_star(spark: SparkSession, dump: str, target: str) -> Star:
 
 
 def sales_with_members(star: Star) -> DataFrame:
-    """One row per fact row with attributes of the members it points to; NULL customer columns for anonymous sales."""
+    """One row per fact row with attributes of the members it points to; NULL customer columns for anonymous sales.
+
+    The large dimensions come first: where a join has to shuffle the sales, they carry few texts yet.
+    """
     rows = star.fact_sales
     for dim, key in (
-        (star.dim_seller.drop("birth_date"), "seller_key"),
         (star.dim_article.drop("group_code"), "article_key"),
+        (star.dim_customer, "customer_key"),
+        (star.dim_seller.drop("birth_date"), "seller_key"),
         (star.dim_group, "group_key"),
         (star.dim_date, "date_key"),
-        (star.dim_customer, "customer_key"),
     ):
         rows = lookup(rows, dim, [key])
     return rows.select(

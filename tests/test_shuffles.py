@@ -39,3 +39,12 @@ def test_lines_keep_the_customer_key_they_were_cleansed_with(spark):
     line = spark.sql("SELECT 'A' branch, 'Ada' seller_name, date'2020-12-01' sale_date, 1L article_no, 101L customer_no, 7L customer_key")
     keyed = key_lines(line, star.dim_seller, star.dim_article, star.dim_group, star.dim_date, star.dim_customer).first()
     assert (keyed.customer_key, keyed.reject_reason) == (7, None)
+
+
+def test_the_dump_of_the_fact_is_compressed_in_files_of_limited_size(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(star_dump, "ROWS_PER_FILE", 2)
+    star = small_star(spark)
+    star_dump.write_star_dump(star.with_fact(star.fact_sales.coalesce(1)), f"{out_dir}/dump")
+    assert len(glob.glob(f"{out_dir}/dump/rows/fact_sales/*.gz")) == 3
+    rebuilt = star_dump.rebuild_star(spark, f"{out_dir}/dump", f"{out_dir}/star")
+    assert rebuilt.fact_sales.exceptAll(star.fact_sales).isEmpty() and rebuilt.fact_sales.agg(F.count("*")).first()[0] == 5
