@@ -92,11 +92,11 @@ def load_receipt_batch(
     star: StreamStar,
     lines: DataFrame,
     recodes_resolved: DataFrame,
-    customer_file: DataFrame,
     batch_id: int,
 ) -> None:
     """Cleanse, key and append one batch of receipt lines (idempotent per ``batch_id``)."""
-    clean = cleanse_receipts(lines, None, customer_file, resolved=recodes_resolved)
+    customers = _static(spark, star, "dim_customer")
+    clean = cleanse_receipts(lines, None, customers, resolved=recodes_resolved, add_key="customer_key")
     write_table(clean, star.batch("staging", batch_id))
     staged = spark.read.parquet(star.batch("staging", batch_id))
 
@@ -113,7 +113,7 @@ def load_receipt_batch(
         _static(spark, star, "dim_article"),
         _static(spark, star, "dim_group"),
         dates,
-        _static(spark, star, "dim_customer"),
+        customers,
     )
     write_keyed_lines(keyed, clean.columns, star.batch(KEYED_LINES, batch_id))
 
@@ -148,7 +148,7 @@ def start_receipt_stream(
     recodes = spark.read.parquet(f"{static}/recodes_resolved")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        load_receipt_batch(batch.sparkSession, star, batch, recodes, sources.customer_file, batch_id)
+        load_receipt_batch(batch.sparkSession, star, batch, recodes, batch_id)
 
     return (
         stream.writeStream.foreachBatch(each_batch)
