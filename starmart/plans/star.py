@@ -115,11 +115,14 @@ def name_star_tables(spark: SparkSession, star: Star) -> dict[str, list[str]]:
     return names
 
 
-def article_lookup(dim_article: DataFrame, dim_group: DataFrame) -> DataFrame:
-    """article_no -> (article_key, group_code, group_key); the group comes from the article."""
-    return dim_article.join(dim_group.select("group_code", "group_key"), "group_code", "left").select(
-        "article_no", "article_key", "group_code", "group_key"
-    )
+def key_articles(lines: DataFrame, dim_article: DataFrame, dim_group: DataFrame) -> DataFrame:
+    """``lines`` with article_key, group_code and group_key; the group comes from the article.
+
+    Each dimension is looked up by itself: Spark knows how large a stored one
+    is, but takes the join of two for so large that it would shuffle all lines.
+    """
+    keyed = lookup(lines, dim_article.select("article_no", "article_key", "group_code"), ["article_no"])
+    return lookup(keyed, dim_group.select("group_code", "group_key"), ["group_code"])
 
 
 def key_lines(
@@ -139,11 +142,10 @@ def key_lines(
     were cleansed keep it. ``reject_reason`` is NULL for lines that become fact rows.
     """
     sellers = dim_seller.select("seller_name", "branch", "seller_key")
-    articles = article_lookup(dim_article, dim_group)
     dates = dim_date.select("sale_date", "date_key")
     customers = dim_customer.select("customer_no", "customer_key")
     keyed = lookup(clean_lines, sellers, ["seller_name", "branch"])
-    keyed = lookup(keyed, articles, ["article_no"])
+    keyed = key_articles(keyed, dim_article, dim_group)
     keyed = lookup(keyed, dates, ["sale_date"])
     if "customer_key" not in clean_lines.columns:
         keyed = lookup(keyed, customers, ["customer_no"], common=common_keys(clean_lines, ["customer_no"]))

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.scalar import line_total
 from starmart.operators.cleanse import cleanse_receipts
 from starmart.operators.joins import lookup
-from starmart.plans.star import article_lookup
+from starmart.plans.star import key_articles
 from starmart.sources.sinks import current_version, publish
 
 
@@ -35,7 +35,7 @@ def accepted_lines(
     """Cleansed lines that the receipt load would turn into fact rows, with their branch."""
     clean = cleanse_receipts(lines, None, customer_file, resolved=recodes_resolved)
     keyed = lookup(clean, dim_seller.select("seller_name", "branch", "seller_key"), ["seller_name", "branch"])
-    keyed = lookup(keyed, article_lookup(dim_article, dim_group), ["article_no"])
+    keyed = key_articles(keyed, dim_article, dim_group)
     return keyed.where(
         F.col("seller_key").isNotNull()
         & F.col("article_key").isNotNull()

@@ -8,7 +8,7 @@ import pytest
 
 from starmart.plans import reports, sales_snapshot
 from starmart.plans.sales_snapshot import read_sales_snapshot, refresh_sales_snapshot, store_sales_snapshot
-from starmart.sources.schemas import DIM_ARTICLE, FACT_SALES
+from starmart.sources.schemas import DIM_ARTICLE, DIM_CUSTOMER, FACT_SALES
 from tests.small_star import small_star
 
 
@@ -44,3 +44,16 @@ def test_refresh_follows_sales_and_names(spark, out_dir, monkeypatch):
     assert _rows(read_sales_snapshot(spark, out_dir)) == after
     with pytest.raises(ValueError, match="holds new"):
         refresh_sales_snapshot(old, replace(new, path="newer"), out_dir)
+
+
+def test_only_stored_changes_are_looked_up_by_name(spark, monkeypatch):
+    # Customer 101 has another key by now, and customer 102, who bought once, is no longer known.
+    old = replace(small_star(spark), path="old")
+    customers = spark.createDataFrame([(2, 101, *[None] * 5), (3, 103, *[None] * 5)], DIM_CUSTOMER)
+    fact = [(1, D("2.00"), 2, 1, 1, 1, 1)] * 2 + [(4, D("1.00"), None, 2, 1, 1, 1), (4, D("2.50"), None, 3, 1, 1, 2), (1, D("3.00"), None, 1, 2, 2, 3)]
+    new = replace(old, path="new", dim_customer=customers, fact_sales=spark.createDataFrame(fact, FACT_SALES))
+    named, find = [], sales_snapshot.common_keys
+    monkeypatch.setattr(sales_snapshot, "common_keys", lambda df, keys: named.append(df) or find(df, keys))
+    changes = {tuple(r) for r in sales_snapshot.sales_changes(old, new).collect()}
+    assert changes == {("soap", 102, 4, D("1.00"), -1), ("soap", None, 4, D("1.00"), 1)}
+    assert not any("Aggregate" in df._jdf.queryExecution().executedPlan().toString() for df in named)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from starmart.plans import distinct_customers, receipt_cube, star_dump
 from starmart.plans.star import key_lines
+from starmart.sources.schemas import DIM_DATE
+from starmart.sources.sinks import stored_copy
+from starmart.sources.tables import read_if_there
 from tests.small_star import small_star
 
 
@@ -41,6 +44,18 @@ def test_lines_keep_the_customer_key_they_were_cleansed_with(spark):
     assert (keyed.customer_key, keyed.reject_reason) == (7, None)
 
 
+def test_lines_are_not_shuffled_to_meet_small_dimensions(spark, out_dir):
+    star = small_star(spark)
+    seller, article, group, date = (
+        stored_copy(getattr(star, name), f"{out_dir}/{name}") for name in ("dim_seller", "dim_article", "dim_group", "dim_date")
+    )
+    dates = read_if_there(spark, DIM_DATE, f"{out_dir}/earlier_dates").unionByName(date)
+    line = spark.sql("SELECT 'A' branch, 'Ada' seller_name, date'2020-12-01' sale_date, 2L article_no, 101L customer_no, 7L customer_key")
+    keyed = key_lines(line, seller, article, group, dates, star.dim_customer)
+    assert "hashpartitioning" not in plan(keyed)
+    assert [keyed.first()[c] for c in ("article_key", "group_code", "group_key", "date_key")] == [2, "Y", 2, 1]
+
+
 def test_the_dump_of_the_fact_is_compressed_in_files_of_limited_size(spark, out_dir, monkeypatch):
     monkeypatch.setattr(star_dump, "ROWS_PER_FILE", 2)
     star = small_star(spark)
