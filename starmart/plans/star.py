@@ -163,6 +163,8 @@ def write_keyed_lines(keyed: DataFrame, staging_columns: list[str], path: str) -
     Parquet stores almost for free), ``line_status=quarantine`` holds rejected
     lines with their staging columns, the keys that were found, and the
     reason. Staging is scanned and looked up once instead of once per output.
+    A task keeps a file open for either status, where Spark would otherwise
+    hold and sort all its lines by status first.
     """
     accepted = F.col("reject_reason").isNull()
     staging_only = [c for c in staging_columns if c not in FACT_COLUMNS]
@@ -172,7 +174,13 @@ def write_keyed_lines(keyed: DataFrame, staging_columns: list[str], path: str) -
         "reject_reason",
         F.when(accepted, F.lit("fact")).otherwise(F.lit("quarantine")).alias(LINE_STATUS),
     )
-    write_table(routed, path, partition_by=[LINE_STATUS])
+    conf, writers = keyed.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(writers)
+    conf.set(writers, "2")
+    try:
+        write_table(routed, path, partition_by=[LINE_STATUS])
+    finally:
+        conf.set(writers, before)
 
 
 def read_quarantine(spark: SparkSession, run: str, staging_columns: list[str]) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from starmart.plans import distinct_customers, receipt_cube, star_dump
+from starmart.plans import star as star_plans
 from starmart.plans.star import key_lines
 from starmart.sources.schemas import DIM_DATE
 from starmart.sources.sinks import stored_copy
@@ -56,6 +57,17 @@ def test_lines_are_not_shuffled_to_meet_small_dimensions(spark, out_dir):
     assert [keyed.first()[c] for c in ("article_key", "group_code", "group_key", "date_key")] == [2, "Y", 2, 1]
 
 
+def test_keyed_lines_are_not_sorted_to_be_written(spark, out_dir, monkeypatch):
+    members = small_star(spark)
+    line = spark.sql("SELECT explode(array('Ada', 'Eve')) seller_name, 'A' branch, date'2020-12-01' sale_date, 1L article_no, 101L customer_no, 1 quantity, 2.00BD price")
+    keyed = key_lines(line, members.dim_seller, members.dim_article, members.dim_group, members.dim_date, members.dim_customer)
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], star_plans.write_table
+    monkeypatch.setattr(star_plans, "write_table", lambda *a, **b: (seen.append(spark.conf.get(setting)), write(*a, **b)))
+    star_plans.write_keyed_lines(keyed, line.columns, out_dir)
+    assert seen == ["2"] and spark.conf.get(setting) == "0"
+    assert {(r.line_status, r.seller_key) for r in spark.read.parquet(out_dir).collect()} == {("fact", 1), ("quarantine", None)}
+
+
 def test_the_dump_of_the_fact_is_compressed_in_files_of_limited_size(spark, out_dir, monkeypatch):
     monkeypatch.setattr(star_dump, "ROWS_PER_FILE", 2)
     star = small_star(spark)
